@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ludica.functions.text import feature_text as feature_text_expr
 from ludica.functions.text import tokens as tokens_expr
+from ludica.operators.block_scoring import block_cosine_pairs, block_top_n
 from ludica.operators.numbering import number_rows
 
 MAX_FEATURES = 5000
@@ -99,10 +100,12 @@ def tfidf_vectors(current: DataFrame, stop_words: DataFrame, max_features: int =
 
 
 def cosine_pairs(vectors: DataFrame) -> DataFrame:
-    """Cosine of every ordered pair of distinct apps that share a term (absent pairs score 0)."""
-    left = vectors.select(F.col("appid").alias("query_appid"), "term", F.col("weight").alias("qw"))
-    pairs = left.join(vectors, "term").filter(F.col("query_appid") != F.col("appid"))
-    return pairs.groupBy("query_appid", "appid").agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
+    """Cosine of every ordered pair of distinct apps that share a term (absent pairs score 0).
+
+    Scored in bounded blocks (see :mod:`ludica.operators.block_scoring`), so a
+    common term never puts its whole posting list squared into one task.
+    """
+    return block_cosine_pairs(vectors.select("appid").distinct(), vectors)
 
 
 def name_index(current: DataFrame) -> DataFrame:
@@ -183,15 +186,14 @@ def recommend_for_lookups(current: DataFrame, vectors: DataFrame, lookups: DataF
     if max_n <= 0:
         return current.sparkSession.createDataFrame(
             [], "request_id bigint, rank int, appid bigint, similarity_score double")
-    queries = resolved.select(F.col("appid").alias("query_appid"))
-    lists = neighbours(current, vectors, queries, int(max_n))
+    lists = block_top_n(resolved.select("appid"), current, vectors, int(max_n))
     joined = resolved.select("request_id", F.col("appid").alias("query_appid"), "top_n").join(lists, "query_appid")
     return joined.filter(F.col("rank") <= F.col("top_n")).select("request_id", "rank", "appid", "similarity_score")
 
 
 def similar_games_table(current: DataFrame, vectors: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The ``top_n`` neighbours of every current game."""
-    return neighbours(current, vectors, current.select(F.col("appid").alias("query_appid")), top_n)
+    """The ``top_n`` neighbours of every current game, scored exactly in bounded blocks."""
+    return block_top_n(current, current, vectors, top_n)
 
 
 def game_name_choices(current: DataFrame) -> DataFrame:

@@ -115,3 +115,20 @@ def test_cosine_pairs_symmetric_and_bounded(model):
     for (a, b), s in pairs.items():
         assert pairs[(b, a)] == pytest.approx(s)
         assert 0 < s <= 1 + 1e-12
+
+
+def test_blocks_of_any_size_agree(spark, data_dir):
+    from ludica.operators.block_scoring import block_cosine_pairs, block_top_n
+
+    hist = spark.read.parquet(str(data_dir / "sf0.001" / "catalog_history.parquet"))
+    stops = spark.read.parquet(str(data_dir / "sf0.001" / "stop_words.parquet"))
+    current = history.current_catalog(hist)
+    vectors = ops.tfidf_vectors(current, stops)
+    one = block_top_n(current, current, vectors, 5, block_size=10_000)
+    many = block_top_n(current, current, vectors, 5, block_size=17)
+    assert one.count() == many.count() == current.count() * 5
+    assert one.select("query_appid", "rank", "appid").exceptAll(many.select("query_appid", "rank", "appid")).count() == 0
+    pairs = block_cosine_pairs(current, vectors, block_size=23)
+    by_join = ops._scores(vectors, current.select(current["appid"].alias("query_appid")), False)
+    joined = pairs.join(by_join.withColumnRenamed("score", "expected"), ["query_appid", "appid"], "full_outer")
+    assert joined.filter("score is null or expected is null or abs(score - expected) > 1e-9").count() == 0
