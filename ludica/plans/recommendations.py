@@ -88,3 +88,9 @@ def similar_games_table(spark: SparkSession, root: str, top_n: int = 5, work_dir
 
 def game_name_choices(spark: SparkSession, root: str) -> DataFrame:
     return ops.game_name_choices(_current(spark, root))
+
+
+def approx_similar_games(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
+    """Approximate neighbour table: candidates only through each app's highest-weight terms."""
+    current, vectors = _vectors(spark, root)
+    return ops.approx_similar_games(current, vectors, top_n)
