@@ -132,3 +132,25 @@ def test_blocks_of_any_size_agree(spark, data_dir):
     by_join = ops._scores(vectors, current.select(current["appid"].alias("query_appid")), False)
     joined = pairs.join(by_join.withColumnRenamed("score", "expected"), ["query_appid", "appid"], "full_outer")
     assert joined.filter("score is null or expected is null or abs(score - expected) > 1e-9").count() == 0
+
+
+def test_approximate_table_recall(spark, data_dir):
+    hist = spark.read.parquet(str(data_dir / "sf0.01" / "catalog_history.parquet"))
+    stops = spark.read.parquet(str(data_dir / "sf0.01" / "stop_words.parquet"))
+    current = history.current_catalog(hist)
+    vectors = ops.tfidf_vectors(current, stops).cache()
+    exact = ops.similar_games_table(current, vectors, 5).collect()
+    approx = ops.approx_similar_games(current, vectors, 5).collect()
+    lists, last = {}, {}
+    for r in exact:
+        lists.setdefault(r["query_appid"], set()).add(r["appid"])
+        if r["rank"] == 5:
+            last[r["query_appid"]] = round(r["similarity_score"], 6)
+    full = {q for q in lists if last.get(q, 0) > 0}
+    hits = 0
+    for r in approx:
+        assert r["appid"] != r["query_appid"]
+        q = r["query_appid"]
+        if q in full and (r["appid"] in lists[q] or round(r["similarity_score"], 6) == last[q]):
+            hits += 1
+    assert hits / (5 * len(full)) >= 0.9
