@@ -67,3 +67,53 @@ def catalog_diff(spark: SparkSession, root: str, day1: dt.date = dt.date(2025, 6
 
 def history_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.history_integrity_report(_history(spark, root))
+
+
+_ATTRS = ("appid, name, genre, tags, positive, negative, developer, publisher, score_rank, owners, "
+          "min_owners, max_owners, average_forever, average_2weeks, median_forever, median_2weeks, ccu, "
+          "price, initialprice, discount, languages")
+
+# Reference SQL: distinct versions valid on 2025-07-01 (half-open intervals).
+CATALOG_AS_OF_SQL = f"""
+SELECT DISTINCT {_ATTRS}, valid_from, valid_to FROM catalog_history
+WHERE valid_from <= DATE '2025-07-01' AND (valid_to IS NULL OR DATE '2025-07-01' < valid_to)
+"""
+
+# Reference SQL: staged rows of 2025-07-20 whose appid the history never had, opened that day.
+INSERT_NEW_SQL = f"""
+SELECT {_ATTRS}, DATE '2025-07-20' AS valid_from, CAST(NULL AS DATE) AS valid_to, TRUE AS is_active
+FROM catalog_staging s
+WHERE s.load_date = DATE '2025-07-20'
+  AND NOT EXISTS (SELECT 1 FROM catalog_history h WHERE h.appid = s.appid)
+"""
+
+# Reference SQL: consecutive distinct versions whose positive or negative count differs.
+REVIEW_CHANGES_SQL = f"""
+WITH v AS (SELECT DISTINCT {_ATTRS}, valid_from, valid_to, is_active FROM catalog_history),
+p AS (
+  SELECT appid, valid_from, positive, negative,
+         lag(positive) OVER w AS old_positive, lag(negative) OVER w AS old_negative,
+         row_number() OVER w AS n
+  FROM v WINDOW w AS (PARTITION BY appid ORDER BY valid_from, valid_to, name)
+)
+SELECT appid, valid_from AS changed_on, old_positive, positive AS new_positive,
+       old_negative, negative AS new_negative
+FROM p
+WHERE n > 1 AND (positive IS DISTINCT FROM old_positive OR negative IS DISTINCT FROM old_negative)
+"""
+
+# Reference SQL: consecutive distinct versions whose price, list price or discount differs.
+PRICE_CHANGES_SQL = f"""
+WITH v AS (SELECT DISTINCT {_ATTRS}, valid_from, valid_to, is_active FROM catalog_history),
+p AS (
+  SELECT appid, valid_from, price, initialprice, discount,
+         lag(price) OVER w AS old_price, lag(initialprice) OVER w AS old_initialprice,
+         lag(discount) OVER w AS old_discount, row_number() OVER w AS n
+  FROM v WINDOW w AS (PARTITION BY appid ORDER BY valid_from, valid_to, name)
+)
+SELECT appid, valid_from AS changed_on, old_price, price AS new_price, old_initialprice,
+       initialprice AS new_initialprice, old_discount, discount AS new_discount
+FROM p
+WHERE n > 1 AND (price IS DISTINCT FROM old_price OR initialprice IS DISTINCT FROM old_initialprice
+                 OR discount IS DISTINCT FROM old_discount)
+"""

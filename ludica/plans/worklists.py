@@ -64,3 +64,9 @@ def attach_payloads(spark: SparkSession, root: str) -> DataFrame:
     lists, valid, history = _inputs(spark, root)
     plan = worklist.plan_work_list(lists, valid, history, read_table(spark, root, "load_runs"))
     return worklist.attach_payloads(plan, valid, lists)
+
+
+# Reference SQL: ids with a version starting before 2025-07-19.
+KNOWN_APP_IDS_SQL = """
+SELECT DISTINCT appid FROM catalog_history WHERE valid_from < DATE '2025-07-19'
+"""
