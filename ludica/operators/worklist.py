@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ludica.operators.app_list import list_runs, valid_app_list, valid_list_sizes
 from ludica.operators.numbering import number_rows
+from ludica.session import checkpoint_root
 
 PROBE_SIZE = 100
 KEEP_FACTOR = 1.5
@@ -74,16 +75,22 @@ def _truncated_with_known(app_lists: DataFrame, valid: DataFrame, history: DataF
     return joined.withColumn("known", F.coalesce(F.col("first_from") < F.col("list_date"), F.lit(False)))
 
 
+def _new_from(t: DataFrame) -> DataFrame:
+    return t.filter(~F.col("known")).groupBy("run_id", "appid").agg(F.min("pos").alias("first_pos"))
+
+
+def _known_listed_from(t: DataFrame) -> DataFrame:
+    return t.filter(F.col("known")).select("run_id", "appid").distinct()
+
+
 def new_app_ids(app_lists: DataFrame, valid: DataFrame, history: DataFrame) -> DataFrame:
     """Per run: distinct truncated-list ids never stored before the run's date, with their first position."""
-    t = _truncated_with_known(app_lists, valid, history).filter(~F.col("known"))
-    return t.groupBy("run_id", "appid").agg(F.min("pos").alias("first_pos"))
+    return _new_from(_truncated_with_known(app_lists, valid, history))
 
 
 def known_listed_ids(app_lists: DataFrame, valid: DataFrame, history: DataFrame) -> DataFrame:
     """Per run: distinct truncated-list ids already stored before the run's date."""
-    t = _truncated_with_known(app_lists, valid, history).filter(F.col("known"))
-    return t.select("run_id", "appid").distinct()
+    return _known_listed_from(_truncated_with_known(app_lists, valid, history))
 
 
 def known_counts(app_lists: DataFrame, history: DataFrame) -> DataFrame:
@@ -95,19 +102,23 @@ def known_counts(app_lists: DataFrame, history: DataFrame) -> DataFrame:
     return joined.groupBy("run_id").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("known"))
 
 
+def _refresh_from(listed: DataFrame, app_lists: DataFrame, history: DataFrame, fraction: float) -> DataFrame:
+    quota = known_counts(app_lists, history).select(
+        "run_id", F.floor(F.col("known").cast("double") * F.lit(float(fraction))).alias("quota"))
+    runs = list_runs(app_lists)
+    keyed = listed.join(runs, "run_id").withColumn("h", F.xxhash64("appid", "list_date"))
+    ranked = number_rows(keyed, ["run_id"], [F.col("h"), F.col("appid")], name="r")
+    return ranked.join(quota, "run_id").filter(F.col("r") < F.col("quota")).select("run_id", "appid", "r")
+
+
 def refresh_sample(app_lists: DataFrame, valid: DataFrame, history: DataFrame,
                    fraction: float = REFRESH_FRACTION) -> DataFrame:
     """Per run: floor(0.01 * known ids) of the known listed ids, chosen by a hash of id and run date.
 
     The choice is repeatable for the same inputs and rotates from day to day.
     """
-    quota = known_counts(app_lists, history).select(
-        "run_id", F.floor(F.col("known").cast("double") * F.lit(float(fraction))).alias("quota"))
     listed = known_listed_ids(app_lists, valid, history)
-    runs = list_runs(app_lists)
-    keyed = listed.join(runs, "run_id").withColumn("h", F.xxhash64("appid", "list_date"))
-    ranked = number_rows(keyed, ["run_id"], [F.col("h"), F.col("appid")], name="r")
-    return ranked.join(quota, "run_id").filter(F.col("r") < F.col("quota")).select("run_id", "appid", "r")
+    return _refresh_from(listed, app_lists, history, fraction)
 
 
 def plan_work_list(app_lists: DataFrame, valid: DataFrame, history: DataFrame, load_runs: DataFrame) -> DataFrame:
@@ -121,16 +132,19 @@ def plan_work_list(app_lists: DataFrame, valid: DataFrame, history: DataFrame, l
     initial_runs = runs.filter(F.col("is_initial_load")).select("run_id")
     other_runs = runs.filter(~F.col("is_initial_load")).select("run_id")
 
-    truncated = truncate_by_rate(app_lists, valid)
-    initial = (truncated.join(initial_runs, "run_id", "left_semi")
+    # One pass over lists, responses and history feeds every branch below.
+    checkpoint_root(app_lists.sparkSession)
+    t = _truncated_with_known(app_lists, valid, history).checkpoint(eager=True)
+    initial = (t.join(initial_runs, "run_id", "left_semi")
                .select("run_id", F.col("pos").alias("seq"), "appid", F.lit("initial").alias("reason")))
 
-    fresh = new_app_ids(app_lists, valid, history).join(other_runs, "run_id", "left_semi")
+    fresh = _new_from(t).join(other_runs, "run_id", "left_semi")
     fresh = number_rows(fresh, ["run_id"], [F.col("first_pos")], name="seq")
     fresh_n = fresh.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_new"))
     new_rows = fresh.select("run_id", "seq", "appid", F.lit("new").alias("reason"))
 
-    refresh = refresh_sample(app_lists, valid, history).join(other_runs, "run_id", "left_semi")
+    refresh = _refresh_from(_known_listed_from(t), app_lists, history, REFRESH_FRACTION)
+    refresh = refresh.join(other_runs, "run_id", "left_semi")
     refresh = refresh.join(fresh_n, "run_id", "left").select(
         "run_id", (F.coalesce(F.col("n_new"), F.lit(0)) + F.col("r")).cast("bigint").alias("seq"),
         "appid", F.lit("refresh").alias("reason"))
