@@ -69,7 +69,7 @@ def _active_with_staged(history: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def detect_changes(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
-    """Each (active version, staged row of ``day``) pair with both change verdicts."""
+    """Each (active version, staged row of ``day``) pair, flagged by both change rules."""
     pairs = _active_with_staged(history, staged_day(staging, day))
     h, s = prefixed("h_"), prefixed("s_")
     return pairs.select(
