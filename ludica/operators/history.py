@@ -183,10 +183,15 @@ def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
     first_day = kept.groupBy("appid").agg(F.min("load_date").alias("first_day"))
     open_latest = latest.filter(F.col("l_valid_to").isNull()).join(first_day, "appid", "inner")
 
-    staged_items = kept.select("appid", d.alias("day"), *TRACKED_COLUMNS, F.lit(1).alias("src"))
+    # A version that stays the open latest row keeps its stored is_active flag,
+    # whether it is left unchanged or its attributes are replaced in place.
+    in_place = F.col("l_valid_to").isNull() & (F.col("l_valid_from") == d)
+    staged_items = kept.select("appid", d.alias("day"), *TRACKED_COLUMNS, F.lit(1).alias("src"),
+                               F.when(in_place, F.col("l_is_active")).alias("keep_flag"))
     base_items = (open_latest.filter(F.col("l_valid_from") < F.col("first_day"))
                   .select("appid", F.col("l_valid_from").alias("day"),
-                          *[F.col(f"l_{c}").alias(c) for c in TRACKED_COLUMNS], F.lit(0).alias("src")))
+                          *[F.col(f"l_{c}").alias(c) for c in TRACKED_COLUMNS], F.lit(0).alias("src"),
+                          F.col("l_is_active").alias("keep_flag")))
     items = staged_items.unionByName(base_items)
 
     by_key = Window.partitionBy("appid").orderBy("day", "src")
@@ -200,8 +205,9 @@ def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
 
     nxt = F.lead("day").over(Window.partitionBy("appid").orderBy("day"))
     versions = starts.select(
-        *ATTRIBUTE_COLUMNS, F.col("day").alias("valid_from"), nxt.alias("valid_to"),
-    ).withColumn("is_active", F.col("valid_to").isNull())
+        *ATTRIBUTE_COLUMNS, F.col("day").alias("valid_from"), nxt.alias("valid_to"), "keep_flag",
+    ).withColumn("is_active", F.when(F.col("valid_to").isNull(), F.coalesce("keep_flag", F.lit(True)))
+                 .otherwise(F.lit(False)))
 
     # The open latest version of every key with kept staged days is re-emitted
     # by the sequence above (unchanged, closed, or replaced in place).

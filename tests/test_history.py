@@ -140,3 +140,13 @@ def test_price_changes_and_diff(spark):
     current = {r["appid"]: r["valid_from"] for r in ops.current_catalog(hist).collect()}
     assert current == {1: day(5), 2: day(6)}
     assert dt.date(2025, 7, 5) == current[1]
+
+
+def test_unchanged_latest_keeps_its_flag(spark):
+    hist = history_rows(spark, [{"appid": 1, "price": 1.0, "valid_from": day(1), "is_active": False},
+                                {"appid": 2, "price": 1.0, "valid_from": day(2), "is_active": False}])
+    staging = staging_rows(spark, [{"appid": 1, "price": 1.0, "load_date": day(3)},
+                                   {"appid": 2, "price": 5.0, "load_date": day(2)}])
+    got = {(r["appid"], r["valid_from"]): (r["is_active"], r["price"])
+           for r in ops.merge_history(hist, staging).collect()}
+    assert got == {(1, day(1)): (False, 1.0), (2, day(2)): (False, 5.0)}
