@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 SPACE_CLASS = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
 # White space JSON allows around a value.
 JSON_SPACE = r"[ \t\n\r]"
-# A decimal number as Python's float() reads it (no inf or nan).
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# An integer as Python's int() reads it.
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
 # The not-found answer carries this appid.
 NOT_FOUND_APPID = 999999
 
@@ -30,16 +26,11 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, f"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")
 
 
-def json_kind(text: Column) -> Column:
-    """JSON type of a whole text: object, array, string, number, boolean or null.
-
-    NULL when the text is NULL, empty or not one valid JSON value. The variant
-    parser accepts trailing text after a value, so the last character must
-    also close the value the first one opens.
-    """
-    parsed = F.try_parse_json(text)
-    first = F.regexp_extract(text, f"^{JSON_SPACE}*(.)", 1)
-    last = F.regexp_extract(text, f"(.){JSON_SPACE}*$", 1)
+def _kind_of(text: Column, parsed: Column) -> Column:
+    trimmed_left = F.ltrim(text, F.lit(" \t\n\r"))
+    trimmed_right = F.rtrim(text, F.lit(" \t\n\r"))
+    first = F.substring(trimmed_left, 1, 1)
+    last = F.substring(trimmed_right, -1, 1)
     kind = (F.when(first == "{", F.lit("object"))
             .when(first == "[", F.lit("array"))
             .when(first == '"', F.lit("string"))
@@ -55,6 +46,21 @@ def json_kind(text: Column) -> Column:
     return F.when(parsed.isNotNull() & closes, kind)
 
 
+def json_kind(text: Column) -> Column:
+    """JSON type of a whole text: object, array, string, number, boolean or null.
+
+    NULL when the text is NULL, empty or not one valid JSON value. The variant
+    parser accepts trailing text after a value, so the last character must
+    also close the value the first one opens.
+    """
+    return _kind_of(text, F.try_parse_json(text))
+
+
+def kind_from_parsed(text: Column, parsed: Column) -> Column:
+    """JSON type of ``text`` given its parse ``parsed`` (so the text is parsed only once)."""
+    return _kind_of(text, parsed)
+
+
 def parse_payload(text: Column) -> Column:
     """The response as a VARIANT, or NULL when it is not one valid JSON value."""
     return F.when(json_kind(text).isNotNull(), F.try_parse_json(text))
@@ -121,10 +127,9 @@ def is_not_found(v: Column) -> Column:
                       F.lit(False))
 
 
-def is_usable_object(v: Column) -> Column:
+def is_usable_object(v: Column, kind: Column) -> Column:
     """An object with at least one key whose own appid is not the not-found marker."""
-    return F.coalesce(value_type(v).startswith("OBJECT") & (key_count(v) > 0) & ~is_not_found(v),
-                      F.lit(False))
+    return F.coalesce((kind == "object") & (key_count(v) > 0) & ~is_not_found(v), F.lit(False))
 
 
 def label(fv: Column) -> Column:
@@ -153,13 +158,18 @@ def tag_names(fv: Column) -> Column:
     """Keys of a tag -> votes object, lower-cased and distinct; [] for anything else."""
     keys = F.map_keys(F.try_variant_get(fv, "$", "map<string,variant>"))
     normalized = F.array_sort(F.array_distinct(F.transform(keys, lambda k: F.lower(k))))
-    empty = F.array().cast("array<string>")
-    return F.when(value_type(fv).startswith("OBJECT"), normalized).otherwise(empty)
+    return F.coalesce(normalized, F.array().cast("array<string>"))
+
+
+# An integer (as Python's int() reads it) or a decimal number (as float() reads it,
+# without inf or nan), white space around it allowed; group 1 is the number.
+_SPACED_INTEGER = f"^{SPACE_CLASS}*([+-]?[0-9]+){SPACE_CLASS}*$"
+_SPACED_DECIMAL = f"^{SPACE_CLASS}*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?){SPACE_CLASS}*$"
 
 
 def _integer_piece(piece: Column) -> Column:
-    stripped = strip_space(piece)
-    return F.when(stripped.rlike(INTEGER_NUMBER), stripped.try_cast("bigint"))
+    number = F.regexp_extract(piece, _SPACED_INTEGER, 1)
+    return F.when(number != "", number.try_cast("bigint"))
 
 
 def owner_bounds(fv: Column) -> tuple[Column, Column, Column]:
@@ -205,8 +215,8 @@ def split_list(fv: Column, drop_empty: bool) -> Column:
 
 
 def _decimal_text(fv: Column) -> Column:
-    stripped = strip_space(string_value(fv))
-    return F.when(stripped.rlike(DECIMAL_NUMBER), stripped.try_cast("double"))
+    number = F.regexp_extract(string_value(fv), _SPACED_DECIMAL, 1)
+    return F.when(number != "", number.try_cast("double"))
 
 
 def number_value(fv: Column) -> Column:

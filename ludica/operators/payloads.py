@@ -42,13 +42,17 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def with_parsed(payloads: DataFrame) -> DataFrame:
-    """Add ``v``, the parsed response, for status-200 rows."""
+    """Add ``kind`` and ``v``, the parsed response, for status-200 rows (each body parsed once)."""
     p = _prepare(payloads)
-    return p.withColumn("v", F.when(F.col("http_status") == 200, pf.parse_payload(F.col("payload"))))
+    cols = [c for c in p.columns]
+    parsed = p.select(*cols, F.when(F.col("http_status") == 200, F.try_parse_json("payload")).alias("_v"))
+    kind = pf.kind_from_parsed(F.col("payload"), F.col("_v"))
+    with_kind = parsed.select(*cols, "_v", kind.alias("kind"))
+    return with_kind.select(*cols, "kind", F.when(F.col("kind").isNotNull(), F.col("_v")).alias("v"))
 
 
-def usable(v: Column) -> Column:
-    return pf.is_usable_object(v)
+def usable(v: Column, kind: Column) -> Column:
+    return pf.is_usable_object(v, kind)
 
 
 def valid_payloads(payloads: DataFrame, keep_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -62,8 +66,9 @@ def valid_payloads(payloads: DataFrame, keep_columns: tuple[str, ...] = ()) -> D
     # The one-element explode fences the parsed value: Catalyst cannot push the
     # validity filter below a generator, so each body is parsed once, not once
     # for the filter and again for every projection above it.
-    parsed = with_parsed(payloads).select(*cols, F.explode(F.array(F.col("v"))).alias("v"))
-    return parsed.filter(usable(F.col("v")))
+    parsed = with_parsed(payloads).select(
+        *cols, F.explode(F.array(F.struct("kind", "v"))).alias("p")).select(*cols, "p.kind", "p.v")
+    return parsed.filter(usable(F.col("v"), F.col("kind"))).drop("kind")
 
 
 def _fields(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -239,11 +244,11 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
     Outcomes: valid, not_found (status 200, appid 999999), bad_body (other
     status-200 rows), http_<status>, timeout (no status).
     """
-    parsed = with_parsed(payloads).select("load_date", "appid", "http_status", "v")
-    is_object = F.coalesce(pf.value_type(F.col("v")).startswith("OBJECT"), F.lit(False))
+    parsed = with_parsed(payloads).select("load_date", "appid", "http_status", "kind", "v")
+    is_object = F.coalesce(F.col("kind") == "object", F.lit(False))
     outcome = (F.when(F.col("http_status").isNull(), F.lit("timeout"))
                .when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
-               .when(usable(F.col("v")), F.lit("valid"))
+               .when(usable(F.col("v"), F.col("kind")), F.lit("valid"))
                .when(is_object & pf.is_not_found(F.col("v")), F.lit("not_found"))
                .otherwise(F.lit("bad_body")))
     return (parsed.select("load_date", "appid", outcome.alias("outcome"))
