@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ludica.functions.text import feature_text as feature_text_expr
 from ludica.functions.text import tokens as tokens_expr
-from ludica.operators.block_scoring import block_cosine_pairs, block_top_n
+from ludica.operators.block_scoring import block_cosine_pairs, block_top_n, grouped_top_n
 from ludica.operators.numbering import number_rows
 
 MAX_FEATURES = 5000
@@ -204,30 +204,21 @@ def game_name_choices(current: DataFrame) -> DataFrame:
 
 
 def approx_similar_games(current: DataFrame, vectors: DataFrame, top_n: int = DEFAULT_TOP_N,
-                         signature_terms: int = 6) -> DataFrame:
-    """An approximate neighbour table that skips pairs linked only by common words.
-
-    Two apps become candidates only when they share one of their
-    ``signature_terms`` highest-weight terms (ties by term) on both sides.
-    Those are each app's rarest or most repeated words, so pairs that share
-    only common genre words are never generated. Candidates are scored exactly
-    over all their shared terms and ranked as in :func:`similar_games_table`.
-    A neighbour that shares no signature term can be missed, and no zero-score
-    filler is added.
+                         signature_terms: int = 6, block_size: int = 2000) -> DataFrame:
+    """An approximate neighbour table: exact scores, candidates only through signature terms.
+
+    An app's signature is its ``signature_terms`` highest-weight terms (ties
+    by term): its rarest or most repeated words. Apps are grouped by signature
+    term, and each app is scored exactly against the apps that share one of
+    its signature terms in theirs, in bounded NumPy blocks per term group.
+    Pairs linked only by words outside both signatures (mostly common genre
+    words) are never scored, so the work is the sum over terms of the squared
+    signature frequency rather than N * N. Returned scores are exact cosines;
+    lists are ranked as in :func:`similar_games_table`; a neighbour sharing no
+    signature term is missed.
     """
     by_weight = Window.partitionBy("appid").orderBy(F.col("weight").desc(), F.col("term").asc())
     signature = (vectors.withColumn("k", F.row_number().over(by_weight))
-                 .filter(F.col("k") <= signature_terms).select("appid", "term"))
-    left = signature.select(F.col("appid").alias("query_appid"), "term")
-    right = signature.select(F.col("appid").alias("candidate"), "term")
-    candidates = (left.join(right, "term").filter(F.col("query_appid") != F.col("candidate"))
-                  .select("query_appid", "candidate").distinct())
-    qv = vectors.select(F.col("appid").alias("query_appid"), "term", F.col("weight").alias("qw"))
-    cv = vectors.select(F.col("appid").alias("candidate"), "term", F.col("weight").alias("cw"))
-    scored = (candidates.join(qv, "query_appid").join(cv, ["candidate", "term"])
-              .groupBy("query_appid", "candidate").agg(F.sum(F.col("qw") * F.col("cw")).alias("score")))
-    rounded = F.round("score", 6)
-    order = Window.partitionBy("query_appid").orderBy(rounded.desc(), F.col("candidate").asc())
-    best = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top_n)
-    return best.select("query_appid", F.col("rank").cast("int"), F.col("candidate").alias("appid"),
-                       F.col("score").alias("similarity_score"))
+                 .filter(F.col("k") <= signature_terms)
+                 .select(F.col("term").alias("grp"), "appid"))
+    return grouped_top_n(signature, signature, vectors, vectors, top_n, block_size, distinct_pairs=True)

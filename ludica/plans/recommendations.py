@@ -91,6 +91,6 @@ def game_name_choices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_similar_games(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
-    """Approximate neighbour table: candidates only through each app's highest-weight terms."""
+    """Approximate neighbour table: each app scored only against apps of its nearest clusters."""
     current, vectors = _vectors(spark, root)
     return ops.approx_similar_games(current, vectors, top_n)
