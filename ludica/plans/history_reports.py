@@ -117,3 +117,65 @@ FROM p
 WHERE n > 1 AND (price IS DISTINCT FROM old_price OR initialprice IS DISTINCT FROM old_initialprice
                  OR discount IS DISTINCT FROM old_discount)
 """
+
+# Reference SQL: each (active version, staged row of 2025-07-20) pair with both change rules.
+DETECT_CHANGES_SQL = """
+SELECT h.appid, h.valid_from,
+  (coalesce(h.name <> s.name, false) OR coalesce(array_to_string(h.genre, ',') <> array_to_string(s.genre, ','), false)
+   OR coalesce(array_to_string(h.tags, ',') <> array_to_string(s.tags, ','), false)
+   OR coalesce(h.positive <> s.positive, false) OR coalesce(h.negative <> s.negative, false)
+   OR coalesce(h.developer <> s.developer, false) OR coalesce(h.publisher <> s.publisher, false)
+   OR coalesce(h.score_rank <> s.score_rank, false) OR coalesce(h.owners <> s.owners, false)
+   OR coalesce(h.min_owners <> s.min_owners, false) OR coalesce(h.max_owners <> s.max_owners, false)
+   OR coalesce(h.average_forever <> s.average_forever, false)
+   OR coalesce(h.average_2weeks <> s.average_2weeks, false)
+   OR coalesce(h.median_forever <> s.median_forever, false)
+   OR coalesce(h.median_2weeks <> s.median_2weeks, false) OR coalesce(h.ccu <> s.ccu, false)
+   OR coalesce(h.price <> s.price, false) OR coalesce(h.initialprice <> s.initialprice, false)
+   OR coalesce(h.discount <> s.discount, false)
+   OR coalesce(array_to_string(h.languages, ',') <> array_to_string(s.languages, ','), false)
+  ) AS changed_as_written,
+  (h.name IS DISTINCT FROM s.name OR h.genre IS DISTINCT FROM s.genre
+   OR list_sort(list_distinct(h.tags)) IS DISTINCT FROM list_sort(list_distinct(s.tags))
+   OR h.positive IS DISTINCT FROM s.positive OR h.negative IS DISTINCT FROM s.negative
+   OR h.developer IS DISTINCT FROM s.developer OR h.publisher IS DISTINCT FROM s.publisher
+   OR h.score_rank IS DISTINCT FROM s.score_rank OR h.owners IS DISTINCT FROM s.owners
+   OR h.min_owners IS DISTINCT FROM s.min_owners OR h.max_owners IS DISTINCT FROM s.max_owners
+   OR h.average_forever IS DISTINCT FROM s.average_forever OR h.average_2weeks IS DISTINCT FROM s.average_2weeks
+   OR h.median_forever IS DISTINCT FROM s.median_forever OR h.median_2weeks IS DISTINCT FROM s.median_2weeks
+   OR h.ccu IS DISTINCT FROM s.ccu OR h.price IS DISTINCT FROM s.price
+   OR h.initialprice IS DISTINCT FROM s.initialprice OR h.discount IS DISTINCT FROM s.discount
+   OR h.languages IS DISTINCT FROM s.languages
+  ) AS changed_null_safe
+FROM catalog_history h JOIN catalog_staging s ON h.appid = s.appid
+WHERE h.is_active AND s.load_date = DATE '2025-07-20'
+"""
+
+# Reference SQL: problems per app, counting overlaps by brute force over all row pairs of a key.
+HISTORY_INTEGRITY_REPORT_SQL = f"""
+WITH h AS (SELECT row_number() OVER () AS rid, * FROM catalog_history),
+dup AS (
+  SELECT appid, 'duplicate_row' AS problem, sum(n) AS rows FROM (
+    SELECT appid, count(*) AS n FROM catalog_history
+    GROUP BY {_ATTRS}, valid_from, valid_to, is_active HAVING count(*) > 1) GROUP BY appid
+),
+per_key AS (
+  SELECT appid, count(*) AS n, count(*) FILTER (WHERE valid_to IS NULL) AS n_open,
+         count(*) FILTER (WHERE valid_to <= valid_from) AS n_bad,
+         count(*) FILTER (WHERE is_active IS DISTINCT FROM (valid_to IS NULL)) AS n_mismatch
+  FROM catalog_history GROUP BY appid
+),
+ivals AS (SELECT rid, appid, valid_from, coalesce(valid_to, DATE '9999-12-31') AS valid_end FROM h
+          WHERE valid_to IS NULL OR valid_to > valid_from),
+hits AS (
+  SELECT a.appid, count(DISTINCT a.rid) AS rows FROM ivals a JOIN ivals b
+    ON a.appid = b.appid AND a.rid <> b.rid AND a.valid_from < b.valid_end AND b.valid_from < a.valid_end
+  GROUP BY a.appid
+)
+SELECT * FROM dup
+UNION ALL SELECT appid, 'several_open', n_open FROM per_key WHERE n_open > 1
+UNION ALL SELECT appid, 'no_open', n FROM per_key WHERE n_open = 0
+UNION ALL SELECT appid, 'bad_interval', n_bad FROM per_key WHERE n_bad > 0
+UNION ALL SELECT appid, 'flag_mismatch', n_mismatch FROM per_key WHERE n_mismatch > 0
+UNION ALL SELECT appid, 'overlap', rows FROM hits
+"""

@@ -94,3 +94,19 @@ def approx_similar_games(spark: SparkSession, root: str, top_n: int = 5) -> Data
     """Approximate neighbour table: each app scored only against apps of its nearest clusters."""
     current, vectors = _vectors(spark, root)
     return ops.approx_similar_games(current, vectors, top_n)
+
+_CURRENT_NAMES = """
+WITH cur AS (SELECT appid, arg_max(name, valid_from) AS name FROM catalog_history WHERE is_active GROUP BY appid)
+"""
+
+# Reference SQL: each request's name resolved to the lowest current appid with that name, ignoring case.
+FIND_GAME_BY_NAME_SQL = _CURRENT_NAMES + """,
+idx AS (SELECT lower(name) AS lname, min(appid) AS appid FROM cur WHERE name IS NOT NULL GROUP BY 1)
+SELECT l.request_id, idx.appid FROM name_lookups l
+LEFT JOIN idx ON idx.lname = lower(l.game_name) AND l.game_name <> ''
+"""
+
+# Reference SQL: current names numbered by code point, NULL names last.
+GAME_NAME_CHOICES_SQL = _CURRENT_NAMES + """
+SELECT row_number() OVER (ORDER BY name ASC NULLS LAST) AS position, name FROM cur
+"""

@@ -70,3 +70,32 @@ def attach_payloads(spark: SparkSession, root: str) -> DataFrame:
 KNOWN_APP_IDS_SQL = """
 SELECT DISTINCT appid FROM catalog_history WHERE valid_from < DATE '2025-07-19'
 """
+
+# Reference SQL: every entry of every run's list, numbered from 0 across its pages in page order.
+READ_APP_LIST_SQL = """
+WITH pages AS (
+  SELECT run_id, page_id, applist.apps AS apps,
+         coalesce(sum(len(applist.apps)) OVER (PARTITION BY run_id ORDER BY page_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first_pos
+  FROM app_lists
+), entries AS (
+  SELECT run_id, first_pos, apps, unnest(range(len(apps))) AS i FROM pages
+)
+SELECT run_id, first_pos + i AS pos, apps[i + 1].appid AS appid FROM entries
+"""
+
+# Reference SQL: each run's entries without missing or zero ids, renumbered densely from 0.
+VALID_APP_LIST_SQL = """
+WITH pages AS (
+  SELECT run_id, page_id,
+         list_filter(applist.apps, lambda e: e IS NOT NULL AND e.appid IS NOT NULL AND e.appid <> 0) AS apps
+  FROM app_lists
+), offsets AS (
+  SELECT run_id, apps, coalesce(sum(len(apps)) OVER (PARTITION BY run_id ORDER BY page_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first_pos
+  FROM pages
+), entries AS (
+  SELECT run_id, first_pos, apps, unnest(range(len(apps))) AS i FROM offsets
+)
+SELECT run_id, first_pos + i AS pos, apps[i + 1].appid AS appid FROM entries
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from ludica.plans import history_reports, worklists
+from ludica.plans import history_reports, recommendations, worklists
 
 CASES = [
     (worklists.known_app_ids, worklists.KNOWN_APP_IDS_SQL),
@@ -11,6 +11,12 @@ CASES = [
     (history_reports.insert_new, history_reports.INSERT_NEW_SQL),
     (history_reports.review_changes, history_reports.REVIEW_CHANGES_SQL),
     (history_reports.price_changes, history_reports.PRICE_CHANGES_SQL),
+    (history_reports.detect_changes, history_reports.DETECT_CHANGES_SQL),
+    (history_reports.history_integrity_report, history_reports.HISTORY_INTEGRITY_REPORT_SQL),
+    (worklists.read_app_list, worklists.READ_APP_LIST_SQL),
+    (worklists.valid_app_list, worklists.VALID_APP_LIST_SQL),
+    (recommendations.find_game_by_name, recommendations.FIND_GAME_BY_NAME_SQL),
+    (recommendations.game_name_choices, recommendations.GAME_NAME_CHOICES_SQL),
 ]
 
 
@@ -30,7 +36,7 @@ def _rows(records):
 def test_matches_reference_sql(spark, data_dir, job, sql):
     tables = data_dir / "sf0.01"
     con = duckdb.connect()
-    for name in ("catalog_history", "catalog_staging"):
+    for name in ("catalog_history", "catalog_staging", "app_lists", "name_lookups"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables / (name + '.parquet')}')")
     expected = con.execute(sql).fetchall()
     got = job(spark, str(tables)).collect()
