@@ -83,3 +83,33 @@ def quarantine_bad_payloads(spark: SparkSession, root: str, work_dir: str | None
     cleaned.write.mode("overwrite").partitionBy("load_date").parquet(f"{work_dir}/cleaned")
     return spark.read.parquet(f"{work_dir}/quarantine").select(
         "fetch_id", "appid", "field", F.col("value").cast("string"))
+
+
+# Reference SQL: status-200 bodies that are JSON objects with at least one key and an own
+# appid other than the number 999999.
+VALID_PAYLOADS_SQL = """
+WITH p AS (SELECT *, CASE WHEN json_valid(payload) THEN TRY_CAST(payload AS JSON) END AS j FROM app_payloads)
+SELECT fetch_id, appid, load_date, run_id FROM p
+WHERE http_status = 200 AND json_type(j) = 'OBJECT' AND len(json_keys(j)) > 0
+  AND NOT coalesce(json_type(j, '$.appid') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                   AND TRY_CAST(json_extract(j, '$.appid') AS DOUBLE) = 999999, false)
+"""
+
+# Reference SQL: requests and distinct apps per load date and outcome.
+FETCH_OUTCOMES_SQL = """
+WITH p AS (
+  SELECT load_date, appid, http_status,
+         CASE WHEN http_status = 200 AND json_valid(payload) THEN TRY_CAST(payload AS JSON) END AS j
+  FROM app_payloads
+), o AS (
+  SELECT load_date, appid,
+    CASE WHEN http_status IS NULL THEN 'timeout'
+         WHEN http_status <> 200 THEN 'http_' || http_status
+         WHEN json_type(j) = 'OBJECT' AND coalesce(json_type(j, '$.appid') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              AND TRY_CAST(json_extract(j, '$.appid') AS DOUBLE) = 999999, false) THEN 'not_found'
+         WHEN json_type(j) = 'OBJECT' AND len(json_keys(j)) > 0 THEN 'valid'
+         ELSE 'bad_body' END AS outcome
+  FROM p
+)
+SELECT load_date, outcome, count(*) AS requests, count(DISTINCT appid) AS apps FROM o GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from ludica.plans import history_reports, recommendations, worklists
+from ludica.plans import cleaning, history_reports, recommendations, worklists
 
 CASES = [
     (worklists.known_app_ids, worklists.KNOWN_APP_IDS_SQL),
@@ -17,6 +17,8 @@ CASES = [
     (worklists.valid_app_list, worklists.VALID_APP_LIST_SQL),
     (recommendations.find_game_by_name, recommendations.FIND_GAME_BY_NAME_SQL),
     (recommendations.game_name_choices, recommendations.GAME_NAME_CHOICES_SQL),
+    (cleaning.valid_payloads, cleaning.VALID_PAYLOADS_SQL),
+    (cleaning.fetch_outcomes, cleaning.FETCH_OUTCOMES_SQL),
 ]
 
 
@@ -36,7 +38,7 @@ def _rows(records):
 def test_matches_reference_sql(spark, data_dir, job, sql):
     tables = data_dir / "sf0.01"
     con = duckdb.connect()
-    for name in ("catalog_history", "catalog_staging", "app_lists", "name_lookups"):
+    for name in ("catalog_history", "catalog_staging", "app_lists", "name_lookups", "app_payloads"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables / (name + '.parquet')}')")
     expected = con.execute(sql).fetchall()
     got = job(spark, str(tables)).collect()
