@@ -308,3 +308,23 @@ def history_integrity_report(history: DataFrame) -> DataFrame:
                .select("appid", F.lit("overlap").alias("problem"), "rows"))
 
     return dups.unionByName(counted).unionByName(overlap)
+
+
+def genre_overview(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per genre of the current catalog: apps, free apps, approximate median price and review share.
+
+    Genres are the stored genre items, trimmed, empty items skipped; an app
+    counts once per distinct genre. The median is a bounded-memory sketch
+    (``percentile_approx``), so a genre holding most of the catalog never has
+    its prices gathered in one task; counts and sums are exact partial
+    aggregates.
+    """
+    genres = F.array_distinct(F.filter(F.transform("genre", lambda g: F.trim(g)), lambda g: g != ""))
+    rows = current.select("appid", "price", "positive", "negative", F.explode(genres).alias("genre_name"))
+    reviews = F.col("positive") + F.col("negative")
+    return rows.groupBy("genre_name").agg(
+        F.count(F.lit(1)).alias("apps"),
+        F.count_if(F.col("price") == 0.0).alias("free_apps"),
+        F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
+        (F.sum("positive") / F.sum(F.when(reviews > 0, reviews))).alias("positive_share"),
+    ).withColumnRenamed("genre_name", "genre")

@@ -179,3 +179,8 @@ UNION ALL SELECT appid, 'bad_interval', n_bad FROM per_key WHERE n_bad > 0
 UNION ALL SELECT appid, 'flag_mismatch', n_mismatch FROM per_key WHERE n_mismatch > 0
 UNION ALL SELECT appid, 'overlap', rows FROM hits
 """
+
+
+def catalog_genre_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Apps, free apps, median price and positive review share per genre of the current catalog."""
+    return ops.genre_overview(ops.current_catalog(_history(spark, root)))

@@ -150,3 +150,14 @@ def test_unchanged_latest_keeps_its_flag(spark):
     got = {(r["appid"], r["valid_from"]): (r["is_active"], r["price"])
            for r in ops.merge_history(hist, staging).collect()}
     assert got == {(1, day(1)): (False, 1.0), (2, day(2)): (False, 5.0)}
+
+
+def test_genre_overview_against_brute_force(spark):
+    rows = [{"appid": i, "genre": g, "price": p, "positive": pos, "negative": neg, "valid_from": day(1)}
+            for i, (g, p, pos, neg) in enumerate([
+                (["Action", " Indie", ""], 0.0, 10, 0), (["Action"], 4.99, 3, 1),
+                (["Indie", "Indie"], 9.99, 0, 0), ([], 1.0, 1, 1)])]
+    hist = history_rows(spark, rows)
+    got = {r["genre"]: (r["apps"], r["free_apps"], r["median_price"], r["positive_share"])
+           for r in ops.genre_overview(ops.current_catalog(hist)).collect()}
+    assert got == {"Action": (2, 1, 0.0, 13 / 14), "Indie": (2, 1, 0.0, 1.0)}
