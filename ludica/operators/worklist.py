@@ -34,7 +34,11 @@ def probe_success_rate(app_lists: DataFrame, valid: DataFrame, sample_size: int
     """Per run: the first ``sample_size`` valid entries, how many have a usable response that day, and the rate."""
     entries = valid_app_list(app_lists, with_date=True)
     sample = entries.filter(F.col("pos") < sample_size)
+    # The sample holds at most ``sample_size`` rows per run, so its keys are
+    # broadcast and the responses are filtered where they are read.
+    sample_keys = F.broadcast(sample.select("appid", "list_date").distinct())
     keys = valid_payload_keys(valid).withColumnRenamed("load_date", "list_date")
+    keys = keys.join(sample_keys, ["appid", "list_date"], "left_semi")
     hits = sample.join(keys, ["appid", "list_date"], "left_semi")
     sampled = sample.groupBy("run_id").agg(F.count(F.lit(1)).alias("sampled"))
     valid_n = hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("valid"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludica.operators import similarity as ops
 from ludica.operators.history import current_catalog
-from ludica.session import new_work_dir
+from ludica.session import checkpoint_root, new_work_dir
 from ludica.sources.tables import read_table
 
 DEFAULT_GAME = "Lunar Harbor Online"
@@ -22,8 +22,14 @@ def _stop_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    current = _current(spark, root)
-    return current, ops.tfidf_vectors(current, _stop_words(spark, root))
+    """The current catalog and its vectors, each computed once and checkpointed.
+
+    Scoring reads both several times (queries, candidates, attributes), so
+    they are cut from their lineage instead of being recomputed per use.
+    """
+    checkpoint_root(spark)
+    current = _current(spark, root).checkpoint(eager=True)
+    return current, ops.tfidf_vectors(current, _stop_words(spark, root)).checkpoint(eager=True)
 
 
 def feature_text(spark: SparkSession, root: str) -> DataFrame:
