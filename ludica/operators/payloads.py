@@ -71,11 +71,27 @@ def valid_payloads(payloads: DataFrame, keep_columns: tuple[str, ...] = ()) -> D
     return parsed.filter(usable(F.col("v"), F.col("kind"))).drop("kind")
 
 
-def _fields(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Project each known field of ``v`` once, as VARIANT columns ``f_<key>``."""
+def _fields(valid: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, pf.Field]]:
+    """Read every known field of ``v`` once, plus the owner pieces and decimal readings.
+
+    Returns the frame and the :class:`Field` handles that the cleaning rules use.
+    """
     keys = list(_FIELDS) + [k for k in extra if k not in _FIELDS]
-    base = [c for c in valid.columns if c != "v"]
-    return valid.select(*base, *[pf.field(F.col("v"), k).alias(f"f_{k}") for k in keys])
+    df, fields = pf.read_fields(valid, "v", keys)
+    cols = df.columns
+    split = df.select(*cols, F.split(F.regexp_replace(fields["owners"].text, ",", ""), r" \.\. ", -1)
+                      .alias("own_pieces"))
+    low, high = pf.owner_pieces_from(F.col("own_pieces"))
+    read = split.select(*cols, low.alias("own_low"), high.alias("own_high"),
+                        *[pf.decimal_text(fields[k]).alias(f"dec_{k}") for k in _DECIMAL_FIELDS])
+    return read, fields
+
+
+_DECIMAL_FIELDS = ("price", "initialprice", "discount")
+
+
+def _dec(name: str) -> Column:
+    return F.col(f"dec_{name}")
 
 
 def raw_envelope(payloads: DataFrame) -> DataFrame:
@@ -83,44 +99,44 @@ def raw_envelope(payloads: DataFrame) -> DataFrame:
     valid = valid_payloads(payloads, keep_columns=("payload",))
     return valid.select(
         "fetch_id", "appid",
-        pf.string_value(pf.field(F.col("v"), "name")).alias("name"),
+        pf.inline_field(pf.field(F.col("v"), "name")).text.alias("name"),
         F.col("payload").alias("data"),
         "load_date",
     )
 
 
-def label_columns() -> dict[str, Column]:
+def label_columns(fields: dict[str, pf.Field]) -> dict[str, Column]:
     return {
-        "developer": pf.label(F.col("f_developer")),
-        "publisher": pf.label(F.col("f_publisher")),
-        "score_rank": pf.score_rank(F.col("f_score_rank")),
+        "developer": pf.label(fields["developer"]),
+        "publisher": pf.label(fields["publisher"]),
+        "score_rank": pf.score_rank(fields["score_rank"]),
     }
 
 
-def counter_columns() -> dict[str, Column]:
-    return {c: pf.counter(F.col(f"f_{c}")) for c in COUNTER_COLUMNS}
+def counter_columns(fields: dict[str, pf.Field]) -> dict[str, Column]:
+    return {c: pf.counter(fields[c]) for c in COUNTER_COLUMNS}
 
 
-def owner_columns() -> dict[str, Column]:
-    owners, low, high = pf.owner_bounds(F.col("f_owners"))
+def owner_columns(fields: dict[str, pf.Field]) -> dict[str, Column]:
+    owners, low, high = pf.owner_bounds(fields["owners"], F.col("own_low"), F.col("own_high"))
     return {"owners": owners, "min_owners": low, "max_owners": high}
 
 
-def clean_columns() -> dict[str, Column]:
+def clean_columns(fields: dict[str, pf.Field]) -> dict[str, Column]:
     """The cleaned value of each of the 21 attributes, by name."""
     cols: dict[str, Column] = {
         "appid": F.col("appid"),
-        "name": pf.string_value(F.col("f_name")),
-        "genre": pf.split_list(F.col("f_genre"), drop_empty=False),
-        "tags": pf.tag_names(F.col("f_tags")),
-        "languages": pf.split_list(F.col("f_languages"), drop_empty=True),
-        "price": pf.cents_to_dollars(F.col("f_price")),
-        "initialprice": pf.cents_to_dollars(F.col("f_initialprice")),
-        "discount": pf.discount(F.col("f_discount")),
+        "name": fields["name"].text,
+        "genre": pf.split_list(fields["genre"], drop_empty=False),
+        "tags": pf.tag_names(fields["tags"]),
+        "languages": pf.split_list(fields["languages"], drop_empty=True),
+        "price": pf.cents_to_dollars(fields["price"], _dec("price")),
+        "initialprice": pf.cents_to_dollars(fields["initialprice"], _dec("initialprice")),
+        "discount": pf.discount(fields["discount"], _dec("discount")),
     }
-    cols.update(label_columns())
-    cols.update(counter_columns())
-    cols.update(owner_columns())
+    cols.update(label_columns(fields))
+    cols.update(counter_columns(fields))
+    cols.update(owner_columns(fields))
     return cols
 
 
@@ -141,16 +157,16 @@ def project_clean(valid: DataFrame, leading: tuple[str, ...] = ("fetch_id",),
     how a new source field reaches staging.
     """
     extra_fields = extra_fields or {}
-    fields = _fields(valid, tuple(extra_fields))
-    ordered = _staging_projection(clean_columns())
+    df, fields = _fields(valid, tuple(extra_fields))
+    ordered = _staging_projection(clean_columns(fields))
     extras = []
     for key, dtype in extra_fields.items():
-        fv = F.col(f"f_{key}")
+        f = fields[key]
         if dtype in ("bigint", "long", "int"):
-            extras.append(F.when(pf.is_integer(fv), F.try_variant_get(fv, "$", "bigint")).alias(key))
+            extras.append(F.when(f.is_integer, F.try_variant_get(f.value, "$", "bigint")).alias(key))
         else:
-            extras.append(pf.string_value(fv).cast(dtype).alias(key))
-    return fields.select(*leading, *ordered, *extras)
+            extras.append(f.text.cast(dtype).alias(key))
+    return df.select(*leading, *ordered, *extras)
 
 
 def clean_catalog(payloads: DataFrame) -> DataFrame:
@@ -162,42 +178,53 @@ def clean_catalog(payloads: DataFrame) -> DataFrame:
     return project_clean(valid_payloads(payloads))
 
 
+def _select_fields(payloads: DataFrame, build) -> DataFrame:
+    df, fields = _fields(valid_payloads(payloads))
+    return df.select("fetch_id", *_named(build(fields)))
+
+
 def fill_labels(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select("fetch_id", *_named(label_columns()))
+    return _select_fields(payloads, label_columns)
 
 
 def default_counters(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select("fetch_id", *_named(counter_columns()))
+    return _select_fields(payloads, counter_columns)
 
 
 def normalize_tags(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select("fetch_id", pf.tag_names(F.col("f_tags")).alias("tags"))
+    return _select_fields(payloads, lambda f: {"tags": pf.tag_names(f["tags"])})
 
 
 def parse_owner_range(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select("fetch_id", *_named(owner_columns()))
+    return _select_fields(payloads, owner_columns)
 
 
 def split_genres(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select(
-        "fetch_id", pf.split_list(F.col("f_genre"), drop_empty=False).alias("genre"))
+    return _select_fields(payloads, lambda f: {"genre": pf.split_list(f["genre"], drop_empty=False)})
 
 
 def split_languages(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select(
-        "fetch_id", pf.split_list(F.col("f_languages"), drop_empty=True).alias("languages"))
+    return _select_fields(payloads, lambda f: {"languages": pf.split_list(f["languages"], drop_empty=True)})
 
 
 def cents_to_dollars(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select(
-        "fetch_id",
-        pf.cents_to_dollars(F.col("f_price")).alias("price"),
-        pf.cents_to_dollars(F.col("f_initialprice")).alias("initialprice"),
-    )
+    return _select_fields(payloads, lambda f: {
+        "price": pf.cents_to_dollars(f["price"], _dec("price")),
+        "initialprice": pf.cents_to_dollars(f["initialprice"], _dec("initialprice")),
+    })
 
 
 def parse_discount(payloads: DataFrame) -> DataFrame:
-    return _fields(valid_payloads(payloads)).select("fetch_id", pf.discount(F.col("f_discount")).alias("discount"))
+    return _select_fields(payloads, lambda f: {"discount": pf.discount(f["discount"], _dec("discount"))})
+
+
+def _failure_checks(fields: dict[str, pf.Field]) -> list[tuple[str, Column]]:
+    return [
+        ("owners", pf.owners_unreadable(fields["owners"], F.col("own_low"), F.col("own_high"))),
+        ("price", pf.price_unreadable(fields["price"], _dec("price"))),
+        ("initialprice", pf.price_unreadable(fields["initialprice"], _dec("initialprice"))),
+        ("discount", pf.discount_unreadable(fields["discount"], _dec("discount"))),
+    ]
 
 
 def quarantine_rows(valid: DataFrame) -> DataFrame:
@@ -205,36 +232,23 @@ def quarantine_rows(valid: DataFrame) -> DataFrame:
 
     ``value`` is the field's value as JSON text.
     """
-    fields = _fields(valid)
-    checks = [
-        ("owners", pf.owners_unreadable(F.col("f_owners"))),
-        ("price", pf.price_unreadable(F.col("f_price"))),
-        ("initialprice", pf.price_unreadable(F.col("f_initialprice"))),
-        ("discount", pf.discount_unreadable(F.col("f_discount"))),
-    ]
+    df, fields = _fields(valid)
     failures = F.array(*[
         F.when(F.coalesce(bad, F.lit(False)),
-               F.struct(F.lit(name).alias("field"), F.to_json(F.col(f"f_{name}")).alias("value")))
-        for name, bad in checks
+               F.struct(F.lit(name).alias("field"), F.to_json(fields[name].value).alias("value")))
+        for name, bad in _failure_checks(fields)
     ])
-    exploded = fields.select("fetch_id", "appid", F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("f"))
+    exploded = df.select("fetch_id", "appid", F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("f"))
     return exploded.select("fetch_id", "appid", "f.field", "f.value")
 
 
-def has_quarantined_field(valid: DataFrame) -> Column:
-    """Predicate over ``_fields(valid)`` rows: some field would fail strict cleaning."""
-    return (F.coalesce(pf.owners_unreadable(F.col("f_owners")), F.lit(False))
-            | F.coalesce(pf.price_unreadable(F.col("f_price")), F.lit(False))
-            | F.coalesce(pf.price_unreadable(F.col("f_initialprice")), F.lit(False))
-            | F.coalesce(pf.discount_unreadable(F.col("f_discount")), F.lit(False)))
-
-
 def split_strict(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined field values, cleaned records of responses with no failing field)."""
-    fields = _fields(valid)
-    bad = has_quarantined_field(valid)
-    clean_ok = fields.filter(~bad)
-    cleaned = clean_ok.select("fetch_id", *_staging_projection(clean_columns()))
+    df, fields = _fields(valid)
+    bad = F.lit(False)
+    for _, check in _failure_checks(fields):
+        bad = bad | F.coalesce(check, F.lit(False))
+    cleaned = df.filter(~bad).select("fetch_id", *_staging_projection(clean_columns(fields)))
     return quarantine_rows(valid), cleaned
 
 

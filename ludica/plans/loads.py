@@ -82,7 +82,7 @@ def land_and_stage(spark: SparkSession, ws: Workspace, payloads: DataFrame, day:
     """
     valid = pops.valid_payloads(payloads, keep_columns=("payload",))
     raw = valid.select("appid", F.col("payload").alias("data"), "load_date",
-                       pf.string_value(pf.field(F.col("v"), "name")).alias("name"))
+                       pf.inline_field(pf.field(F.col("v"), "name")).text.alias("name"))
     zones.write_raw_zone(raw, ws.raw_zone)
     cleaned = pops.project_clean(valid.drop("payload"), leading=())
     zones.write_clean_zone(cleaned, ws.clean_zone)
@@ -121,6 +121,7 @@ def daily_catalog_load(spark: SparkSession, tables: str, run_id: int = 3, work_d
     history = store.read_history(spark, ws.history)
 
     plan = plan_run(spark, tables, run, history.filter(F.col("valid_from") < F.lit(run.run_date)))
+    plan = plan.select("appid").distinct().checkpoint(eager=True)
     staged = land_and_stage(spark, ws, day_payloads(spark, tables, run.run_date, plan), run.run_date)
     merged = hops.merge_history(history, staged)
     store.publish_history(spark, ws.history, merged)
