@@ -184,3 +184,64 @@ UNION ALL SELECT appid, 'overlap', rows FROM hits
 def catalog_genre_overview(spark: SparkSession, root: str) -> DataFrame:
     """Apps, free apps, median price and positive review share per genre of the current catalog."""
     return ops.genre_overview(ops.current_catalog(_history(spark, root)))
+
+# Reference SQL: per appid the active row with the latest valid_from.
+CURRENT_CATALOG_SQL = f"""
+SELECT DISTINCT ON (appid) {_ATTRS}, valid_from FROM catalog_history WHERE is_active
+ORDER BY appid, valid_from DESC
+"""
+
+# Reference SQL: active rows some staged row of 2025-07-20 differs from (as written) are closed that day.
+CLOSE_CHANGED_SQL = f"""
+WITH flagged AS (
+  SELECT h.*, EXISTS (
+    SELECT 1 FROM catalog_staging s
+    WHERE s.load_date = DATE '2025-07-20' AND s.appid = h.appid AND h.is_active AND (
+      coalesce(h.name <> s.name, false)
+      OR coalesce(array_to_string(h.genre, ',') <> array_to_string(s.genre, ','), false)
+      OR coalesce(array_to_string(h.tags, ',') <> array_to_string(s.tags, ','), false)
+      OR coalesce(h.positive <> s.positive, false) OR coalesce(h.negative <> s.negative, false)
+      OR coalesce(h.developer <> s.developer, false) OR coalesce(h.publisher <> s.publisher, false)
+      OR coalesce(h.score_rank <> s.score_rank, false) OR coalesce(h.owners <> s.owners, false)
+      OR coalesce(h.min_owners <> s.min_owners, false) OR coalesce(h.max_owners <> s.max_owners, false)
+      OR coalesce(h.average_forever <> s.average_forever, false)
+      OR coalesce(h.average_2weeks <> s.average_2weeks, false)
+      OR coalesce(h.median_forever <> s.median_forever, false)
+      OR coalesce(h.median_2weeks <> s.median_2weeks, false) OR coalesce(h.ccu <> s.ccu, false)
+      OR coalesce(h.price <> s.price, false) OR coalesce(h.initialprice <> s.initialprice, false)
+      OR coalesce(h.discount <> s.discount, false)
+      OR coalesce(array_to_string(h.languages, ',') <> array_to_string(s.languages, ','), false))
+  ) AS closing
+  FROM catalog_history h
+)
+SELECT {_ATTRS}, valid_from,
+       CASE WHEN closing THEN DATE '2025-07-20' ELSE valid_to END AS valid_to,
+       CASE WHEN closing THEN false ELSE is_active END AS is_active
+FROM flagged
+"""
+
+_STATE_AT = """
+  SELECT DISTINCT ON (appid) * FROM catalog_history
+  WHERE valid_from <= DATE '{d}' AND (valid_to IS NULL OR DATE '{d}' < valid_to)
+  ORDER BY appid, valid_from DESC"""
+
+# Reference SQL: added, removed, changed or same between the catalog on 2025-06-15 and 2025-07-15.
+CATALOG_DIFF_SQL = f"""
+WITH a AS ({_STATE_AT.format(d="2025-06-15")}), b AS ({_STATE_AT.format(d="2025-07-15")})
+SELECT coalesce(a.appid, b.appid) AS appid,
+  CASE WHEN a.appid IS NULL THEN 'added' WHEN b.appid IS NULL THEN 'removed'
+       WHEN a.name IS DISTINCT FROM b.name OR a.genre IS DISTINCT FROM b.genre
+         OR list_sort(list_distinct(a.tags)) IS DISTINCT FROM list_sort(list_distinct(b.tags))
+         OR a.positive IS DISTINCT FROM b.positive OR a.negative IS DISTINCT FROM b.negative
+         OR a.developer IS DISTINCT FROM b.developer OR a.publisher IS DISTINCT FROM b.publisher
+         OR a.score_rank IS DISTINCT FROM b.score_rank OR a.owners IS DISTINCT FROM b.owners
+         OR a.min_owners IS DISTINCT FROM b.min_owners OR a.max_owners IS DISTINCT FROM b.max_owners
+         OR a.average_forever IS DISTINCT FROM b.average_forever
+         OR a.average_2weeks IS DISTINCT FROM b.average_2weeks
+         OR a.median_forever IS DISTINCT FROM b.median_forever
+         OR a.median_2weeks IS DISTINCT FROM b.median_2weeks OR a.ccu IS DISTINCT FROM b.ccu
+         OR a.price IS DISTINCT FROM b.price OR a.initialprice IS DISTINCT FROM b.initialprice
+         OR a.discount IS DISTINCT FROM b.discount OR a.languages IS DISTINCT FROM b.languages
+       THEN 'changed' ELSE 'same' END AS status
+FROM a FULL OUTER JOIN b ON a.appid = b.appid
+"""

@@ -116,3 +116,52 @@ LEFT JOIN idx ON idx.lname = lower(l.game_name) AND l.game_name <> ''
 GAME_NAME_CHOICES_SQL = _CURRENT_NAMES + """
 SELECT row_number() OVER (ORDER BY name ASC NULLS LAST) AS position, name FROM cur
 """
+
+# Current catalog rows: per appid the active row with the latest valid_from.
+_CURRENT = """
+WITH cur AS (
+  SELECT DISTINCT ON (appid) * FROM catalog_history WHERE is_active ORDER BY appid, valid_from DESC
+)"""
+
+# Word characters and white space as the feature text keeps them (Unicode letters and digits,
+# underscore, and Python's white space).
+_PUNCTUATION_RE2 = r"[^\p{L}\p{N}_\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
+
+# Reference SQL: each current app's genre and tag text, lower-cased, punctuation deleted.
+FEATURE_TEXT_SQL = _CURRENT + f"""
+SELECT appid,
+  regexp_replace(lower(array_to_string(genre, ' ')), '{_PUNCTUATION_RE2}', '', 'g') || ' ' ||
+  regexp_replace(lower(array_to_string(tags, ' ')), '{_PUNCTUATION_RE2}', '', 'g') AS features
+FROM cur
+"""
+
+_FEATURES = _CURRENT + f""",
+ft AS (
+  SELECT appid,
+    regexp_replace(lower(array_to_string(genre, ' ')), '{_PUNCTUATION_RE2}', '', 'g') || ' ' ||
+    regexp_replace(lower(array_to_string(tags, ' ')), '{_PUNCTUATION_RE2}', '', 'g') AS features
+  FROM cur
+), tok AS (
+  SELECT appid, unnest(regexp_extract_all(features, '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM ft
+), tc AS (
+  SELECT appid, term, count(*) AS tf FROM tok WHERE term NOT IN (SELECT word FROM stop_words) GROUP BY ALL
+), vocab AS (
+  SELECT term, sum(tf) AS total, count(*) AS df FROM tc GROUP BY term ORDER BY total DESC, term LIMIT 5000
+), idf AS (
+  SELECT term, ln((1 + (SELECT count(*) FROM cur)) / (1 + df)) + 1 AS idf FROM vocab
+), w AS (
+  SELECT tc.appid, tc.term, tc.tf * idf.idf AS w FROM tc JOIN idf USING (term)
+)"""
+
+# Reference SQL: term frequencies per current app, stop words removed.
+TERM_COUNTS_SQL = _FEATURES + "\nSELECT appid, term, tf FROM tc"
+
+# Reference SQL: the 5,000 most frequent terms by total count, ties by term.
+BUILD_VOCABULARY_SQL = _FEATURES + "\nSELECT term, total, df FROM vocab"
+
+# Reference SQL: smoothed IDF plus one per vocabulary term.
+IDF_WEIGHTS_SQL = _FEATURES + "\nSELECT term, idf FROM idf"
+
+# Reference SQL: unit-length TF-IDF weights over the vocabulary.
+TFIDF_VECTORS_SQL = _FEATURES + """
+SELECT appid, term, w / sqrt(sum(w * w) OVER (PARTITION BY appid)) AS weight FROM w"""

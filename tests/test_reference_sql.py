@@ -19,6 +19,14 @@ CASES = [
     (recommendations.game_name_choices, recommendations.GAME_NAME_CHOICES_SQL),
     (cleaning.valid_payloads, cleaning.VALID_PAYLOADS_SQL),
     (cleaning.fetch_outcomes, cleaning.FETCH_OUTCOMES_SQL),
+    (history_reports.current_catalog, history_reports.CURRENT_CATALOG_SQL),
+    (history_reports.close_changed, history_reports.CLOSE_CHANGED_SQL),
+    (history_reports.catalog_diff, history_reports.CATALOG_DIFF_SQL),
+    (recommendations.feature_text, recommendations.FEATURE_TEXT_SQL),
+    (recommendations.term_counts, recommendations.TERM_COUNTS_SQL),
+    (recommendations.build_vocabulary, recommendations.BUILD_VOCABULARY_SQL),
+    (recommendations.idf_weights, recommendations.IDF_WEIGHTS_SQL),
+    (recommendations.tfidf_vectors, recommendations.TFIDF_VECTORS_SQL),
 ]
 
 
@@ -38,7 +46,7 @@ def _rows(records):
 def test_matches_reference_sql(spark, data_dir, job, sql):
     tables = data_dir / "sf0.01"
     con = duckdb.connect()
-    for name in ("catalog_history", "catalog_staging", "app_lists", "name_lookups", "app_payloads"):
+    for name in ("catalog_history", "catalog_staging", "app_lists", "name_lookups", "app_payloads", "stop_words"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables / (name + '.parquet')}')")
     expected = con.execute(sql).fetchall()
     got = job(spark, str(tables)).collect()
