@@ -118,23 +118,28 @@ WHERE n > 1 AND (price IS DISTINCT FROM old_price OR initialprice IS DISTINCT FR
                  OR discount IS DISTINCT FROM old_discount)
 """
 
+# The as-written change rule between a history row h and a staged row s: plain inequality,
+# NULL never differing, arrays compared as comma-joined text.
+_AS_WRITTEN_CHANGED = """(
+  coalesce(h.name <> s.name, false)
+  OR coalesce(array_to_string(h.genre, ',') <> array_to_string(s.genre, ','), false)
+  OR coalesce(array_to_string(h.tags, ',') <> array_to_string(s.tags, ','), false)
+  OR coalesce(h.positive <> s.positive, false) OR coalesce(h.negative <> s.negative, false)
+  OR coalesce(h.developer <> s.developer, false) OR coalesce(h.publisher <> s.publisher, false)
+  OR coalesce(h.score_rank <> s.score_rank, false) OR coalesce(h.owners <> s.owners, false)
+  OR coalesce(h.min_owners <> s.min_owners, false) OR coalesce(h.max_owners <> s.max_owners, false)
+  OR coalesce(h.average_forever <> s.average_forever, false)
+  OR coalesce(h.average_2weeks <> s.average_2weeks, false)
+  OR coalesce(h.median_forever <> s.median_forever, false)
+  OR coalesce(h.median_2weeks <> s.median_2weeks, false) OR coalesce(h.ccu <> s.ccu, false)
+  OR coalesce(h.price <> s.price, false) OR coalesce(h.initialprice <> s.initialprice, false)
+  OR coalesce(h.discount <> s.discount, false)
+  OR coalesce(array_to_string(h.languages, ',') <> array_to_string(s.languages, ','), false))"""
+
 # Reference SQL: each (active version, staged row of 2025-07-20) pair with both change rules.
-DETECT_CHANGES_SQL = """
+DETECT_CHANGES_SQL = f"""
 SELECT h.appid, h.valid_from,
-  (coalesce(h.name <> s.name, false) OR coalesce(array_to_string(h.genre, ',') <> array_to_string(s.genre, ','), false)
-   OR coalesce(array_to_string(h.tags, ',') <> array_to_string(s.tags, ','), false)
-   OR coalesce(h.positive <> s.positive, false) OR coalesce(h.negative <> s.negative, false)
-   OR coalesce(h.developer <> s.developer, false) OR coalesce(h.publisher <> s.publisher, false)
-   OR coalesce(h.score_rank <> s.score_rank, false) OR coalesce(h.owners <> s.owners, false)
-   OR coalesce(h.min_owners <> s.min_owners, false) OR coalesce(h.max_owners <> s.max_owners, false)
-   OR coalesce(h.average_forever <> s.average_forever, false)
-   OR coalesce(h.average_2weeks <> s.average_2weeks, false)
-   OR coalesce(h.median_forever <> s.median_forever, false)
-   OR coalesce(h.median_2weeks <> s.median_2weeks, false) OR coalesce(h.ccu <> s.ccu, false)
-   OR coalesce(h.price <> s.price, false) OR coalesce(h.initialprice <> s.initialprice, false)
-   OR coalesce(h.discount <> s.discount, false)
-   OR coalesce(array_to_string(h.languages, ',') <> array_to_string(s.languages, ','), false)
-  ) AS changed_as_written,
+  {_AS_WRITTEN_CHANGED} AS changed_as_written,
   (h.name IS DISTINCT FROM s.name OR h.genre IS DISTINCT FROM s.genre
    OR list_sort(list_distinct(h.tags)) IS DISTINCT FROM list_sort(list_distinct(s.tags))
    OR h.positive IS DISTINCT FROM s.positive OR h.negative IS DISTINCT FROM s.negative
@@ -196,21 +201,7 @@ CLOSE_CHANGED_SQL = f"""
 WITH flagged AS (
   SELECT h.*, EXISTS (
     SELECT 1 FROM catalog_staging s
-    WHERE s.load_date = DATE '2025-07-20' AND s.appid = h.appid AND h.is_active AND (
-      coalesce(h.name <> s.name, false)
-      OR coalesce(array_to_string(h.genre, ',') <> array_to_string(s.genre, ','), false)
-      OR coalesce(array_to_string(h.tags, ',') <> array_to_string(s.tags, ','), false)
-      OR coalesce(h.positive <> s.positive, false) OR coalesce(h.negative <> s.negative, false)
-      OR coalesce(h.developer <> s.developer, false) OR coalesce(h.publisher <> s.publisher, false)
-      OR coalesce(h.score_rank <> s.score_rank, false) OR coalesce(h.owners <> s.owners, false)
-      OR coalesce(h.min_owners <> s.min_owners, false) OR coalesce(h.max_owners <> s.max_owners, false)
-      OR coalesce(h.average_forever <> s.average_forever, false)
-      OR coalesce(h.average_2weeks <> s.average_2weeks, false)
-      OR coalesce(h.median_forever <> s.median_forever, false)
-      OR coalesce(h.median_2weeks <> s.median_2weeks, false) OR coalesce(h.ccu <> s.ccu, false)
-      OR coalesce(h.price <> s.price, false) OR coalesce(h.initialprice <> s.initialprice, false)
-      OR coalesce(h.discount <> s.discount, false)
-      OR coalesce(array_to_string(h.languages, ',') <> array_to_string(s.languages, ','), false))
+    WHERE s.load_date = DATE '2025-07-20' AND s.appid = h.appid AND h.is_active AND {_AS_WRITTEN_CHANGED}
   ) AS closing
   FROM catalog_history h
 )
@@ -245,3 +236,29 @@ SELECT coalesce(a.appid, b.appid) AS appid,
        THEN 'changed' ELSE 'same' END AS status
 FROM a FULL OUTER JOIN b ON a.appid = b.appid
 """
+
+_TRACKED_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "name", "genre", "tags", "positive", "negative", "developer", "publisher", "score_rank", "owners",
+    "min_owners", "max_owners", "average_forever", "average_2weeks", "median_forever", "median_2weeks",
+    "ccu", "price", "initialprice", "discount", "languages"))
+
+# Reference SQL: per (appid, load_date) the greatest staged row by the tracked columns, NULL lowest.
+DEDUPE_STAGING_SQL = f"""
+SELECT DISTINCT ON (appid, load_date) {_ATTRS}, load_date FROM catalog_staging
+ORDER BY appid, load_date, {_TRACKED_DESC}
+"""
+
+# Reference SQL: the as-written merge of 2025-07-20, empty when two staged rows close one active row.
+MERGE_CLOSE_ONLY_SQL = f"""
+WITH closed AS ({CLOSE_CHANGED_SQL}),
+inserted AS ({INSERT_NEW_SQL}),
+active AS (SELECT DISTINCT * FROM catalog_history WHERE is_active),
+closers AS (
+  SELECT h.appid, h.valid_from, h.name, h.price, count(*) AS n
+  FROM active h JOIN catalog_staging s ON s.appid = h.appid AND s.load_date = DATE '2025-07-20'
+  WHERE {_AS_WRITTEN_CHANGED}
+  GROUP BY h.*
+)
+SELECT * FROM (SELECT * FROM closed UNION ALL SELECT * FROM inserted)
+WHERE NOT EXISTS (SELECT 1 FROM closers WHERE n >= 2)
+"""

@@ -22,6 +22,8 @@ CASES = [
     (history_reports.current_catalog, history_reports.CURRENT_CATALOG_SQL),
     (history_reports.close_changed, history_reports.CLOSE_CHANGED_SQL),
     (history_reports.catalog_diff, history_reports.CATALOG_DIFF_SQL),
+    (history_reports.dedupe_staging, history_reports.DEDUPE_STAGING_SQL),
+    (history_reports.merge_close_only, history_reports.MERGE_CLOSE_ONLY_SQL),
     (recommendations.feature_text, recommendations.FEATURE_TEXT_SQL),
     (recommendations.term_counts, recommendations.TERM_COUNTS_SQL),
     (recommendations.build_vocabulary, recommendations.BUILD_VOCABULARY_SQL),
