@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludica.operators import app_list, worklist
 from ludica.operators.payloads import valid_payloads
+from ludica.plans.cleaning import VALID_PAYLOADS_SQL
 from ludica.sources.tables import read_table
 
 
@@ -99,3 +100,49 @@ WITH pages AS (
 )
 SELECT run_id, first_pos + i AS pos, apps[i + 1].appid AS appid FROM entries
 """
+
+_LIST_STEPS = """
+WITH vl AS ({valid_list}),
+runs AS (SELECT DISTINCT run_id, list_date FROM app_lists),
+keys AS (SELECT DISTINCT appid, load_date FROM ({valid_payloads})),
+sample AS (SELECT vl.*, runs.list_date FROM vl JOIN runs USING (run_id) WHERE pos < 100),
+probe_counts AS (
+  SELECT run_id, count(*) AS sampled,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM keys k WHERE k.appid = sample.appid
+                                         AND k.load_date = sample.list_date)) AS valid
+  FROM sample GROUP BY run_id
+),
+probe AS (
+  SELECT runs.run_id, coalesce(sampled, 0) AS sampled, coalesce(valid, 0) AS valid,
+         CASE WHEN coalesce(sampled, 0) > 0 THEN valid / sampled ELSE 0.0 END AS rate
+  FROM runs LEFT JOIN probe_counts USING (run_id)
+),
+sizes AS (SELECT run_id, count(*) AS n FROM vl GROUP BY run_id),
+keep AS (SELECT run_id, floor(CAST(n AS DOUBLE) * rate * CAST(1.5 AS DOUBLE)) AS k FROM sizes JOIN probe USING (run_id)),
+truncated AS (
+  SELECT vl.run_id, vl.pos, vl.appid, runs.list_date FROM vl JOIN keep USING (run_id) JOIN runs USING (run_id)
+  WHERE vl.pos < keep.k
+),
+first_stored AS (SELECT appid, min(valid_from) AS first_from FROM catalog_history GROUP BY appid)
+"""
+
+
+def _list_steps() -> str:
+    return _LIST_STEPS.format(valid_list=VALID_APP_LIST_SQL, valid_payloads=VALID_PAYLOADS_SQL)
+
+
+# Reference SQL: per run, the first 100 valid entries and how many have a usable response that day.
+PROBE_SUCCESS_RATE_SQL = _list_steps() + "SELECT run_id, sampled, valid, rate FROM probe"
+
+# Reference SQL: per run, the first floor(n * rate * 1.5) valid entries.
+TRUNCATE_BY_RATE_SQL = _list_steps() + "SELECT run_id, pos, appid FROM truncated"
+
+# Reference SQL: truncated-list ids never stored before the run's date, with their first position.
+NEW_APP_IDS_SQL = _list_steps() + """
+SELECT t.run_id, t.appid, min(t.pos) AS first_pos FROM truncated t LEFT JOIN first_stored f USING (appid)
+WHERE f.first_from IS NULL OR f.first_from >= t.list_date GROUP BY t.run_id, t.appid"""
+
+# Reference SQL: truncated-list ids already stored before the run's date.
+KNOWN_LISTED_IDS_SQL = _list_steps() + """
+SELECT DISTINCT t.run_id, t.appid FROM truncated t JOIN first_stored f USING (appid)
+WHERE f.first_from < t.list_date"""

@@ -15,6 +15,10 @@ CASES = [
     (history_reports.history_integrity_report, history_reports.HISTORY_INTEGRITY_REPORT_SQL),
     (worklists.read_app_list, worklists.READ_APP_LIST_SQL),
     (worklists.valid_app_list, worklists.VALID_APP_LIST_SQL),
+    (worklists.probe_success_rate, worklists.PROBE_SUCCESS_RATE_SQL),
+    (worklists.truncate_by_rate, worklists.TRUNCATE_BY_RATE_SQL),
+    (worklists.new_app_ids, worklists.NEW_APP_IDS_SQL),
+    (worklists.known_listed_ids, worklists.KNOWN_LISTED_IDS_SQL),
     (recommendations.find_game_by_name, recommendations.FIND_GAME_BY_NAME_SQL),
     (recommendations.game_name_choices, recommendations.GAME_NAME_CHOICES_SQL),
     (cleaning.valid_payloads, cleaning.VALID_PAYLOADS_SQL),
