@@ -149,8 +149,10 @@ def assert_close_only_valid(history: DataFrame, staging: DataFrame, day: DateLik
 def latest_versions(history_distinct: DataFrame) -> DataFrame:
     """Each appid's latest version (greatest valid_from), with its columns prefixed ``l_``."""
     rest = [c for c in HISTORY_COLUMNS if c not in ("appid", "valid_from")]
-    best = history_distinct.groupBy("appid").agg(F.max(F.struct("valid_from", *rest)).alias("l"))
-    return best.select("appid", *[F.col(f"l.{c}").alias(f"l_{c}") for c in ["valid_from", *rest]])
+    best = history_distinct.groupBy("appid").agg(
+        F.max(F.struct("valid_from", *rest)).alias("l"),
+        (F.count_if(F.col("valid_to").isNull()) > 0).alias("l_has_open"))
+    return best.select("appid", *[F.col(f"l.{c}").alias(f"l_{c}") for c in ["valid_from", *rest]], "l_has_open")
 
 
 def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
@@ -164,7 +166,9 @@ def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
       in date order; each change (null-safe, tags as sets) closes the running
       version and opens a successor. A staged day equal to L's start replaces
       L's attributes in place;
-    * if L is closed or the key is new, the first kept day opens a version.
+    * if the key is new, or L is closed and the key has no open version, the
+      first kept day opens a version; a key whose only open version is older
+      than a closed L is left as it is.
 
     Staged rows are first reduced to one per (appid, day) by
     :func:`dedupe_staging`; repeated history rows count once. Keys without kept
@@ -176,8 +180,10 @@ def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
 
     d = F.col("load_date")
     with_latest = staged.join(latest, "appid", "left")
+    # A closed latest version admits a new one only when the key has no open version at all.
     keep = (F.col("l_valid_from").isNull()
-            | ((F.col("l_valid_from") <= d) & (F.col("l_valid_to").isNull() | (F.col("l_valid_to") <= d))))
+            | ((F.col("l_valid_from") <= d)
+               & (F.col("l_valid_to").isNull() | ((F.col("l_valid_to") <= d) & ~F.col("l_has_open")))))
     kept = with_latest.filter(keep)
 
     first_day = kept.groupBy("appid").agg(F.min("load_date").alias("first_day"))

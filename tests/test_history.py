@@ -161,3 +161,16 @@ def test_genre_overview_against_brute_force(spark):
     got = {r["genre"]: (r["apps"], r["free_apps"], r["median_price"], r["positive_share"])
            for r in ops.genre_overview(ops.current_catalog(hist)).collect()}
     assert got == {"Action": (2, 1, 0.0, 13 / 14), "Indie": (2, 1, 0.0, 1.0)}
+
+
+def test_closed_latest_with_older_open_version_is_left_alone(spark):
+    hist = history_rows(spark, [
+        {"appid": 1, "price": 1.0, "valid_from": day(1)},
+        {"appid": 1, "price": 2.0, "valid_from": day(5), "valid_to": day(6), "is_active": False},
+        {"appid": 2, "price": 2.0, "valid_from": day(5), "valid_to": day(6), "is_active": False},
+    ])
+    staging = staging_rows(spark, [{"appid": 1, "price": 3.0, "load_date": day(8)},
+                                   {"appid": 2, "price": 3.0, "load_date": day(8)}])
+    got = versions(ops.merge_history(hist, staging))
+    assert [v[:5] for v in got if v[0] == 1] == [(1, day(1), None, True, 1.0), (1, day(5), day(6), False, 2.0)]
+    assert [v[:5] for v in got if v[0] == 2] == [(2, day(5), day(6), False, 2.0), (2, day(8), None, True, 3.0)]
