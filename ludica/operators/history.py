@@ -155,7 +155,7 @@ def latest_versions(history_distinct: DataFrame) -> DataFrame:
     return best.select("appid", *[F.col(f"l.{c}").alias(f"l_{c}") for c in ["valid_from", *rest]], "l_has_open")
 
 
-def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
+def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: bool = False) -> DataFrame:
     """Merge every staged day into the history as a true type 2 history, in one pass.
 
     The result equals merging the staged days one by one in date order. For
@@ -171,10 +171,11 @@ def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
       than a closed L is left as it is.
 
     Staged rows are first reduced to one per (appid, day) by
-    :func:`dedupe_staging`; repeated history rows count once. Keys without kept
-    staged days keep their rows untouched.
+    :func:`dedupe_staging`; repeated history rows count once (pass
+    ``history_is_distinct`` for a history this function wrote, to skip that
+    shuffle). Keys without kept staged days keep their rows untouched.
     """
-    hist = history_rows(history)
+    hist = history.select(*HISTORY_COLUMNS) if history_is_distinct else history_rows(history)
     staged = dedupe_staging(staging.select(*STAGING_COLUMNS))
     latest = latest_versions(hist)
 
@@ -222,9 +223,9 @@ def merge_history(history: DataFrame, staging: DataFrame) -> DataFrame:
     return untouched.unionByName(versions.select(*HISTORY_COLUMNS))
 
 
-def scd2_merge(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
+def scd2_merge(history: DataFrame, staging: DataFrame, day: DateLike, history_is_distinct: bool = False) -> DataFrame:
     """Merge the staged rows of one day into the history (type 2)."""
-    return merge_history(history, staged_day(staging, day))
+    return merge_history(history, staged_day(staging, day), history_is_distinct)
 
 
 def _version_pairs(history: DataFrame, columns: list[str]) -> DataFrame:

@@ -162,7 +162,7 @@ def daily_history_replay(spark: SparkSession, tables: str, work_dir: str | None
     days = [r[0] for r in staging.select("load_date").distinct().orderBy("load_date").collect()]
     for day in days:
         current = store.read_history(spark, ws.history)
-        store.publish_history(spark, ws.history, hops.scd2_merge(current, staging, day))
+        store.publish_history(spark, ws.history, hops.scd2_merge(current, staging, day, history_is_distinct=True))
     return store.read_history(spark, ws.history)
 
 
