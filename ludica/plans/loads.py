@@ -80,15 +80,14 @@ def land_and_stage(spark: SparkSession, ws: Workspace, payloads: DataFrame, day:
     Staging is loaded from the clean zone, typed and checked, as the source job
     loads its files.
     """
-    valid = pops.valid_payloads(payloads, keep_columns=("payload",))
-    raw = valid.select("appid", F.col("payload").alias("data"), "load_date",
-                       pf.inline_field(pf.field(F.col("v"), "name")).text.alias("name"))
-    zones.write_raw_zone(raw, ws.raw_zone)
+    valid = pops.valid_payloads(payloads.filter(F.col("load_date") == F.lit(day)), keep_columns=("payload",))
+    raw = valid.select("appid", pf.inline_field(pf.field(F.col("v"), "name")).text.alias("name"),
+                       F.col("payload").alias("data"), "load_date")
+    zones.write_zone_day(raw, ws.raw_zone, day, keep_nulls=False)
     cleaned = pops.project_clean(valid.drop("payload"), leading=())
-    zones.write_clean_zone(cleaned, ws.clean_zone)
+    zones.write_zone_day(cleaned.select(*STAGING_COLUMNS), ws.clean_zone, day, keep_nulls=True)
     staged = zones.read_clean_zone(spark, ws.clean_zone, day)
-    store.create_staging_table(spark, ws.staging)
-    store.replace_staging_days(spark, ws.staging, staged)
+    store.replace_staging_day(spark, ws.staging, day, staged)
     return store.read_staging(spark, ws.staging).filter(F.col("load_date") == F.lit(day))
 
 

@@ -97,3 +97,10 @@ def publish_history(spark: SparkSession, root: str, history: DataFrame, partitio
     laid_out.write.mode("errorifexists").partitionBy("valid_from").parquet(path)
     fs.touch(spark, f"{path}/{PUBLISHED}")
     return path
+
+
+def replace_staging_day(spark: SparkSession, root: str, day, rows: DataFrame) -> None:
+    """Replace the staging partition of ``day`` with ``rows``, even when there are none."""
+    create_staging_table(spark, root)
+    rows.select(*STAGING_COLUMNS).drop("load_date").write.mode("overwrite").parquet(
+        f"{root}/load_date={day.isoformat()}")

@@ -65,3 +65,15 @@ def read_clean_zone(spark: SparkSession, root: str, day: dt.date, day_to: dt.dat
 
 def read_raw_zone(spark: SparkSession, root: str, day: dt.date, day_to: dt.date | None = None) -> DataFrame:
     return read_zone(spark, root, RAW_SCHEMA, day, day_to)
+
+
+def write_zone_day(rows: DataFrame, root: str, day: dt.date, keep_nulls: bool) -> None:
+    """Replace one day's folder of a zone with ``rows`` (all of that day), even when there are none.
+
+    Writing to the day's own folder replaces its files whatever the new rows
+    are, so a rerun that lands nothing leaves an empty day, not the old files.
+    """
+    (rows.drop("load_date").write.mode("overwrite")
+         .option("maxRecordsPerFile", RECORDS_PER_FILE)
+         .option("ignoreNullFields", "false" if keep_nulls else "true")
+         .json(f"{root}/load_date={day.isoformat()}"))

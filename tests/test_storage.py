@@ -85,3 +85,14 @@ def test_history_versions_publish_only_when_complete(spark):
     files = spark.read.parquet(store.published_version(spark, root)).inputFiles()
     assert any("valid_from=2025-07-01" in f for f in files)
     assert dt.date(2025, 7, 3) in {r["valid_from"] for r in back.collect()}
+
+
+def test_day_replacement_empties_a_day(spark):
+    work = scratch()
+    rows = staging_rows(spark, [{"appid": 1, "load_date": day(20)}, {"appid": 2, "load_date": day(21)}])
+    store.replace_staging_days(spark, work + "/staging", rows)
+    store.replace_staging_day(spark, work + "/staging", day(20), rows.filter("appid = 99"))
+    assert [r["appid"] for r in store.read_staging(spark, work + "/staging").collect()] == [2]
+    zones.write_zone_day(rows.filter("appid = 1"), work + "/clean", day(20), keep_nulls=True)
+    zones.write_zone_day(rows.filter("appid = 99"), work + "/clean", day(20), keep_nulls=True)
+    assert zones.read_clean_zone(spark, work + "/clean", day(20)).count() == 0
