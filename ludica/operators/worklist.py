@@ -58,6 +58,7 @@ def truncate_by_rate(app_lists: DataFrame, valid: DataFrame, factor: float = KEE
     keep = sizes.join(rates, "run_id").select(
         "run_id", F.floor(F.col("n").cast("double") * F.col("rate") * F.lit(float(factor))).alias("keep"))
     entries = valid_app_list(app_lists, with_date=True)
+    # One row per run: bounded by the number of runs, not by list sizes.
     out = entries.join(F.broadcast(keep), "run_id").filter(F.col("pos") < F.col("keep")).drop("keep")
     return out if with_date else out.drop("list_date")
 
@@ -132,6 +133,7 @@ def plan_work_list(app_lists: DataFrame, valid: DataFrame, history: DataFrame, l
     fetch new ids in list order, then the refresh sample. ``max_apps`` above 0
     keeps only the first ``max_apps`` rows, so refreshes are cut first.
     """
+    # The run table has one row per run attempt.
     runs = F.broadcast(load_runs.select("run_id", "is_initial_load", "max_apps"))
     initial_runs = runs.filter(F.col("is_initial_load")).select("run_id")
     other_runs = runs.filter(~F.col("is_initial_load")).select("run_id")
