@@ -68,6 +68,18 @@ def _active_with_staged(history: DataFrame, staged: DataFrame) -> DataFrame:
     return h.join(s, F.col("h_appid") == F.col("s_appid"), "inner")
 
 
+def match_staging(history: DataFrame, staging: DataFrame) -> DataFrame:
+    """Staged rows with ``matched``: whether the history holds any version of the key, active or not.
+
+    This is the key match of the source merge statement, which decides between
+    closing a version and inserting a first one.
+    """
+    keys = history.select("appid").distinct().withColumn("matched", F.lit(True))
+    return (staging.join(keys, "appid", "left")
+            .withColumn("matched", F.coalesce("matched", F.lit(False)))
+            .select(*STAGING_COLUMNS, "matched"))
+
+
 def detect_changes(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
     """Each (active version, staged row of ``day``) pair, flagged by both change rules."""
     pairs = _active_with_staged(history, staged_day(staging, day))

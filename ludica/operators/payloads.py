@@ -169,13 +169,25 @@ def project_clean(valid: DataFrame, leading: tuple[str, ...] = ("fetch_id",),
     return df.select(*leading, *ordered, *extras)
 
 
-def clean_catalog(payloads: DataFrame) -> DataFrame:
+class UnreadableFieldError(ValueError):
+    """Raised by strict cleaning when a field value cannot be read."""
+
+
+def clean_catalog(payloads: DataFrame, strict: bool = False) -> DataFrame:
     """The 22-column cleaned record (plus fetch_id) for every usable response.
 
-    Repeated responses stay. No field value makes the job fail; a value that
-    cannot be read becomes NULL.
+    Repeated responses stay. By default no field value makes the job fail; a
+    value that cannot be read becomes NULL. With ``strict``, an unreadable
+    owners, price, initialprice or discount value raises, as the source job
+    did (use :func:`quarantine_rows` to set such values aside instead).
     """
-    return project_clean(valid_payloads(payloads))
+    valid = valid_payloads(payloads)
+    if strict:
+        bad = quarantine_rows(valid).limit(1).collect()
+        if bad:
+            row = bad[0]
+            raise UnreadableFieldError(f"response {row['fetch_id']}: {row['field']} = {row['value']}")
+    return project_clean(valid)
 
 
 def _select_fields(payloads: DataFrame, build) -> DataFrame:

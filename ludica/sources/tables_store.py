@@ -66,12 +66,16 @@ def published_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The published history (an empty typed table when nothing is published yet)."""
+def read_history(spark: SparkSession, root: str, active_only: bool = False) -> DataFrame:
+    """The published history, closed versions included unless ``active_only``.
+
+    An empty typed table when nothing is published yet.
+    """
     path = published_version(spark, root)
     if path is None:
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+    return history.filter(F.col("is_active")) if active_only else history
 
 
 def create_history_table(spark: SparkSession, root: str) -> None:

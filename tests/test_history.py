@@ -174,3 +174,11 @@ def test_closed_latest_with_older_open_version_is_left_alone(spark):
     got = versions(ops.merge_history(hist, staging))
     assert [v[:5] for v in got if v[0] == 1] == [(1, day(1), None, True, 1.0), (1, day(5), day(6), False, 2.0)]
     assert [v[:5] for v in got if v[0] == 2] == [(2, day(5), day(6), False, 2.0), (2, day(8), None, True, 3.0)]
+
+
+def test_match_staging_flags_known_keys(spark):
+    hist = history_rows(spark, [{"appid": 1, "valid_from": day(1), "valid_to": day(2), "is_active": False}])
+    staging = staging_rows(spark, [{"appid": 1, "load_date": day(3)}, {"appid": 2, "load_date": day(3)},
+                                   {"appid": 2, "load_date": day(3)}])
+    got = sorted((r["appid"], r["matched"]) for r in ops.match_staging(hist, staging).collect())
+    assert got == [(1, True), (2, False), (2, False)]

@@ -164,3 +164,11 @@ def test_matches_reference_cleaner_on_tables(spark, data_dir):
         for k in ("price", "initialprice", "discount"):
             assert (g[k] is None and e[k] is None) or g[k] == pytest.approx(e[k]), (fid, k)
         assert g["positive"] == e["positive"] and g["ccu"] == e["ccu"], fid
+
+
+def test_strict_cleaning_raises_on_unreadable_values(spark):
+    good = frame(spark, [json.dumps({"owners": "1 .. 2", "price": 5})])
+    assert ops.clean_catalog(good, strict=True).count() == 1
+    bad = frame(spark, [json.dumps({"owners": "many"})])
+    with pytest.raises(ops.UnreadableFieldError):
+        ops.clean_catalog(bad, strict=True)
