@@ -172,3 +172,26 @@ def test_strict_cleaning_raises_on_unreadable_values(spark):
     bad = frame(spark, [json.dumps({"owners": "many"})])
     with pytest.raises(ops.UnreadableFieldError):
         ops.clean_catalog(bad, strict=True)
+
+
+def _py_decode(text):
+    try:
+        value = json.loads(text) if text is not None else None
+    except ValueError:
+        return (None, None, None)
+    if text is None:
+        return (None, None, None)
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    kind = kinds.get(type(value), "number")
+    own = value.get("appid") if isinstance(value, dict) else None
+    own = own if isinstance(own, int) and not isinstance(own, bool) else None
+    return (kind, len(value) if isinstance(value, dict) else None, own)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_python_json(spark, data_dir, folder):
+    payloads = spark.read.parquet(str(data_dir / folder / "app_payloads.parquet"))
+    got = {r["fetch_id"]: (r["json_kind"], r["key_count"], r["payload_appid"])
+           for r in ops.decode_payloads(payloads).collect()}
+    expected = {r["fetch_id"]: _py_decode(r["payload"]) for r in payloads.select("fetch_id", "payload").collect()}
+    assert got == expected
