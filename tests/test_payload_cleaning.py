@@ -131,18 +131,30 @@ def _py_clean(body):
         except ValueError:
             return (None, None)
 
+    def label(k, default, zero_is_missing=False):
+        v = d.get(k)
+        if v is None or v == "" or (zero_is_missing and not isinstance(v, (bool, str)) and v == 0):
+            return default
+        return v if isinstance(v, str) else json.dumps(v)
+
     tags = d.get("tags")
     return {
         "tags": sorted({t.lower() for t in tags}) if isinstance(tags, dict) else [],
         "owners": owners(), "genre": split("genre", False), "languages": split("languages", True),
         "price": price("price"), "initialprice": price("initialprice"),
         "discount": 0.0 if d.get("discount") in (None, "") else num(d["discount"]),
-        "positive": d.get("positive", 0), "ccu": d.get("ccu", 0),
+        "name": d.get("name") if isinstance(d.get("name"), str) else None,
+        "owners_text": d.get("owners") if isinstance(d.get("owners"), str) else None,
+        "developer": label("developer", "Unknown"), "publisher": label("publisher", "Unknown"),
+        "score_rank": label("score_rank", "N/A", zero_is_missing=True),
+        **{c: d.get(c, 0) for c in ("positive", "negative", "average_forever", "average_2weeks",
+                                     "median_forever", "median_2weeks", "ccu")},
     }
 
 
-def test_matches_reference_cleaner_on_tables(spark, data_dir):
-    payloads = spark.read.parquet(str(data_dir / "sf0.01" / "app_payloads.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_cleaner_on_tables(spark, data_dir, folder):
+    payloads = spark.read.parquet(str(data_dir / folder / "app_payloads.parquet"))
     raw = {r["fetch_id"]: r for r in payloads.select("fetch_id", "http_status", "payload").collect()}
     got = by_id(ops.clean_catalog(payloads))
     expected = {}
@@ -163,7 +175,10 @@ def test_matches_reference_cleaner_on_tables(spark, data_dir):
         assert g["genre"] == e["genre"] and g["languages"] == e["languages"], fid
         for k in ("price", "initialprice", "discount"):
             assert (g[k] is None and e[k] is None) or g[k] == pytest.approx(e[k]), (fid, k)
-        assert g["positive"] == e["positive"] and g["ccu"] == e["ccu"], fid
+        for k in ("positive", "negative", "average_forever", "average_2weeks", "median_forever",
+                  "median_2weeks", "ccu", "name", "developer", "publisher", "score_rank"):
+            assert g[k] == e[k], (fid, k, g[k], e[k])
+        assert g["owners"] == e["owners_text"], fid
 
 
 def test_strict_cleaning_raises_on_unreadable_values(spark):
