@@ -1,18 +1,22 @@
 """Upsert staged rows into the type 2 history continuously, in any arrival order.
 
+The history is kept merge-on-read: an immutable base snapshot (the history
+the stream starts from) and an overrides table holding the current history
+rows of every app any batch has touched. Readers take the base rows of apps
+without overrides plus the overrides (:func:`read_upserted_history`).
+
 Each micro-batch is handled in ``foreachBatch``:
 
 1. its rows are stored under the batch id in a staged-rows table (overwritten
    on replay, so a restarted batch is not counted twice);
-2. the apps it touches are recomputed from the base history and every staged
+2. the apps it touches are recomputed from the base snapshot and every staged
    row of those apps seen so far, with the one-pass merge, so a late row is
    placed by its load date whatever day already arrived;
-3. the result replaces those apps in the published history, written as a new
+3. those apps' rows replace theirs in the overrides table, written as a new
    version and published only after it is complete, so readers always see a
    whole history between batches.
 
-The work per batch grows with the touched apps, not with the whole history,
-apart from copying untouched rows into the new version.
+A batch's work grows with the apps touched so far, not with the whole history.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludica.operators.history import history_rows, merge_history
-from ludica.schemas import HISTORY_COLUMNS, STAGING_COLUMNS
+from ludica.schemas import STAGING_COLUMNS
 from ludica.session import apply_required_conf
 from ludica.sources import tables_store as store
 
@@ -33,19 +37,26 @@ STAGING_DDL = ("appid bigint, name string, genre array<string>, tags array<strin
                "discount double, languages array<string>, load_date date")
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_history: str,
-                 staged_root: str, history_root: str) -> None:
-    """Apply one micro-batch of staged rows to the published history."""
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_root: str) -> None:
+    """Apply one micro-batch of staged rows to the overrides of the history."""
+    staged_root = f"{work_root}/staged_rows"
     rows = batch.select(*STAGING_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(staged_root))
-    touched = rows.select("appid").distinct()
+    touched = spark.read.parquet(staged_root).filter(F.col("batch_id") == batch_id).select("appid").distinct()
     seen = spark.read.parquet(staged_root).select(*STAGING_COLUMNS).join(touched, "appid", "left_semi")
-    base = spark.read.parquet(base_history).select(*HISTORY_COLUMNS).join(touched, "appid", "left_semi")
-    recomputed = merge_history(base, seen)
-    current = store.read_history(spark, history_root)
-    kept = current.join(touched, "appid", "left_anti")
-    store.publish_history(spark, history_root, kept.unionByName(recomputed))
+    base = store.read_history(spark, f"{work_root}/base").join(touched, "appid", "left_semi")
+    recomputed = merge_history(base, seen, history_is_distinct=True)
+    kept = store.read_history(spark, f"{work_root}/overrides").join(touched, "appid", "left_anti")
+    store.publish_history(spark, f"{work_root}/overrides", kept.unionByName(recomputed))
+
+
+def read_upserted_history(spark: SparkSession, work_root: str) -> DataFrame:
+    """The history as the stream keeps it: base rows of untouched apps plus the overrides."""
+    overrides = store.read_history(spark, f"{work_root}/overrides")
+    base = store.read_history(spark, f"{work_root}/base")
+    untouched = base.join(overrides.select("appid").distinct(), "appid", "left_anti")
+    return untouched.unionByName(overrides)
 
 
 def start_history_upsert(spark: SparkSession, staged_source: str, base_history: str, work_root: str,
@@ -53,21 +64,21 @@ def start_history_upsert(spark: SparkSession, staged_source: str, base_history:
                          available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream over staged-row files landing in ``staged_source``.
 
-    ``base_history`` is the Parquet history the stream starts from; the
-    published history lives under ``<work_root>/history``.
+    ``base_history`` is the Parquet history the stream starts from; it is
+    copied once, without exact repeats, as the base snapshot under
+    ``work_root``. Read the result with :func:`read_upserted_history`.
     """
     apply_required_conf(spark)
-    history_root = f"{work_root}/history"
-    staged_root = f"{work_root}/staged_rows"
-    if store.published_version(spark, history_root) is None:
-        store.publish_history(spark, history_root, history_rows(spark.read.parquet(base_history)))
+    if store.published_version(spark, f"{work_root}/base") is None:
+        store.publish_history(spark, f"{work_root}/base", history_rows(spark.read.parquet(base_history)))
+        store.create_history_table(spark, f"{work_root}/overrides")
     reader = spark.readStream.schema(STAGING_DDL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(staged_source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, batch_id, base_history, staged_root, history_root)
+        upsert_batch(spark, batch, batch_id, work_root)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

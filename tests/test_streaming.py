@@ -9,7 +9,7 @@ from ludica.operators import payloads as pops
 from ludica.schemas import STAGING_COLUMNS
 from ludica.sources import tables_store as store
 from ludica.streaming.clean_stream import start_clean_stream
-from ludica.streaming.history_stream import start_history_upsert
+from ludica.streaming.history_stream import read_upserted_history, start_history_upsert
 from tests.helpers import day, history_rows, staging_rows
 
 PAYLOAD_DDL = ("fetch_id bigint, appid bigint, load_date date, run_id bigint, fetched_at timestamp_ntz, "
@@ -50,7 +50,7 @@ def test_history_upsert_any_order_equals_backfill(spark):
         staged.filter(f"appid = {appid_day[0]} and load_date = '{appid_day[1]}'").write.parquet(source, mode="append")
     start_history_upsert(spark, source, base, work, f"{work}/ckpt", files_per_batch=2).awaitTermination()
     start_history_upsert(spark, source, base, work, f"{work}/ckpt", files_per_batch=2).awaitTermination()
-    got = store.read_history(spark, f"{work}/history")
+    got = read_upserted_history(spark, work)
     expected = hops.merge_history(spark.read.parquet(base), staged)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.count() == 5
