@@ -29,8 +29,11 @@ def number_rows(df: DataFrame, partition_by: list[str], order_by: list[Column],
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [F.col(c) for c in partition_by] + list(order_by)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data (coalescing small ones); local numbers refer to the
+    # partitions as they were checkpointed, so either way is consistent.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_row_id", _LOCAL_BITS)) \
                    .withColumn("_idx", F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

@@ -104,3 +104,11 @@ def test_number_rows_matches_window(spark):
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("h", "id")) - 1)
     assert got.select("g", "id", "rn").exceptAll(expected.select("g", "id", "rn")).count() == 0
     assert got.count() == 5000
+
+
+def test_number_rows_with_adaptive_partitions_and_a_hot_group(spark):
+    df = spark.range(30000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("g"),
+                                   F.col("id"))
+    got = number_rows(df, ["g"], [F.col("id")], name="rn")
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("id")) - 1)
+    assert got.select("g", "id", "rn").exceptAll(expected.select("g", "id", "rn")).count() == 0
