@@ -7,7 +7,6 @@ import tempfile
 from ludica.operators import history as hops
 from ludica.operators import payloads as pops
 from ludica.schemas import STAGING_COLUMNS
-from ludica.sources import tables_store as store
 from ludica.streaming.clean_stream import start_clean_stream
 from ludica.streaming.history_stream import read_upserted_history, start_history_upsert
 from tests.helpers import day, history_rows, staging_rows
