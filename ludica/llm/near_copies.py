@@ -56,14 +56,16 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return out
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fingerprint): the SimHash of every whole text as a signed long."""
+def fingerprints(documents: DataFrame, shingle_words: int, *others: str) -> DataFrame:
+    """(doc_id, ``others``, fingerprint): the SimHash of every whole text as a signed long."""
+    columns = documents.select(F.col("doc_id").cast("long"), *others, "text")
+    kept = [f"{name} {kind}" for name, kind in columns.dtypes if name != "text"]
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             found = fingerprints_of(chunk.column("text"), shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(found)], names=["doc_id", "fingerprint"])
-    return (documents.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(read, "doc_id long, fingerprint long"))
+            yield chunk.select(["doc_id", *others]).append_column("fingerprint", pa.array(found))
+    return columns.mapInArrow(read, ", ".join([*kept, "fingerprint long"]))
 
 
 def _merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -168,6 +170,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def component_roots(prints: DataFrame, most_bits: int) -> DataFrame:
+    """(fingerprint, root): the lowest fingerprint that chains of near ones reach from each."""
+    roots = connected_components(near_links(prints, most_bits))
+    return saved(prints.select("fingerprint").distinct()
+                 .join(roots, F.col("fingerprint") == F.col("node"), "left")
+                 .select("fingerprint", F.coalesce("root", "fingerprint").alias("root")), "fingerprint-roots")
+
+
 def near_copy_groups(documents: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id): documents that chains of near copies connect.
 
@@ -177,17 +187,28 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 4, most_bits: in
     ``text`` are read.
     """
     prints = saved(fingerprints(documents, shingle_words), "fingerprints")
-    roots = connected_components(near_links(prints, most_bits))
-    own = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-           .join(roots, F.col("fingerprint") == F.col("node"), "left")
-           .select(F.col("fingerprint").alias("node"), F.coalesce("root", "fingerprint").alias("root"), "first_id"))
-    own = saved(own, "fingerprint-roots")
+    roots = component_roots(prints, most_bits)
+    own = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).join(roots, "fingerprint")
     first = own.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = own.join(first, "root").select("node", "component_id")
-    return (prints.join(named, F.col("fingerprint") == F.col("node"))
+    return (prints.join(roots.join(first, "root"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each component; columns unchanged.
+
+    Of rows that share the id and the text, one stays.
+    """
+    keyed = documents.withColumn("text_key", F.xxhash64("text"))
+    prints = saved(fingerprints(keyed, shingle_words, "text_key"), "fingerprints")
+    first = (component_roots(prints, most_bits).join(prints, "fingerprint")
+             .groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
+             .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key")))
+    return (keyed.join(first, keyed["doc_id"].eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")),
+                       "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select(*documents.columns))
+
+
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and its component of near copies."""
     return (near_copy_groups(read_table(spark, folder, "documents"))
