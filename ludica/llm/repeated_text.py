@@ -32,7 +32,7 @@ from ludica.sources.tables import read_table
 LENGTH = 400
 BLOCK = 128
 GRAM = 8
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 
 # What is known of a block: repeated as a whole, to be opened, or the one of several
 # equal blocks whose windows the opened ones are compared with.
@@ -118,8 +118,9 @@ def _blocks(documents: DataFrame, length: int) -> DataFrame:
 
 def _judged_blocks(blocks: DataFrame) -> DataFrame:
     """(key, marks): per document the blocks that hold or may hold repeated windows."""
-    ranks = (blocks.groupBy("core").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
-             .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("differ")))
+    # Saved, so that both sides of the join are dealt anew and Spark can split a core that many texts share.
+    ranks = saved(blocks.groupBy("core").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
+                  .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("differ")), "core-ranks")
     found = saved(blocks.join(ranks, "core"), "repeated-cores")
     several = saved(found.where("differ").groupBy("core", "block")
                     .agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first")), "differing-blocks")

@@ -19,7 +19,7 @@ from ludica.llm.tokens import word_encoder
 from ludica.sources.tables import read_table
 
 END_ID = 0
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 # Pieces packed by one task; only a task's last sequences stay partly empty.
 TASK_PIECES = 400_000
 # Shares of tokens, documents and attention cost in the norm of what a sequence has left.

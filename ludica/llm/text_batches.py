@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts handled at once, in bytes; numpy's intermediate arrays take several times as much.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",

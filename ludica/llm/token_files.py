@@ -20,7 +20,7 @@ from ludica.sources.tables import read_table
 END_ID = 1
 # Ids that share one frequency table, rounded up to whole documents.
 SEGMENT_IDS = 1 << 22
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 FILE_SCHEMA = "segment long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, coded binary"
 DOCUMENT_SCHEMA = "segment long, doc_id long, place long, n_tokens long, ids_crc32 long"

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from ludica.llm.text_batches import flat_bytes
 
 # Distinct words remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
