@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 SPACE_CLASS = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
 # White space JSON allows around a value.
 JSON_SPACE = r"[ \t\n\r]"
+# Follows a body while it is parsed.
+END_OF_BODY = "end-of-body"
 # The not-found answer carries this appid.
 NOT_FOUND_APPID = 999999
 
@@ -35,44 +37,36 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, f"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")
 
 
-def _kind_of(text: Column, parsed: Column) -> Column:
-    trimmed_left = F.ltrim(text, F.lit(" \t\n\r"))
-    trimmed_right = F.rtrim(text, F.lit(" \t\n\r"))
-    first = F.substring(trimmed_left, 1, 1)
-    last = F.substring(trimmed_right, -1, 1)
-    kind = (F.when(first == "{", F.lit("object"))
-            .when(first == "[", F.lit("array"))
-            .when(first == '"', F.lit("string"))
-            .when(first.isin("t", "f"), F.lit("boolean"))
-            .when(first == "n", F.lit("null"))
-            .otherwise(F.lit("number")))
-    closes = (F.when(kind == "object", last == "}")
-              .when(kind == "array", last == "]")
-              .when(kind == "string", last == '"')
-              .when(kind == "boolean", last == "e")
-              .when(kind == "null", last == "l")
-              .otherwise(last.rlike("^[0-9]$")))
-    return F.when(parsed.isNotNull() & closes, kind)
-
-
-def json_kind(text: Column) -> Column:
-    """JSON type of a whole text: object, array, string, number, boolean or null.
+def parse_enclosed(text: Column) -> Column:
+    """The text as the first item of a JSON array that ends with a marker, or NULL.
 
-    NULL when the text is NULL, empty or not one valid JSON value. The variant
-    parser accepts trailing text after a value, so the last character must
-    also close the value the first one opens.
+    The parser accepts text after a value, so a body is parsed inside an array:
+    only a body of exactly one value leaves the marker in second place.
     """
-    return _kind_of(text, F.try_parse_json(text))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_BODY}"]')))
 
 
-def kind_from_parsed(text: Column, parsed: Column) -> Column:
-    """JSON type of ``text`` given its parse ``parsed`` (so the text is parsed only once)."""
-    return _kind_of(text, parsed)
+def only_value(enclosed: Column) -> Column:
+    """The body's value from :func:`parse_enclosed`, or NULL when the body is not exactly one value."""
+    alone = ((F.try_variant_get(enclosed, "$[1]", "string") == END_OF_BODY)
+             & F.try_variant_get(enclosed, "$[2]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
-def parse_payload(text: Column) -> Column:
-    """The response as a VARIANT, or NULL when it is not one valid JSON value."""
-    return F.when(json_kind(text).isNotNull(), F.try_parse_json(text))
+def json_kind(text: Column, parsed: Column) -> Column:
+    """JSON type of a whole text: object, array, string, number, boolean or null.
+
+    ``parsed`` is the text's only value. NULL when there is none: the text is
+    NULL, empty or not one valid JSON value.
+    """
+    first = F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
+    kind = (F.when(first == "{", F.lit("object"))
+            .when(first == "[", F.lit("array"))
+            .when(first == '"', F.lit("string"))
+            .when(first.isin("t", "f"), F.lit("boolean"))
+            .when(first == "n", F.lit("null"))
+            .otherwise(F.lit("number")))
+    return F.when(parsed.isNotNull(), kind)
 
 
 def field(v: Column, key: str) -> Column:

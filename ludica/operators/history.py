@@ -141,28 +141,20 @@ def merge_close_only(history: DataFrame, staging: DataFrame, day: DateLike) -> D
     All matching is against the history before the merge. When two staged rows
     would close the same active row the merge is invalid; the result is then
     empty (the guard is a scalar subquery, so nothing reaches the driver).
-    Use :func:`assert_close_only_valid` to raise instead.
     """
     merged = close_changed(history, staging, day).unionByName(insert_new(history, staging, day))
     violations = close_only_violations(history, staging, day).select(F.count(F.lit(1)))
     return merged.filter(violations.scalar() == 0)
 
 
-class MergeCardinalityError(RuntimeError):
-    """Raised when several staged rows would update one history row."""
-
-
-def assert_close_only_valid(history: DataFrame, staging: DataFrame, day: DateLike) -> None:
-    bad = close_only_violations(history, staging, day).limit(1).count()
-    if bad:
-        raise MergeCardinalityError(f"several staged rows of {day} would close the same active row")
-
-
 def latest_versions(history_distinct: DataFrame) -> DataFrame:
-    """Each appid's latest version (greatest valid_from), with its columns prefixed ``l_``."""
+    """Each appid's latest version, with its columns prefixed ``l_``.
+
+    That is the version with the greatest valid_from; among several, an open one.
+    """
     rest = [c for c in HISTORY_COLUMNS if c not in ("appid", "valid_from")]
     best = history_distinct.groupBy("appid").agg(
-        F.max(F.struct("valid_from", *rest)).alias("l"),
+        F.max(F.struct("valid_from", F.col("valid_to").isNull().alias("open"), *rest)).alias("l"),
         (F.count_if(F.col("valid_to").isNull()) > 0).alias("l_has_open"))
     return best.select("appid", *[F.col(f"l.{c}").alias(f"l_{c}") for c in ["valid_from", *rest]], "l_has_open")
 
@@ -185,11 +177,13 @@ def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: b
     Staged rows are first reduced to one per (appid, day) by
     :func:`dedupe_staging`; repeated history rows count once (pass
     ``history_is_distinct`` for a history this function wrote, to skip that
-    shuffle). Keys without kept staged days keep their rows untouched.
+    shuffle). Only the versions of staged keys are compared; the others pass
+    through. Of a key's versions just L itself is replaced, even where others
+    share its start.
     """
     hist = history.select(*HISTORY_COLUMNS) if history_is_distinct else history_rows(history)
     staged = dedupe_staging(staging.select(*STAGING_COLUMNS))
-    latest = latest_versions(hist)
+    latest = latest_versions(hist.join(staged.select("appid").distinct(), "appid", "left_semi"))
 
     d = F.col("load_date")
     with_latest = staged.join(latest, "appid", "left")
@@ -230,8 +224,11 @@ def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: b
 
     # The open latest version of every key with kept staged days is re-emitted
     # by the sequence above (unchanged, closed, or replaced in place).
-    replaced = open_latest.select("appid", F.col("l_valid_from").alias("valid_from"))
-    untouched = hist.join(replaced, ["appid", "valid_from"], "left_anti").select(*HISTORY_COLUMNS)
+    rest = [c for c in HISTORY_COLUMNS if c != "appid"]
+    replaced = open_latest.select(F.col("appid").alias("r_appid"), F.struct(
+        *[F.col(f"l_{c}").alias(c) for c in rest]).alias("r_version"))
+    same = (hist["appid"] == F.col("r_appid")) & F.struct(*[hist[c] for c in rest]).eqNullSafe(F.col("r_version"))
+    untouched = hist.join(replaced, same, "left_anti").select(*HISTORY_COLUMNS)
     return untouched.unionByName(versions.select(*HISTORY_COLUMNS))
 
 
@@ -242,7 +239,7 @@ def scd2_merge(history: DataFrame, staging: DataFrame, day: DateLike, history_is
 
 def _version_pairs(history: DataFrame, columns: list[str]) -> DataFrame:
     hist = history_rows(history)
-    w = Window.partitionBy("appid").orderBy("valid_from", "valid_to", *TRACKED_COLUMNS[:1])
+    w = Window.partitionBy("appid").orderBy("valid_from", F.asc_nulls_last("valid_to"), *TRACKED_COLUMNS)
     out = hist.select("appid", "valid_from", *columns,
                       *[F.lag(c).over(w).alias(f"old_{c}") for c in columns],
                       F.row_number().over(w).alias("_n"))
@@ -340,10 +337,11 @@ def genre_overview(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     genres = F.array_distinct(F.filter(F.transform("genre", lambda g: F.trim(g)), lambda g: g != ""))
     rows = current.select("appid", "price", "positive", "negative", F.explode(genres).alias("genre_name"))
+    # NULL where either count is, so both sums cover the same apps.
     reviews = F.col("positive") + F.col("negative")
     return rows.groupBy("genre_name").agg(
         F.count(F.lit(1)).alias("apps"),
         F.count_if(F.col("price") == 0.0).alias("free_apps"),
         F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
-        (F.sum("positive") / F.sum(F.when(reviews > 0, reviews))).alias("positive_share"),
+        F.try_divide(F.sum(F.when(reviews.isNotNull(), F.col("positive"))), F.sum(reviews)).alias("positive_share"),
     ).withColumnRenamed("genre_name", "genre")

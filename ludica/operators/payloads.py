@@ -31,9 +31,9 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     Never fails on bad text: anything that is not one valid JSON value gives a
     NULL kind.
     """
-    p = _prepare(payloads).select("fetch_id", "payload", pf.json_kind(F.col("payload")).alias("json_kind"))
-    v = F.when(F.col("json_kind").isNotNull(), F.try_parse_json("payload"))
-    p = p.select("fetch_id", "json_kind", v.alias("v"))
+    p = _prepare(payloads).select("fetch_id", "payload", pf.parse_enclosed(F.col("payload")).alias("_e"))
+    p = p.select("fetch_id", "payload", pf.only_value(F.col("_e")).alias("v"))
+    p = p.select("fetch_id", pf.json_kind(F.col("payload"), F.col("v")).alias("json_kind"), "v")
     return p.select(
         "fetch_id", "json_kind",
         F.when(F.col("json_kind") == "object", pf.key_count(F.col("v"))).alias("key_count"),
@@ -45,10 +45,9 @@ def with_parsed(payloads: DataFrame) -> DataFrame:
     """Add ``kind`` and ``v``, the parsed response, for status-200 rows (each body parsed once)."""
     p = _prepare(payloads)
     cols = [c for c in p.columns]
-    parsed = p.select(*cols, F.when(F.col("http_status") == 200, F.try_parse_json("payload")).alias("_v"))
-    kind = pf.kind_from_parsed(F.col("payload"), F.col("_v"))
-    with_kind = parsed.select(*cols, "_v", kind.alias("kind"))
-    return with_kind.select(*cols, "kind", F.when(F.col("kind").isNotNull(), F.col("_v")).alias("v"))
+    parsed = p.select(*cols, F.when(F.col("http_status") == 200, pf.parse_enclosed(F.col("payload"))).alias("_e"))
+    valued = parsed.select(*cols, pf.only_value(F.col("_e")).alias("v"))
+    return valued.select(*cols, pf.json_kind(F.col("payload"), F.col("v")).alias("kind"), "v")
 
 
 def usable(v: Column, kind: Column) -> Column:

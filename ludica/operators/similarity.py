@@ -28,12 +28,6 @@ from ludica.operators.numbering import number_rows
 
 MAX_FEATURES = 5000
 DEFAULT_TOP_N = 5
-STOP_WORD_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to a shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def feature_text(current: DataFrame) -> DataFrame:
@@ -42,11 +36,12 @@ def feature_text(current: DataFrame) -> DataFrame:
 
 
 def _token_rows(current: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """(appid, pos, term) for every non-stop-word token; apps without tokens keep one NULL row."""
+    """(appid, pos, term) for every token, NULL in place of a stop word or of an app's missing tokens."""
     docs = feature_text(current)
     exploded = docs.select("appid", F.posexplode_outer(tokens_expr(F.col("features"))).alias("pos", "term"))
-    stops = bounded_broadcast(stop_words.select(F.col("word").alias("term")).distinct(), STOP_WORD_LIMIT)
-    return exploded.join(stops, "term", "left_anti")
+    stops = stop_words.select(F.col("word").alias("stop")).distinct()
+    return (exploded.join(stops, F.col("term") == F.col("stop"), "left")
+            .select("appid", "pos", F.when(F.col("stop").isNull(), F.col("term")).alias("term")))
 
 
 def feature_tokens(current: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -114,10 +109,13 @@ def name_index(current: DataFrame) -> DataFrame:
             .groupBy(F.lower("name").alias("lname")).agg(F.min("appid").alias("appid")))
 
 
-def find_game_by_name(current: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Each request's game name resolved to the lowest current appid with that name, ignoring case."""
-    req = lookups.select("request_id", F.when(F.col("game_name") != "", F.lower("game_name")).alias("lname"))
-    return req.join(name_index(current), "lname", "left").select("request_id", "appid")
+def find_game_by_name(current: DataFrame, lookups: DataFrame, *others: str) -> DataFrame:
+    """Each request's game name resolved to the lowest current appid with that name, ignoring case.
+
+    ``others`` are columns of the lookups to keep.
+    """
+    req = lookups.select("request_id", *others, F.when(F.col("game_name") != "", F.lower("game_name")).alias("lname"))
+    return req.join(name_index(current), "lname", "left").select("request_id", "appid", *others)
 
 
 def _scores(vectors: DataFrame, query_ids: DataFrame, broadcast_queries: bool) -> DataFrame:
@@ -180,8 +178,7 @@ def recommend_similar_games(current: DataFrame, vectors: DataFrame, name: str,
 
 def recommend_for_lookups(current: DataFrame, vectors: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every logged lookup answered with its own top_n list, in one batch."""
-    resolved = find_game_by_name(current, lookups).join(lookups.select("request_id", "top_n"), "request_id")
-    resolved = resolved.filter(F.col("appid").isNotNull())
+    resolved = find_game_by_name(current, lookups, "top_n").filter(F.col("appid").isNotNull())
     max_n = resolved.agg(F.max("top_n")).first()[0] or 0
     if max_n <= 0:
         return current.sparkSession.createDataFrame(
@@ -191,6 +188,17 @@ def recommend_for_lookups(current: DataFrame, vectors: DataFrame, lookups: DataF
     return joined.filter(F.col("rank") <= F.col("top_n")).select("request_id", "rank", "appid", "similarity_score")
 
 
+def recommend_from_table(current: DataFrame, neighbour_table: DataFrame, name: str) -> DataFrame:
+    """The stored neighbours of the named game with their genres and tags; nothing is scored.
+
+    ``neighbour_table`` holds (query_appid, rank, appid, similarity_score) rows
+    of :func:`similar_games_table`, ``current`` the catalog they were made from.
+    """
+    stored = neighbour_table.join(F.broadcast(resolve_name(current, name)), "query_appid")
+    return (F.broadcast(stored).join(current.select("appid", "name", "genre", "tags"), "appid")
+            .select("rank", "appid", "name", "genre", "tags", "similarity_score"))
+
+
 def similar_games_table(current: DataFrame, vectors: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The ``top_n`` neighbours of every current game, scored exactly in bounded blocks."""
     return block_top_n(current, current, vectors, top_n)

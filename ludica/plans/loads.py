@@ -18,7 +18,7 @@ from ludica.operators import history as hops
 from ludica.functions import payload_fields as pf
 from ludica.operators import payloads as pops
 from ludica.operators import worklist as wops
-from ludica.schemas import STAGING_COLUMNS
+from ludica.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from ludica.session import new_work_dir
 from ludica.sources import tables_store as store
 from ludica.sources import zones
@@ -122,7 +122,7 @@ def daily_catalog_load(spark: SparkSession, tables: str, run_id: int = 3, work_d
     plan = plan_run(spark, tables, run, history.filter(F.col("valid_from") < F.lit(run.run_date)))
     plan = plan.select("appid").distinct().checkpoint(eager=True)
     staged = land_and_stage(spark, ws, day_payloads(spark, tables, run.run_date, plan), run.run_date)
-    merged = hops.merge_history(history, staged)
+    merged = hops.merge_history(history, staged, history_is_distinct=True)
     store.publish_history(spark, ws.history, merged)
     return store.read_history(spark, ws.history)
 
@@ -170,7 +170,7 @@ def write_raw_zone(spark: SparkSession, tables: str, day: dt.date = dt.date(2025
     """Land one day's raw records; returns the day's folder read back."""
     ws = _workspace(spark, "raw-zone", work_dir)
     payloads = read_table(spark, tables, "app_payloads").filter(F.col("load_date") == F.lit(day))
-    zones.write_raw_zone(pops.raw_envelope(payloads), ws.raw_zone)
+    zones.write_zone_day(pops.raw_envelope(payloads).drop("fetch_id"), ws.raw_zone, day, keep_nulls=False)
     return zones.read_raw_zone(spark, ws.raw_zone, day)
 
 
@@ -179,7 +179,8 @@ def write_clean_zone(spark: SparkSession, tables: str, day: dt.date = dt.date(20
     """Land one day's cleaned records with nulls written out; returns the day's folder read back."""
     ws = _workspace(spark, "clean-zone", work_dir)
     payloads = read_table(spark, tables, "app_payloads").filter(F.col("load_date") == F.lit(day))
-    zones.write_clean_zone(pops.clean_catalog(payloads), ws.clean_zone)
+    cleaned = pops.clean_catalog(payloads).select(*STAGING_COLUMNS)
+    zones.write_zone_day(cleaned, ws.clean_zone, day, keep_nulls=True)
     return zones.read_clean_zone(spark, ws.clean_zone, day)
 
 
@@ -191,7 +192,7 @@ def load_staging_day(spark: SparkSession, tables: str, day: dt.date = dt.date(20
         store.replace_staging_days(spark, ws.staging, read_table(spark, tables, "catalog_staging"))
     payloads = read_table(spark, tables, "app_payloads").filter(F.col("load_date") == F.lit(day))
     cleaned = pops.clean_catalog(payloads).select(*STAGING_COLUMNS)
-    store.replace_staging_days(spark, ws.staging, cleaned)
+    store.replace_staging_day(spark, ws.staging, day, cleaned)
     return store.read_staging(spark, ws.staging)
 
 
@@ -207,7 +208,8 @@ def reclean_raw_zone(spark: SparkSession, raw_zone: str, clean_zone: str, day_fr
     """Rebuild cleaned records from the raw zone for [day_from, day_to] and replace those clean-zone days.
 
     Nothing is fetched again: each raw record's ``data`` is cleaned as the
-    response it was, under the record's requested appid and load date.
+    response it was, under the record's requested appid and load date. Days of
+    the range without a usable record are emptied.
     """
     raw = zones.read_raw_zone(spark, raw_zone, day_from, day_to)
     as_payloads = raw.select(F.lit(None).cast("bigint").alias("fetch_id"), "appid", "load_date",
@@ -215,4 +217,8 @@ def reclean_raw_zone(spark: SparkSession, raw_zone: str, clean_zone: str, day_fr
                              F.lit(200).alias("http_status"), F.col("data").alias("payload"))
     cleaned = pops.project_clean(pops.valid_payloads(as_payloads), leading=())
     zones.write_clean_zone(cleaned, clean_zone)
+    written = {row[0] for row in cleaned.select("load_date").distinct().collect()}
+    for day in zones.stored_days(spark, clean_zone, day_from, day_to):
+        if day not in written:
+            zones.write_zone_day(spark.createDataFrame([], STAGING_SCHEMA), clean_zone, day, keep_nulls=True)
     return zones.read_clean_zone(spark, clean_zone, day_from, day_to)

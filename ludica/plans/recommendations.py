@@ -72,6 +72,19 @@ def find_game_by_name(spark: SparkSession, root: str) -> DataFrame:
     return ops.find_game_by_name(_current(spark, root), read_table(spark, root, "name_lookups"))
 
 
+def store_neighbour_table(spark: SparkSession, root: str, store: str, top_n: int = 5) -> None:
+    """Write the current catalog and its neighbour table under ``store``, to answer names from."""
+    current, vectors = _vectors(spark, root)
+    current.write.mode("errorifexists").parquet(f"{store}/catalog")
+    ops.similar_games_table(current, vectors, top_n).write.mode("errorifexists").parquet(f"{store}/neighbours")
+
+
+def recommend_from_neighbour_table(spark: SparkSession, store: str, name: str = DEFAULT_GAME) -> DataFrame:
+    """The games most like the named one, read from what :func:`store_neighbour_table` wrote."""
+    return ops.recommend_from_table(spark.read.parquet(f"{store}/catalog"), spark.read.parquet(f"{store}/neighbours"),
+                                    name)
+
+
 def recommend_similar_games(spark: SparkSession, root: str, name: str = DEFAULT_GAME, top_n: int = 5) -> DataFrame:
     current, vectors = _vectors(spark, root)
     return ops.recommend_similar_games(current, vectors, name, top_n)

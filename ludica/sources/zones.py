@@ -67,6 +67,13 @@ def read_raw_zone(spark: SparkSession, root: str, day: dt.date, day_to: dt.date
     return read_zone(spark, root, RAW_SCHEMA, day, day_to)
 
 
+def stored_days(spark: SparkSession, root: str, day_from: dt.date, day_to: dt.date) -> list[dt.date]:
+    """Days in [day_from, day_to] that have a folder in a zone."""
+    days = [dt.date.fromisoformat(name.removeprefix("load_date=")) for name in fs.list_dirs(spark, root)
+            if name.startswith("load_date=") and not name.endswith("__")]
+    return [day for day in days if day_from <= day <= day_to]
+
+
 def write_zone_day(rows: DataFrame, root: str, day: dt.date, keep_nulls: bool) -> None:
     """Replace one day's folder of a zone with ``rows`` (all of that day), even when there are none.
 

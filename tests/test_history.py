@@ -182,3 +182,24 @@ def test_match_staging_flags_known_keys(spark):
                                    {"appid": 2, "load_date": day(3)}])
     got = sorted((r["appid"], r["matched"]) for r in ops.match_staging(hist, staging).collect())
     assert got == [(1, True), (2, False), (2, False)]
+
+
+def test_versions_that_share_a_start_survive_the_merge(spark):
+    history = history_rows(spark, [
+        {"appid": 1, "valid_from": day(1), "valid_to": day(2), "is_active": False, "price": 1.0},
+        {"appid": 1, "valid_from": day(1), "valid_to": day(3), "is_active": False, "price": 2.0},
+        {"appid": 1, "valid_from": day(1), "name": None, "price": 3.0},
+        {"appid": 2, "valid_from": day(1)},
+    ])
+    merged = ops.scd2_merge(history, staging_rows(spark, [{"appid": 1, "load_date": day(5), "price": 4.0}]), day(5))
+    got = sorted((r["appid"], r["price"], r["valid_to"]) for r in merged.where("appid = 1 and not is_active").collect())
+    assert got == [(1, 1.0, day(2)), (1, 2.0, day(3)), (1, 3.0, day(5))]
+    assert merged.where("is_active").count() == 2
+
+
+def test_review_share_counts_the_same_apps_above_and_below(spark):
+    current = history_rows(spark, [
+        {"appid": 1, "valid_from": day(1), "positive": 9, "negative": 1},
+        {"appid": 2, "valid_from": day(1), "positive": 100, "negative": None},
+    ])
+    assert ops.genre_overview(current).first()["positive_share"] == 0.9

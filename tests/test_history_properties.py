@@ -20,12 +20,8 @@ history_row = st.fixed_dictionaries({
 
 
 def _history(spark, rows):
-    out, seen = [], set()
+    out = []
     for r in rows:
-        key = (r["appid"], r["valid_from"])
-        if key in seen:
-            continue
-        seen.add(key)
         closed = r["closed"]
         out.append({"appid": r["appid"], "valid_from": r["valid_from"], "price": r["price"],
                     "valid_to": day(r["valid_from"].day + 1) if closed else None, "is_active": not closed})

@@ -4,8 +4,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
-from ludica.operators import history, similarity as ops
+from pyspark.sql import functions as F
+
+from ludica.operators import block_scoring, history, similarity as ops
 from tests.helpers import day, history_rows
 
 ITEMS = [
@@ -154,3 +157,42 @@ def test_approximate_table_recall(spark, data_dir):
         if q in full and (r["appid"] in lists[q] or round(r["similarity_score"], 6) == last[q]):
             hits += 1
     assert hits / (5 * len(full)) >= 0.9
+
+
+def test_an_app_of_stop_words_keeps_its_row(spark):
+    current = history.current_catalog(history_rows(spark, [
+        {"appid": 1, "genre": ["Free to Play"], "tags": ["free"], "valid_from": day(1)}]))
+    stops = spark.createDataFrame([("free",), ("to",), ("play",)], "word string")
+    assert [tuple(r) for r in ops.feature_tokens(current, stops).collect()] == [(1, [])]
+    assert ops.term_counts(current, stops).count() == 0
+
+
+def test_block_ranking_rounds_as_spark_does(spark):
+    scores = [0.3000005, 0.3, 0.30000049999, 0.1234565, 1.0, 0.9999995, 0.0000005, 2.5e-7]
+    frame = spark.createDataFrame([(s,) for s in scores], "s double")
+    rounded = [round(r[0] * 1e6) for r in frame.select(F.round("s", 6)).collect()]
+    assert block_scoring._millionths(np.array([scores]))[0].tolist() == rounded
+
+
+def test_a_near_tie_beyond_the_list_length_comes_first(spark):
+    ids = spark.range(0, 14).selectExpr("id AS appid")
+    weights = [(0, "a", 1.0)] + [(i, "a", 0.3) for i in range(1, 13)] + [(13, "a", 0.3000005)]
+    vectors = spark.createDataFrame(weights, "appid long, term string, weight double")
+    best = block_scoring.block_top_n(ids.where("appid = 0"), ids, vectors, 5).orderBy("rank").collect()
+    assert [r["appid"] for r in best] == [13, 1, 2, 3, 4]
+
+
+def test_both_orders_of_a_pair_score_the_same(spark, model):
+    pairs = {(r["query_appid"], r["appid"]): r["score"]
+             for r in block_scoring.block_cosine_pairs(model[1], model[1], block_size=2).collect()}
+    assert pairs and all(pairs[b, a] == score for (a, b), score in pairs.items())
+
+
+def test_names_are_answered_from_the_stored_table(spark, model):
+    current, vectors, _ = model
+    table = ops.similar_games_table(current, vectors, 3)
+    for name in ("ALPHA", "Gamma", "Nope"):
+        stored = ops.recommend_from_table(current, table, name).orderBy("rank").collect()
+        fresh = ops.recommend_similar_games(current, vectors, name, 3).orderBy("rank").collect()
+        assert [r[:-1] for r in stored] == [r[:-1] for r in fresh]
+        assert [r[-1] for r in stored] == pytest.approx([r[-1] for r in fresh])

@@ -96,3 +96,35 @@ def test_day_replacement_empties_a_day(spark):
     zones.write_zone_day(rows.filter("appid = 1"), work + "/clean", day(20), keep_nulls=True)
     zones.write_zone_day(rows.filter("appid = 99"), work + "/clean", day(20), keep_nulls=True)
     assert zones.read_clean_zone(spark, work + "/clean", day(20)).count() == 0
+
+
+def landed(spark, folder, body):
+    """A tables folder whose only response of 20 July has the given body."""
+    rows = [(1, 5, day(20), 1, 200, body)]
+    schema = "fetch_id long, appid long, load_date date, run_id long, http_status int, payload string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/app_payloads.parquet")
+    staging_rows(spark, [{"appid": 7, "load_date": day(20)}, {"appid": 8, "load_date": day(21)}]).write.parquet(
+        f"{folder}/catalog_staging.parquet")
+    return folder
+
+
+def test_a_rerun_without_valid_responses_empties_the_day(spark):
+    full, nothing = landed(spark, scratch() + "/t", '{"name": "a"}'), landed(spark, scratch() + "/t", "{}")
+    for write in (loads.write_raw_zone, loads.write_clean_zone):
+        work = scratch()
+        assert write(spark, full, day(20), work).count() == 1
+        assert write(spark, nothing, day(20), work).count() == 0
+    work = scratch()
+    assert {r["appid"] for r in loads.load_staging_day(spark, full, day(20), work).collect()} == {5, 8}
+    assert {r["appid"] for r in loads.load_staging_day(spark, nothing, day(20), work).collect()} == {8}
+
+
+def test_recleaning_empties_days_without_usable_records(spark):
+    raw, clean = scratch() + "/raw", scratch() + "/clean"
+    records = spark.createDataFrame([(5, "a", '{"name": "a"}', day(20)), (5, "a", "{}", day(21))],
+                                    "appid long, name string, data string, load_date date")
+    zones.write_raw_zone(records, raw)
+    zones.write_clean_zone(staging_rows(spark, [{"appid": 9, "load_date": day(n)} for n in (20, 21, 22)]), clean)
+    got = loads.reclean_raw_zone(spark, raw, clean, day(20), day(21)).collect()
+    assert [(r["appid"], r["load_date"]) for r in got] == [(5, day(20))]
+    assert zones.read_clean_zone(spark, clean, day(22)).count() == 1

@@ -112,3 +112,12 @@ def test_number_rows_with_adaptive_partitions_and_a_hot_group(spark):
     got = number_rows(df, ["g"], [F.col("id")], name="rn")
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("id")) - 1)
     assert got.select("g", "id", "rn").exceptAll(expected.select("g", "id", "rn")).count() == 0
+
+
+def test_every_usable_response_of_the_list_date_is_attached(spark):
+    plan = spark.createDataFrame([(3, 0, 10), (3, 1, 20), (3, 2, 30)], "run_id long, seq long, appid long")
+    other_day = LIST_DAY + dt.timedelta(days=1)
+    valid = spark.createDataFrame([(1, 10, LIST_DAY, 3), (2, 10, LIST_DAY, 2), (3, 20, other_day, 3), (4, 99, LIST_DAY, 3)],
+                                  VALID_SCHEMA)
+    got = worklist.attach_payloads(plan, valid, lists(spark, {3: [10, 20, 30]})).collect()
+    assert sorted(map(tuple, got)) == [(3, 0, 10, 1), (3, 0, 10, 2)]
