@@ -72,8 +72,8 @@ def markov_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random over ordinary, from (value, is_random) samples.
 
     The table has one number per pair of the alphabet, whatever the samples'
-    number. Each pair starts from one imaginary count, so without samples all
-    ratios are 0 and nothing counts as random.
+    number. Each character starts from one imaginary count, so without samples
+    all ratios are 0 and nothing counts as random.
     """
     width = len(ALPHABET) + 1
     counts = (samples.where(F.length("value") >= 2)
@@ -81,12 +81,20 @@ def markov_ratios(samples: DataFrame) -> list[float]:
               .groupBy("pair").agg(F.count_if("is_random").alias("random"),
                                    F.count_if(~F.col("is_random")).alias("ordinary")).collect())
     seen = {row["pair"]: (row["random"], row["ordinary"]) for row in counts}
+    singles = [[1 + sum(seen.get(first * width + second, (0, 0))[kind] for first in range(width))
+                for second in range(width)] for kind in (0, 1)]
+    sizes = [sum(counts) for counts in singles]
+
+    def chance(kind: int, first: int, second: int, total: int) -> float:
+        """Of ``second`` after ``first``; rare pairs lean on how common ``second`` is by itself."""
+        alone = singles[kind][second] / sizes[kind]
+        return (seen.get(first * width + second, (0, 0))[kind] + width * alone) / (total + width)
+
     ratios = []
     for first in range(width):
-        row = [seen.get(first * width + second, (0, 0)) for second in range(width)]
-        random_total, ordinary_total = (sum(pair[k] for pair in row) + width for k in (0, 1))
-        ratios += [log((random + 1) / random_total) - log((ordinary + 1) / ordinary_total)
-                   for random, ordinary in row]
+        totals = [sum(seen.get(first * width + second, (0, 0))[kind] for second in range(width)) for kind in (0, 1)]
+        ratios += [log(chance(0, first, second, totals[0])) - log(chance(1, first, second, totals[1]))
+                   for second in range(width)]
     return ratios
 
 

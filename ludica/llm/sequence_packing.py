@@ -103,8 +103,9 @@ def pack(pieces: DataFrame, most_tokens: int = 2048, most_documents: int = 2048,
     summed squares of the lengths (by default it never binds).
     """
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(frames), ignore_index=True)
-        if len(frame):
+        parts = list(frames)
+        if parts:
+            frame = pd.concat(parts, ignore_index=True)
             # A fixed order, so that a repeated task returns the same sequences.
             frame = frame.sort_values(["length", "doc_id", "piece", "ids_crc32"], ignore_index=True)
             bins, offsets = best_fit(frame["length"].to_numpy(), most_tokens, most_documents,

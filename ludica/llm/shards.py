@@ -87,9 +87,10 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     left = room.clip(min=0)
 
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(frames), ignore_index=True)
-        if not len(frame):
+        parts = list(frames)
+        if not parts:
             return
+        frame = pd.concat(parts, ignore_index=True)
         # A fixed order, so that a repeated task returns the same shards.
         frame = frame.sort_values(["same", "doc_id"], ignore_index=True)
         free = frame["fixed_shard"].isna().to_numpy()
