@@ -69,15 +69,15 @@ def _active_with_staged(history: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def match_staging(history: DataFrame, staging: DataFrame) -> DataFrame:
-    """Staged rows with ``matched``: whether the history holds any version of the key, active or not.
+    """Staged rows with ``matched`` and ``has_active``: whether the history holds any, or an active, version of the key.
 
-    This is the key match of the source merge statement, which decides between
-    closing a version and inserting a first one.
+    This is the key match of the source merge statement: it inserts unmatched
+    rows, compares those with an active version and passes over the others.
     """
-    keys = history.select("appid").distinct().withColumn("matched", F.lit(True))
+    keys = history.groupBy("appid").agg(F.coalesce(F.bool_or("is_active"), F.lit(False)).alias("active"))
     return (staging.join(keys, "appid", "left")
-            .withColumn("matched", F.coalesce("matched", F.lit(False)))
-            .select(*STAGING_COLUMNS, "matched"))
+            .select(*STAGING_COLUMNS, F.col("active").isNotNull().alias("matched"),
+                    F.coalesce("active", F.lit(False)).alias("has_active")))
 
 
 def detect_changes(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:

@@ -204,6 +204,25 @@ def similar_games_table(current: DataFrame, vectors: DataFrame, top_n: int = DEF
     return block_top_n(current, current, vectors, top_n)
 
 
+def neighbour_recall(current: DataFrame, exact: DataFrame, approximate: DataFrame) -> DataFrame:
+    """Per app, how many of its exact neighbours the approximate table finds.
+
+    Neighbours are entries of the exact list that score above 0. An approximate
+    entry counts as found when it scores at least as high as the lowest of them,
+    so a tied one is as good.
+    """
+    score = F.round("similarity_score", 6)
+    lists = exact.where(score > 0).groupBy("query_appid").agg(
+        F.count("*").cast("int").alias("neighbours"), F.min(score).alias("lowest"))
+    found = (approximate.where(score > 0).join(lists, "query_appid").where(score >= F.col("lowest"))
+             .groupBy("query_appid").agg(F.count("*").cast("int").alias("found")))
+    return (current.select(F.col("appid").alias("query_appid"))
+            .join(lists, "query_appid", "left").join(found, "query_appid", "left")
+            .select("query_appid", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+                    F.coalesce("found", F.lit(0)).alias("found"))
+            .withColumn("recall", F.try_divide("found", "neighbours")))
+
+
 def game_name_choices(current: DataFrame) -> DataFrame:
     """All current names numbered from 1 in code-point order, NULL names last."""
     numbered = number_rows(current.select("appid", "name"), [],

@@ -32,6 +32,12 @@ def catalog_as_of(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 7
     return ops.catalog_as_of(_history(spark, root), day)
 
 
+def match_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Which staged rows the source's merge would insert, compare or pass over."""
+    return ops.match_staging(_history(spark, root), _staging(spark, root)).select(
+        "appid", "load_date", "matched", "has_active")
+
+
 def detect_changes(spark: SparkSession, root: str, day: dt.date = MERGE_DAY) -> DataFrame:
     return ops.detect_changes(_history(spark, root), _staging(spark, root), day)
 

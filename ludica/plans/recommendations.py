@@ -72,6 +72,13 @@ def find_game_by_name(spark: SparkSession, root: str) -> DataFrame:
     return ops.find_game_by_name(_current(spark, root), read_table(spark, root, "name_lookups"))
 
 
+def approx_similar_games_recall(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
+    """Recall of the approximate neighbour table against the exact one, per app."""
+    current, vectors = _vectors(spark, root)
+    return ops.neighbour_recall(current, ops.similar_games_table(current, vectors, top_n),
+                                ops.approx_similar_games(current, vectors, top_n))
+
+
 def store_neighbour_table(spark: SparkSession, root: str, store: str, top_n: int = 5) -> None:
     """Write the current catalog and its neighbour table under ``store``, to answer names from."""
     current, vectors = _vectors(spark, root)
