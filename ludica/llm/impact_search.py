@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ludica.llm.saved import saved
@@ -35,6 +36,7 @@ def build_index(vectors: DataFrame, scale: int = 64) -> DataFrame:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=pa.schema(
             [("vec_id", pa.int64()), ("impacts", pa.list_(pa.int64()))]))
+        task = TaskContext.get().partitionId() << 32
         for at in range(0, table.num_rows, BLOCK_ROWS):
             part = table.slice(at, BLOCK_ROWS).combine_chunks()
             impacts = part["impacts"].combine_chunks()
@@ -43,7 +45,7 @@ def build_index(vectors: DataFrame, scale: int = 64) -> DataFrame:
             dense[np.arange(dense.shape[1]) < sizes[:, None]] = impacts.flatten().to_numpy()
             ids = part["vec_id"].fill_null(NO_ID).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([0]), pa.array([dense.shape[1]], pa.int32()), pa.array([ids.tobytes()], pa.binary()),
+                [pa.array([task + at]), pa.array([dense.shape[1]], pa.int32()), pa.array([ids.tobytes()], pa.binary()),
                  pa.array([dense.astype(np.int32).tobytes()], pa.binary())], names=["block", "width", "ids", "impacts"])
     # Beyond 32 bits an impact no longer fits its block.
     most = F.lit(float(2 ** 31 - 1))
@@ -52,8 +54,11 @@ def build_index(vectors: DataFrame, scale: int = 64) -> DataFrame:
         "embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < most, F.lit(False))))
     usable = saved(usable.select(F.col("vec_id").cast("long"), impact.alias("impacts")), "impacts")
     blocks = saved(usable.repartition(usable.count() // (4 * BLOCK_ROWS) + 1).mapInArrow(pack, _BLOCK), "index-blocks")
-    order = Window.orderBy(F.xxhash64("ids", "impacts"), "ids")
-    return saved(blocks.withColumn("block", F.row_number().over(order).cast("long") - 1), "index")
+    # Only the blocks' keys are numbered together, one for thousands of vectors.
+    numbers = blocks.select(F.col("block").alias("key"),
+                            (F.row_number().over(Window.orderBy("block")).cast("long") - 1).alias("number"))
+    return saved(blocks.join(numbers, F.col("block") == F.col("key"))
+                 .select(F.col("number").alias("block"), "width", "ids", "impacts"), "index")
 
 
 def _padded(values: np.ndarray, width: int) -> np.ndarray:
