@@ -13,14 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ludica.llm.lines import read_lines
+from ludica.llm.saved import saved
 from ludica.llm.text_batches import text_chunks
 from ludica.sources.tables import read_table
 
-# Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
+# Labelled documents that the model is fitted on at most, chosen by a hash of their ids, and their
+# lines in all. Both bound the memory of the fit.
 TRAINING_DOCUMENTS = 4000
+TRAINING_LINES = 500_000
 TRAINING_STEPS = 150
 LEARNING_RATE = 0.1
 SHRINKAGE = 1e-3
@@ -124,6 +127,8 @@ def held_out(doc_id: Column) -> Column:
 def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField:
     """Fit on at most ``most`` documents with a ``quality`` label that are not held out.
 
+    Documents are taken in the order of a hash of their ids while their lines,
+    repeated rows included, stay within ``TRAINING_LINES``.
     Rows that label one document twice count by their mean; missing labels don't count.
     """
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -134,15 +139,18 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             features, bounds, _ = line_features(chunk.column("text"))
-            parts = [features[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+            parts = [features[a:b].tobytes() if b - a <= TRAINING_LINES else None for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_id"), chunk.column("quality"), pa.array(parts, pa.binary())],
-                names=["doc_id", "quality", "features"])
+                [chunk.column("doc_id"), chunk.column("quality"), pa.array(np.diff(bounds)), pa.array(parts, pa.binary())],
+                names=["doc_id", "quality", "lines", "features"])
     # The chosen labels are bounded, so they fit every task's memory.
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-            .select(F.col("doc_id").cast("long"), "quality", "text")
-            .mapInArrow(read, "doc_id long, quality int, features binary").toPandas()
-            .sort_values(["doc_id", "features"]))
+    known = saved(documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+                  .select(F.col("doc_id").cast("long"), "quality", "text")
+                  .mapInArrow(read, "doc_id long, quality int, lines long, features binary"), "training-lines")
+    lines_so_far = F.sum("lines").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    taken = (known.groupBy("doc_id").agg(F.sum("lines").alias("lines")).withColumn("so_far", lines_so_far)
+             .where(F.col("so_far") <= TRAINING_LINES).select("doc_id"))
+    rows = known.join(F.broadcast(taken), "doc_id").toPandas().sort_values(["doc_id", "features"])
     width = line_features(pa.array([""]))[0].shape[1]
     parts = [np.frombuffer(part, np.float32).reshape(-1, width) for part in rows["features"]]
     bounds = np.concatenate([[0], np.cumsum([len(part) for part in parts], dtype=np.int64)]).astype(np.int64)
