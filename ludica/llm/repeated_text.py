@@ -129,7 +129,7 @@ def _judged_blocks(blocks: DataFrame) -> DataFrame:
                           .select("key", "at")).withColumn("kind", F.lit(REPEATED)))
     windows = several.select("first.key", "first.at", F.when(F.col("n") == 1, OPENED).otherwise(COMPARED).alias("kind"))
     return (whole.unionByName(windows).groupBy("key")
-            .agg(F.collect_list(F.col("at") * 4 + F.col("kind")).alias("marks")))
+            .agg(F.collect_set(F.col("at") * 4 + F.col("kind")).alias("marks")))
 
 
 def _cut(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
