@@ -11,20 +11,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludica.session import checkpoint_root
+
 
 def _valid_entry(e: Column) -> Column:
     return e.isNotNull() & e["appid"].isNotNull() & (e["appid"] != 0)
 
 
-def _entries(app_lists: DataFrame, only_valid: bool) -> DataFrame:
+def _apps(only_valid: bool) -> Column:
     apps = F.col("applist.apps")
-    if only_valid:
-        apps = F.filter(apps, _valid_entry)
-    pages = app_lists.select("run_id", "page_id", "list_date", apps.alias("apps"))
-    sizes = pages.select("run_id", "page_id", F.coalesce(F.size("apps"), F.lit(0)).alias("n"))
+    return F.filter(apps, _valid_entry) if only_valid else apps
+
+
+def _page_offsets(app_lists: DataFrame, only_valid: bool) -> DataFrame:
+    sizes = app_lists.select("run_id", "page_id", "list_date",
+                             F.coalesce(F.size(_apps(only_valid)), F.lit(0)).alias("n"))
     before = Window.partitionBy("run_id").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("run_id", "page_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    joined = pages.join(offsets, ["run_id", "page_id"], "inner")
+    return sizes.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+
+
+def valid_pages(app_lists: DataFrame) -> DataFrame:
+    """One row per page: run, date, number of valid entries and the position of the first (``offset``).
+
+    The table is checkpointed, so the steps that need only runs, sizes or
+    positions do not read the lists again.
+    """
+    checkpoint_root(app_lists.sparkSession)
+    return _page_offsets(app_lists, only_valid=True).checkpoint()
+
+
+def _entries(app_lists: DataFrame, only_valid: bool, offsets: DataFrame) -> DataFrame:
+    pages = app_lists.select("run_id", "page_id", "list_date", _apps(only_valid).alias("apps"))
+    joined = pages.join(offsets.select("run_id", "page_id", "offset"), ["run_id", "page_id"], "inner")
     exploded = joined.select("run_id", "list_date", "offset", F.posexplode("apps").alias("i", "e"))
     return exploded.select(
         "run_id", (F.col("offset") + F.col("i")).cast("bigint").alias("pos"),
@@ -34,22 +52,19 @@ def _entries(app_lists: DataFrame, only_valid: bool) -> DataFrame:
 
 def read_app_list(app_lists: DataFrame, with_date: bool = False) -> DataFrame:
     """Every entry of every run's list in order: NULL entries, NULL and 0 ids and repeats included."""
-    out = _entries(app_lists, only_valid=False)
+    out = _entries(app_lists, False, _page_offsets(app_lists, only_valid=False))
     return out if with_date else out.drop("list_date")
 
 
-def valid_app_list(app_lists: DataFrame, with_date: bool = False) -> DataFrame:
-    """Each run's entries without missing or zero ids, renumbered densely from 0."""
-    out = _entries(app_lists, only_valid=True)
+def valid_app_list(app_lists: DataFrame, with_date: bool = False, pages: DataFrame | None = None) -> DataFrame:
+    """Each run's entries without missing or zero ids, renumbered densely from 0.
+
+    ``pages`` are rows of :func:`valid_pages`; only entries of those pages are returned.
+    """
+    out = _entries(app_lists, True, _page_offsets(app_lists, only_valid=True) if pages is None else pages)
     return out if with_date else out.drop("list_date")
 
 
-def list_runs(app_lists: DataFrame) -> DataFrame:
+def list_runs(pages: DataFrame) -> DataFrame:
     """Runs that landed at least one page, with their list date."""
-    return app_lists.select("run_id", "list_date").distinct()
-
-
-def valid_list_sizes(app_lists: DataFrame) -> DataFrame:
-    """Number of valid entries per run, from page metadata alone."""
-    n = F.size(F.filter(F.col("applist.apps"), _valid_entry))
-    return app_lists.groupBy("run_id").agg(F.sum(F.coalesce(n, F.lit(0))).cast("bigint").alias("n"))
+    return pages.select("run_id", "list_date").distinct()

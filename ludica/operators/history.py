@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ludica.functions.compare import changed_as_written, changed_null_safe, comparable, prefixed
 from ludica.schemas import ATTRIBUTE_COLUMNS, HISTORY_COLUMNS, STAGING_COLUMNS, TRACKED_COLUMNS
+from ludica.session import checkpoint_root
 
 DateLike = dt.date | str
 
@@ -91,27 +92,36 @@ def detect_changes(history: DataFrame, staging: DataFrame, day: DateLike) -> Dat
     )
 
 
-def _closing_condition(h_cols: dict[str, Column], s_cols: dict[str, Column]) -> Column:
-    return ((h_cols["appid"] == s_cols["appid"]) & h_cols["is_active"]
-            & changed_as_written(h_cols.__getitem__, s_cols.__getitem__))
+def closing_rows(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
+    """Each distinct active version the as-written rule finds changed on ``day``, and by how many staged rows."""
+    pairs = _active_with_staged(history_rows(history), staged_day(staging, day))
+    closing = pairs.filter(changed_as_written(prefixed("h_"), prefixed("s_")))
+    return (closing.groupBy(*[F.col(f"h_{c}").alias(c) for c in HISTORY_COLUMNS])
+            .agg(F.count(F.lit(1)).alias("closed_by")))
+
+
+def _version(columns: DataFrame | None = None, prefix: str = "") -> Column:
+    """All columns of a history row but its key, as one value to compare."""
+    return F.struct(*[(F.col(prefix + c) if columns is None else columns[c]).alias(c)
+                      for c in HISTORY_COLUMNS if c != "appid"])
+
+
+def _close(history: DataFrame, closing: DataFrame, day: DateLike) -> DataFrame:
+    hist = history.select(*HISTORY_COLUMNS)
+    marks = closing.select(F.col("appid").alias("c_appid"), _version().alias("c_version"))
+    same = (hist["appid"] == F.col("c_appid")) & _version(hist).eqNullSafe(F.col("c_version"))
+    closes = F.col("c_appid").isNotNull()
+    new = {"valid_to": F.when(closes, _date(day)).otherwise(F.col("valid_to")),
+           "is_active": F.when(closes, F.lit(False)).otherwise(F.col("is_active"))}
+    return hist.join(marks, same, "left").select(*[new.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
 
 
 def close_changed(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
     """The history with each active row the as-written rule finds changed closed on ``day``.
 
-    Repeated history rows stay repeated: rows are selected with semi and anti
-    joins, which keep every left row.
+    Repeated history rows stay repeated.
     """
-    d = _date(day)
-    hist = history.select(*HISTORY_COLUMNS)
-    staged = staged_day(staging, day)
-    s = staged.select(*[F.col(c).alias(f"s_{c}") for c in STAGING_COLUMNS])
-    cond = _closing_condition({c: hist[c] for c in HISTORY_COLUMNS},
-                              {c: F.col(f"s_{c}") for c in STAGING_COLUMNS})
-    to_close = hist.join(s, cond, "left_semi")
-    others = hist.join(s, cond, "left_anti")
-    closed = to_close.withColumn("valid_to", d).withColumn("is_active", F.lit(False))
-    return closed.select(*HISTORY_COLUMNS).unionByName(others.select(*HISTORY_COLUMNS))
+    return _close(history, closing_rows(history, staging, day), day)
 
 
 def insert_new(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
@@ -128,11 +138,7 @@ def _open_versions(rows: DataFrame, start: Column) -> DataFrame:
 
 def close_only_violations(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
     """Active rows that two or more staged rows of ``day`` would close (the merge must fail)."""
-    pairs = _active_with_staged(history.select(*HISTORY_COLUMNS).distinct(), staged_day(staging, day))
-    h, s = prefixed("h_"), prefixed("s_")
-    closing = pairs.filter(changed_as_written(h, s))
-    return (closing.groupBy(*[f"h_{c}" for c in HISTORY_COLUMNS]).count()
-            .filter(F.col("count") >= 2))
+    return closing_rows(history, staging, day).filter(F.col("closed_by") >= 2)
 
 
 def merge_close_only(history: DataFrame, staging: DataFrame, day: DateLike) -> DataFrame:
@@ -141,9 +147,12 @@ def merge_close_only(history: DataFrame, staging: DataFrame, day: DateLike) -> D
     All matching is against the history before the merge. When two staged rows
     would close the same active row the merge is invalid; the result is then
     empty (the guard is a scalar subquery, so nothing reaches the driver).
+    The closing rows are worked out once, for the merge and for the guard.
     """
-    merged = close_changed(history, staging, day).unionByName(insert_new(history, staging, day))
-    violations = close_only_violations(history, staging, day).select(F.count(F.lit(1)))
+    checkpoint_root(history.sparkSession)
+    closing = closing_rows(history, staging, day).checkpoint()
+    merged = _close(history, closing, day).unionByName(insert_new(history, staging, day))
+    violations = closing.filter(F.col("closed_by") >= 2).select(F.count(F.lit(1)))
     return merged.filter(violations.scalar() == 0)
 
 
@@ -224,10 +233,8 @@ def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: b
 
     # The open latest version of every key with kept staged days is re-emitted
     # by the sequence above (unchanged, closed, or replaced in place).
-    rest = [c for c in HISTORY_COLUMNS if c != "appid"]
-    replaced = open_latest.select(F.col("appid").alias("r_appid"), F.struct(
-        *[F.col(f"l_{c}").alias(c) for c in rest]).alias("r_version"))
-    same = (hist["appid"] == F.col("r_appid")) & F.struct(*[hist[c] for c in rest]).eqNullSafe(F.col("r_version"))
+    replaced = open_latest.select(F.col("appid").alias("r_appid"), _version(prefix="l_").alias("r_version"))
+    same = (hist["appid"] == F.col("r_appid")) & _version(hist).eqNullSafe(F.col("r_version"))
     untouched = hist.join(replaced, same, "left_anti").select(*HISTORY_COLUMNS)
     return untouched.unionByName(versions.select(*HISTORY_COLUMNS))
 

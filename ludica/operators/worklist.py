@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludica.operators.app_list import list_runs, valid_app_list, valid_list_sizes
+from ludica.operators.app_list import list_runs, valid_app_list, valid_pages
 from ludica.operators.numbering import number_rows
-from ludica.session import checkpoint_root
 
 PROBE_SIZE = 100
 KEEP_FACTOR = 1.5
@@ -30,34 +29,37 @@ def valid_payload_keys(valid: DataFrame) -> DataFrame:
     return valid.select("appid", "load_date").distinct()
 
 
-def probe_success_rate(app_lists: DataFrame, valid: DataFrame, sample_size: int = PROBE_SIZE) -> DataFrame:
-    """Per run: the first ``sample_size`` valid entries, how many have a usable response that day, and the rate."""
-    entries = valid_app_list(app_lists, with_date=True)
-    sample = entries.filter(F.col("pos") < sample_size)
-    # The sample holds at most ``sample_size`` rows per run, so its keys are
-    # broadcast and the responses are filtered where they are read.
+def probe_success_rate(app_lists: DataFrame, valid: DataFrame, sample_size: int = PROBE_SIZE,
+                       pages: DataFrame | None = None) -> DataFrame:
+    """Per run: the first ``sample_size`` valid entries, how many have a usable response that day, and the rate.
+
+    ``pages`` is the table of :func:`valid_pages`, if the caller has it.
+    """
+    pages = valid_pages(app_lists) if pages is None else pages
+    # The sample holds at most ``sample_size`` rows per run. It is kept, and its keys
+    # are broadcast, so that the responses are filtered where they are read.
+    sample = (valid_app_list(app_lists, with_date=True, pages=pages.filter(F.col("offset") < sample_size))
+              .filter(F.col("pos") < sample_size).checkpoint())
     sample_keys = F.broadcast(sample.select("appid", "list_date").distinct())
     keys = valid_payload_keys(valid).withColumnRenamed("load_date", "list_date")
-    keys = keys.join(sample_keys, ["appid", "list_date"], "left_semi")
-    hits = sample.join(keys, ["appid", "list_date"], "left_semi")
-    sampled = sample.groupBy("run_id").agg(F.count(F.lit(1)).alias("sampled"))
-    valid_n = hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("valid"))
-    runs = list_runs(app_lists).select("run_id")
-    out = (runs.join(sampled, "run_id", "left").join(valid_n, "run_id", "left")
-           .fillna(0, ["sampled", "valid"]))
+    keys = keys.join(sample_keys, ["appid", "list_date"], "left_semi").withColumn("hit", F.lit(True))
+    counts = (sample.join(keys, ["appid", "list_date"], "left").groupBy("run_id")
+              .agg(F.count(F.lit(1)).alias("sampled"), F.count("hit").alias("valid")))
+    out = list_runs(pages).select("run_id").join(counts, "run_id", "left").fillna(0, ["sampled", "valid"])
     rate = F.when(F.col("sampled") > 0, F.col("valid").cast("double") / F.col("sampled").cast("double")) \
             .otherwise(F.lit(0.0))
     return out.select("run_id", F.col("sampled").cast("bigint"), F.col("valid").cast("bigint"), rate.alias("rate"))
 
 
 def truncate_by_rate(app_lists: DataFrame, valid: DataFrame, factor: float = KEEP_FACTOR,
-                     with_date: bool = False) -> DataFrame:
+                     with_date: bool = False, pages: DataFrame | None = None) -> DataFrame:
     """Per run: the first floor(n * rate * 1.5) valid entries, computed in doubles in that order."""
-    rates = probe_success_rate(app_lists, valid).select("run_id", "rate")
-    sizes = valid_list_sizes(app_lists)
+    pages = valid_pages(app_lists) if pages is None else pages
+    rates = probe_success_rate(app_lists, valid, pages=pages).select("run_id", "rate")
+    sizes = pages.groupBy("run_id").agg(F.sum("n").alias("n"))
     keep = sizes.join(rates, "run_id").select(
         "run_id", F.floor(F.col("n").cast("double") * F.col("rate") * F.lit(float(factor))).alias("keep"))
-    entries = valid_app_list(app_lists, with_date=True)
+    entries = valid_app_list(app_lists, with_date=True, pages=pages)
     # One row per run: bounded by the number of runs, not by list sizes.
     out = entries.join(F.broadcast(keep), "run_id").filter(F.col("pos") < F.col("keep")).drop("keep")
     return out if with_date else out.drop("list_date")
@@ -73,8 +75,9 @@ def known_app_ids(history: DataFrame, day) -> DataFrame:
     return history.filter(F.col("valid_from") < F.lit(day)).select("appid").distinct()
 
 
-def _truncated_with_known(app_lists: DataFrame, valid: DataFrame, history: DataFrame) -> DataFrame:
-    entries = truncate_by_rate(app_lists, valid, with_date=True)
+def _truncated_with_known(app_lists: DataFrame, valid: DataFrame, history: DataFrame,
+                          pages: DataFrame | None = None) -> DataFrame:
+    entries = truncate_by_rate(app_lists, valid, with_date=True, pages=pages)
     first = first_stored(history)
     joined = entries.join(first, "appid", "left")
     return joined.withColumn("known", F.coalesce(F.col("first_from") < F.col("list_date"), F.lit(False)))
@@ -98,19 +101,19 @@ def known_listed_ids(app_lists: DataFrame, valid: DataFrame, history: DataFrame)
     return _known_listed_from(_truncated_with_known(app_lists, valid, history))
 
 
-def known_counts(app_lists: DataFrame, history: DataFrame) -> DataFrame:
+def known_counts(pages: DataFrame, history: DataFrame) -> DataFrame:
     """Per run: how many ids were stored before its list date (listed or not)."""
     per_day = first_stored(history).groupBy("first_from").agg(F.count(F.lit(1)).alias("n"))
-    runs = list_runs(app_lists)
+    runs = list_runs(pages)
     # One row per distinct first-version day: bounded by the number of days, not by data size.
     joined = runs.join(F.broadcast(per_day), F.col("first_from") < F.col("list_date"), "left")
     return joined.groupBy("run_id").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("known"))
 
 
-def _refresh_from(listed: DataFrame, app_lists: DataFrame, history: DataFrame, fraction: float) -> DataFrame:
-    quota = known_counts(app_lists, history).select(
+def _refresh_from(listed: DataFrame, pages: DataFrame, history: DataFrame, fraction: float) -> DataFrame:
+    quota = known_counts(pages, history).select(
         "run_id", F.floor(F.col("known").cast("double") * F.lit(float(fraction))).alias("quota"))
-    runs = list_runs(app_lists)
+    runs = list_runs(pages)
     keyed = listed.join(runs, "run_id").withColumn("h", F.xxhash64("appid", "list_date"))
     ranked = number_rows(keyed, ["run_id"], [F.col("h"), F.col("appid")], name="r")
     return ranked.join(quota, "run_id").filter(F.col("r") < F.col("quota")).select("run_id", "appid", "r")
@@ -122,8 +125,9 @@ def refresh_sample(app_lists: DataFrame, valid: DataFrame, history: DataFrame,
 
     The choice is repeatable for the same inputs and rotates from day to day.
     """
-    listed = known_listed_ids(app_lists, valid, history)
-    return _refresh_from(listed, app_lists, history, fraction)
+    pages = valid_pages(app_lists)
+    listed = _known_listed_from(_truncated_with_known(app_lists, valid, history, pages))
+    return _refresh_from(listed, pages, history, fraction)
 
 
 def plan_work_list(app_lists: DataFrame, valid: DataFrame, history: DataFrame, load_runs: DataFrame) -> DataFrame:
@@ -139,8 +143,8 @@ def plan_work_list(app_lists: DataFrame, valid: DataFrame, history: DataFrame, l
     other_runs = runs.filter(~F.col("is_initial_load")).select("run_id")
 
     # One pass over lists, responses and history feeds every branch below.
-    checkpoint_root(app_lists.sparkSession)
-    t = _truncated_with_known(app_lists, valid, history).checkpoint(eager=True)
+    pages = valid_pages(app_lists)
+    t = _truncated_with_known(app_lists, valid, history, pages).checkpoint()
     initial = (t.join(initial_runs, "run_id", "left_semi")
                .select("run_id", F.col("pos").alias("seq"), "appid", F.lit("initial").alias("reason")))
 
@@ -149,7 +153,7 @@ def plan_work_list(app_lists: DataFrame, valid: DataFrame, history: DataFrame, l
     fresh_n = fresh.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_new"))
     new_rows = fresh.select("run_id", "seq", "appid", F.lit("new").alias("reason"))
 
-    refresh = _refresh_from(_known_listed_from(t), app_lists, history, REFRESH_FRACTION)
+    refresh = _refresh_from(_known_listed_from(t), pages, history, REFRESH_FRACTION)
     refresh = refresh.join(other_runs, "run_id", "left_semi")
     refresh = refresh.join(fresh_n, "run_id", "left").select(
         "run_id", (F.coalesce(F.col("n_new"), F.lit(0)) + F.col("r")).cast("bigint").alias("seq"),

@@ -87,16 +87,15 @@ def create_history_table(spark: SparkSession, root: str) -> None:
 def publish_history(spark: SparkSession, root: str, history: DataFrame, partitions: int | None = None) -> str:
     """Write ``history`` as a new version laid out by valid_from and appid, then publish it.
 
-    Rows are rebalanced on valid_from, so each task writes few date folders
-    while adaptive execution splits a day that holds a large share of the
-    rows, and sorted by appid within each file, the layout lookups by date and
-    id rely on. The marker is written after the job commits.
+    Rows are range-partitioned and sorted by both, so each task writes few date
+    folders, and the files of a day that holds many rows cover separate appid
+    ranges, which lookups by date and id skip by. The marker is written after
+    the job commits.
     """
     version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/{version}"
-    rebalance = ("rebalance", partitions, "valid_from") if partitions else ("rebalance", "valid_from")
-    laid_out = (history.select(*HISTORY_COLUMNS)
-                .hint(*rebalance)
+    ranges = (partitions, "valid_from", "appid") if partitions else ("valid_from", "appid")
+    laid_out = (history.select(*HISTORY_COLUMNS).repartitionByRange(*ranges)
                 .sortWithinPartitions("valid_from", "appid"))
     laid_out.write.mode("errorifexists").partitionBy("valid_from").parquet(path)
     fs.touch(spark, f"{path}/{PUBLISHED}")

@@ -1,22 +1,23 @@
 """Upsert staged rows into the type 2 history continuously, in any arrival order.
 
 The history is kept merge-on-read: an immutable base snapshot (the history
-the stream starts from) and an overrides table holding the current history
-rows of every app any batch has touched. Readers take the base rows of apps
-without overrides plus the overrides (:func:`read_upserted_history`).
+the stream starts from) and, for each batch, the whole history of every app
+that the batch touched. Readers take an app's rows from the last batch that
+touched it, or else from the base (:func:`read_upserted_history`).
 
-Each micro-batch is handled in ``foreachBatch``:
+All tables are split into ``BUCKETS`` folders by a hash of ``appid``. Each
+micro-batch is handled in ``foreachBatch``:
 
-1. its rows are stored under the batch id in a staged-rows table (overwritten
+1. its rows are stored under the batch id among the staged rows (overwritten
    on replay, so a restarted batch is not counted twice);
 2. the apps it touches are recomputed from the base snapshot and every staged
    row of those apps seen so far, with the one-pass merge, so a late row is
-   placed by its load date whatever day already arrived;
-3. those apps' rows replace theirs in the overrides table, written as a new
-   version and published only after it is complete, so readers always see a
-   whole history between batches.
+   placed by its load date whatever day already arrived. Only the buckets of
+   those apps are read;
+3. those apps' rows are written as the batch's own folder, with a marker once
+   it is complete, so readers always see a whole history between batches.
 
-A batch's work grows with the apps touched so far, not with the whole history.
+A batch writes the apps it touches and nothing else.
 """
 
 from __future__ import annotations
@@ -24,39 +25,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ludica.operators.history import history_rows, merge_history
-from ludica.schemas import STAGING_COLUMNS
+from ludica.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from ludica.session import apply_required_conf
-from ludica.sources import tables_store as store
+from ludica.sources import fs
+from ludica.sources.tables_store import PUBLISHED
 
-STAGING_DDL = ("appid bigint, name string, genre array<string>, tags array<string>, positive bigint, "
-               "negative bigint, developer string, publisher string, score_rank string, owners string, "
-               "min_owners bigint, max_owners bigint, average_forever bigint, average_2weeks bigint, "
-               "median_forever bigint, median_2weeks bigint, ccu bigint, price double, initialprice double, "
-               "discount double, languages array<string>, load_date date")
+BUCKETS = 32
+
+_FOLDERS = [StructField("batch_id", LongType()), StructField("bucket", IntegerType())]
+
+
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` by bucket, each bucket in few files, and mark the folder as complete."""
+    bucket = F.pmod(F.xxhash64("appid"), F.lit(BUCKETS)).cast("int")
+    (rows.withColumn("bucket", bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket", "appid")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path))
+    fs.touch(rows.sparkSession, f"{path}/{PUBLISHED}")
+
+
+def _read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Rows of all complete batches under ``root`` with their ``batch_id`` and ``bucket``."""
+    schema = StructType([*schema.fields, *_FOLDERS])
+    complete = [f"{root}/{name}" for name in fs.list_dirs(spark, root) if fs.exists(spark, f"{root}/{name}/{PUBLISHED}")]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*complete)
+
+
+def _read_base(spark: SparkSession, work_root: str) -> DataFrame:
+    return spark.read.schema(StructType([*HISTORY_SCHEMA.fields, _FOLDERS[1]])).parquet(f"{work_root}/base_snapshot")
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_root: str) -> None:
-    """Apply one micro-batch of staged rows to the overrides of the history."""
-    staged_root = f"{work_root}/staged_rows"
-    rows = batch.select(*STAGING_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(staged_root))
-    touched = spark.read.parquet(staged_root).filter(F.col("batch_id") == batch_id).select("appid").distinct()
-    seen = spark.read.parquet(staged_root).select(*STAGING_COLUMNS).join(touched, "appid", "left_semi")
-    base = store.read_history(spark, f"{work_root}/base").join(touched, "appid", "left_semi")
+    """Apply one micro-batch of staged rows to the history of the apps it touches."""
+    _write_buckets(batch.select(*STAGING_COLUMNS), f"{work_root}/staged_rows/batch_id={batch_id}")
+    staged = _read_batches(spark, f"{work_root}/staged_rows", STAGING_SCHEMA)
+    touched = staged.filter(F.col("batch_id") == batch_id).select("appid", "bucket").distinct()
+    # At most BUCKETS numbers.
+    buckets = [row[0] for row in touched.select("bucket").distinct().collect()]
+    own = F.col("bucket").isin(buckets)
+    seen = staged.filter(own).join(touched.select("appid"), "appid", "left_semi")
+    base = _read_base(spark, work_root).filter(own).join(touched.select("appid"), "appid", "left_semi")
     recomputed = merge_history(base, seen, history_is_distinct=True)
-    kept = store.read_history(spark, f"{work_root}/overrides").join(touched, "appid", "left_anti")
-    store.publish_history(spark, f"{work_root}/overrides", kept.unionByName(recomputed))
+    _write_buckets(recomputed, f"{work_root}/touched_apps/batch_id={batch_id}")
 
 
 def read_upserted_history(spark: SparkSession, work_root: str) -> DataFrame:
-    """The history as the stream keeps it: base rows of untouched apps plus the overrides."""
-    overrides = store.read_history(spark, f"{work_root}/overrides")
-    base = store.read_history(spark, f"{work_root}/base")
-    untouched = base.join(overrides.select("appid").distinct(), "appid", "left_anti")
-    return untouched.unionByName(overrides)
+    """The history as the stream keeps it: each app as its last batch left it, untouched apps as in the base."""
+    touched = _read_batches(spark, f"{work_root}/touched_apps", HISTORY_SCHEMA)
+    last = touched.groupBy("appid").agg(F.max("batch_id").alias("batch_id"))
+    untouched = _read_base(spark, work_root).join(last, "appid", "left_anti")
+    return (untouched.select(*HISTORY_COLUMNS)
+            .unionByName(touched.join(last, ["appid", "batch_id"], "left_semi").select(*HISTORY_COLUMNS)))
 
 
 def start_history_upsert(spark: SparkSession, staged_source: str, base_history: str, work_root: str,
@@ -69,10 +92,9 @@ def start_history_upsert(spark: SparkSession, staged_source: str, base_history:
     ``work_root``. Read the result with :func:`read_upserted_history`.
     """
     apply_required_conf(spark)
-    if store.published_version(spark, f"{work_root}/base") is None:
-        store.publish_history(spark, f"{work_root}/base", history_rows(spark.read.parquet(base_history)))
-        store.create_history_table(spark, f"{work_root}/overrides")
-    reader = spark.readStream.schema(STAGING_DDL)
+    if not fs.exists(spark, f"{work_root}/base_snapshot/{PUBLISHED}"):
+        _write_buckets(history_rows(spark.read.parquet(base_history)), f"{work_root}/base_snapshot")
+    reader = spark.readStream.schema(STAGING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(staged_source)

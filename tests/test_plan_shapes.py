@@ -3,7 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
-from ludica.plans import cleaning, history_reports, recommendations
+from ludica.plans import cleaning, history_reports, recommendations, worklists
 
 
 def plan_text(df) -> str:
@@ -34,3 +34,17 @@ def test_labels_read_only_needed_columns(spark, data_dir):
     text = plan_text(cleaning.fill_labels(spark, str(data_dir / "sf0.001")))
     read_schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read_schemas and all("fetched_at" not in line for line in read_schemas)
+
+
+def scans(df, table: str) -> int:
+    return sum(line.startswith("Location") and table in line for line in plan_text(df).splitlines())
+
+
+def test_work_lists_read_the_app_lists_once_after_page_table_and_probe(spark, data_dir):
+    assert scans(worklists.truncate_by_rate(spark, str(data_dir / "sf0.001")), "app_lists") == 1
+    assert scans(worklists.plan_work_list(spark, str(data_dir / "sf0.001")), "app_lists") == 0
+
+
+def test_close_only_merge_reads_its_tables_twice_after_finding_the_closing_rows(spark, data_dir):
+    merged = history_reports.merge_close_only(spark, str(data_dir / "sf0.001"))
+    assert scans(merged, "catalog_history") == 2 and scans(merged, "catalog_staging") == 1
