@@ -1,7 +1,7 @@
 """Secret scans: known credential shapes, plus strings that read like random characters.
 
 A candidate string counts as random when a character Markov model of random
-strings explains it better than one of ordinary identifiers. Both models are
+strings explains it better than one of ordinary strings. Both models are
 trained from labelled samples; every step is a native Spark expression.
 """
 
@@ -19,14 +19,18 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 # Runs that are too short are left out by the patterns themselves.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
+KNOWN = f"(?:{ASSIGN})|{ACCESS}|{HEX}"
 SHORTEST_VALUE = 6
 
-# Unbroken strings that the Markov models judge, and those that serve as samples of identifiers.
+# Unbroken strings that the Markov models judge, and those that serve as samples of ordinary ones.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z_-]{12,}"
 SAMPLED = r"[A-Za-z0-9+/_=-]{12,}"
+# Nearly all secrets of unknown shape have a letter right after a digit; as samples they would pass for ordinary.
+MIXED = r"[0-9][A-Za-z]"
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+# The group of every place in the alphabet: others, small letters, capitals, digits and signs.
+GROUPS = [0] + [1] * 26 + [2] * 26 + [3] * 10 + [4] * 5
 # Mean log-likelihood ratio per character pair, in nats, above which a string counts as random.
 LEAST_RATIO = 0.5
 
@@ -68,6 +72,30 @@ def _pairs(text: Column) -> Column:
                        lambda at: place(at) * (len(ALPHABET) + 1) + place(at + 1))
 
 
+def _log_chances(seen: dict[int, int]) -> list[float]:
+    """Log-probability of the second character of every pair after the first, from the pairs' counts.
+
+    Rare pairs lean on how often their groups follow each other, and on how
+    common the second character is in its group. So a few digits among the
+    samples do not make digits likely within words.
+    """
+    width, groups = len(GROUPS), max(GROUPS) + 1
+    singles, totals = [1] * width, [0] * width
+    moves = [[1] * groups for _ in range(groups)]
+    for pair, count in seen.items():
+        first, second = divmod(pair, width)
+        singles[second] += count
+        totals[first] += count
+        moves[GROUPS[first]][GROUPS[second]] += count
+    sizes = [sum(single for single, group in zip(singles, GROUPS) if group == wanted) for wanted in range(groups)]
+
+    def chance(first: int, second: int) -> float:
+        after, group = moves[GROUPS[first]], GROUPS[second]
+        alone = after[group] / sum(after) * singles[second] / sizes[group]
+        return (seen.get(first * width + second, 0) + width * alone) / (totals[first] + width)
+    return [log(chance(first, second)) for first in range(width) for second in range(width)]
+
+
 def markov_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random over ordinary, from (value, is_random) samples.
 
@@ -75,27 +103,12 @@ def markov_ratios(samples: DataFrame) -> list[float]:
     number. Each character starts from one imaginary count, so without samples
     all ratios are 0 and nothing counts as random.
     """
-    width = len(ALPHABET) + 1
     counts = (samples.where(F.length("value") >= 2)
               .select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
               .groupBy("pair").agg(F.count_if("is_random").alias("random"),
                                    F.count_if(~F.col("is_random")).alias("ordinary")).collect())
-    seen = {row["pair"]: (row["random"], row["ordinary"]) for row in counts}
-    singles = [[1 + sum(seen.get(first * width + second, (0, 0))[kind] for first in range(width))
-                for second in range(width)] for kind in (0, 1)]
-    sizes = [sum(counts) for counts in singles]
-
-    def chance(kind: int, first: int, second: int, total: int) -> float:
-        """Of ``second`` after ``first``; rare pairs lean on how common ``second`` is by itself."""
-        alone = singles[kind][second] / sizes[kind]
-        return (seen.get(first * width + second, (0, 0))[kind] + width * alone) / (total + width)
-
-    ratios = []
-    for first in range(width):
-        totals = [sum(seen.get(first * width + second, (0, 0))[kind] for second in range(width)) for kind in (0, 1)]
-        ratios += [log(chance(0, first, second, totals[0])) - log(chance(1, first, second, totals[1]))
-                   for second in range(width)]
-    return ratios
+    random, ordinary = (_log_chances({row["pair"]: row[kind] for row in counts}) for kind in ("random", "ordinary"))
+    return [a - b for a, b in zip(random, ordinary)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
@@ -105,12 +118,18 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return total / (F.length(value) - 1)
 
 
+def ordinary_strings(text: Column) -> Column:
+    """Long strings outside the known credentials, with their digits and signs, but for ``MIXED`` ones."""
+    found = F.regexp_extract_all(F.regexp_replace(text, KNOWN, " "), F.lit(SAMPLED), F.lit(0))
+    return F.filter(found, lambda string: ~string.rlike(MIXED))
+
+
 def corpus_samples(scanned: DataFrame) -> DataFrame:
-    """Labelled samples from scanned texts: values of known credentials, and long words outside of them."""
+    """Labelled samples from scanned texts: values of known credentials, and ordinary strings."""
     value = F.when(F.col("span.kind") == 0, F.regexp_extract("span.value", ASSIGN, 2)).otherwise(F.col("span.value"))
     random = (scanned.select(F.explode("known").alias("span"))
               .select(value.alias("value"), F.lit(True).alias("is_random")))
-    ordinary = scanned.select(F.explode("words").alias("value"), F.lit(False).alias("is_random"))
+    ordinary = scanned.select(F.explode("ordinary").alias("value"), F.lit(False).alias("is_random"))
     return random.unionByName(ordinary)
 
 
@@ -122,11 +141,9 @@ def scan(documents: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     text has no spans, and repeated rows each get their own result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.filter(F.regexp_extract_all(text, F.lit(SAMPLED), F.lit(0)),
-                     lambda word: word.rlike(f"^{IDENTIFIER}$"))
     scanned = saved(documents.select("doc_id", known_spans(text).alias("known"),
                                      _spans(text, CANDIDATE, 3).alias("candidates"),
-                                     words.alias("words")), "secret-candidates")
+                                     ordinary_strings(text).alias("ordinary")), "secret-candidates")
     ratios = markov_ratios(corpus_samples(scanned) if samples is None else samples)
     random = F.filter("candidates", lambda s: randomness(s["value"], ratios) >= LEAST_RATIO)
     return scanned.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
@@ -138,10 +155,8 @@ def mask_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     Overlapping secrets get one mark. A null text stays null, and no row is dropped.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.filter(F.regexp_extract_all(text, F.lit(SAMPLED), F.lit(0)),
-                     lambda word: word.rlike(f"^{IDENTIFIER}$"))
     ratios = markov_ratios(corpus_samples(saved(
-        documents.select(known_spans(text).alias("known"), words.alias("words")), "secret-samples")))
+        documents.select(known_spans(text).alias("known"), ordinary_strings(text).alias("ordinary")), "secret-samples")))
     random = F.filter(_spans(text, CANDIDATE, 3), lambda s: randomness(s["value"], ratios) >= LEAST_RATIO)
 
     def cut(so_far: Column, span: Column) -> Column:

@@ -108,6 +108,20 @@ def test_random_strings_differ_from_identifiers(spark):
     assert spans == {i: int(i < 10) for i in range(15)}
 
 
+def test_underlines_dates_and_numbers_are_no_secrets(spark):
+    # Invented credentials; the last ones have no known shape.
+    draws = np.random.default_rng(8)
+    alphabet = np.array(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
+    keys = ["".join(draws.choice(alphabet, 32)) for _ in range(60)]
+    plain = ["=" * 20, "-" * 40, "978-0-306-40615-7-2024", "2024-05-12-meeting-notes", "2024-05-12/2024-06-13",
+             "docs/2024/05/12/summary", "1234567890123456789012"]
+    names = [f"{a}_{b}_value" for a in ("reader", "window", "column") for b in ("number", "offset", "schema")]
+    texts = plain + [f"token = {key}" for key in keys[:40]] + names * 20 + keys[40:]
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(documents(spark, texts)).collect()}
+    assert [masked[i] for i in range(len(plain))] == plain
+    assert [masked[i] for i in range(len(texts) - 20, len(texts))] == ["[SECRET]"] * 20
+
+
 def test_quality_holds_on_unseen_documents(spark):
     good = ["\n".join(f"{prose(i + j, 12).capitalize()}." for j in range(4)) for i in range(120)]
     bad = ["\n".join(prose(i + j, 12).replace(" ", " | ") for j in range(4)) for i in range(120)]
