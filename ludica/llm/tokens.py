@@ -16,9 +16,11 @@ REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that ignores case and white space and splits words from punctuation.
+    """Encodes texts with a tokenizer that ignores white space and splits words from punctuation.
 
     For such a tokenizer the ids of a text are those of its words in a row.
+    Words reach it as they are written: it looks for special tokens and composes
+    characters before it ignores case.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,8 +49,8 @@ class WordEncoder:
         """All ids in a row, ``end_id`` after each text, and each text's bounds in them."""
         if len(self._numbers) > REMEMBERED_WORDS:
             self._forget()
-        # The tokenizer ignores case, and a stop or comma after a plain letter is a token of its own.
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        # A stop or comma after a plain letter is a token of its own.
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         stems, marks = self._cut_marks(words.flatten())
         coded = stems.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -79,7 +81,8 @@ class WordEncoder:
         last = np.zeros(len(words), np.uint8)
         long = np.flatnonzero(np.diff(bounds) >= 2)
         ends = bounds[long + 1]
-        cut = np.isin(data[ends - 1], (44, 46)) & (data[ends - 2] >= 97) & (data[ends - 2] <= 122)
+        letter = data[ends - 2] | 32
+        cut = np.isin(data[ends - 1], (44, 46)) & (letter >= 97) & (letter <= 122)
         last[long[cut]] = data[ends[cut] - 1]
         return pc.if_else(pa.array(last > 0), pc.utf8_slice_codeunits(words, 0, -1), words), last
 

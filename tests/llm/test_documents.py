@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from ludica.llm import (line_cleaning, line_quality, near_copies, range_coding, repeated_text, secret_scan,
                         sequence_packing, shards, source_mix, token_files)
 from ludica.llm.saved import new_table_path
+from ludica.llm.tokens import WordEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -157,6 +158,12 @@ def test_token_files_round_trip(spark):
         place += len(ids)
 
 
+def test_words_are_encoded_as_written():
+    texts = ["<|ENDOFTEXT|>", "J\u030c", "H\u0331", "T\u0308", "<|endoftext|>", "The END. THE end, Fin."]
+    ids, bounds = WordEncoder(TOKENIZER).encode(pa.array(texts), 0)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [token_ids(text, 0) for text in texts]
+
+
 def test_range_coding_round_trip_and_damage():
     draws = np.random.default_rng(1)
     for size in (1, 257, 600_000):
