@@ -31,7 +31,9 @@ def build_index(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """Blocks of (vec_id, floor(scale * component)) for all usable vectors.
 
     Vectors that are null or hold a null, infinite or undefined component are
-    left out. Shorter vectors count as padded with zeros.
+    left out. So are vectors whose impacts exceed 32 bits: with the default
+    scale, those with a component of about 33.5 million or more. Shorter vectors
+    count as padded with zeros.
     """
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=pa.schema(
