@@ -128,7 +128,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
     """Fit on at most ``most`` documents with a ``quality`` label that are not held out.
 
     Documents are taken in the order of a hash of their ids while their lines,
-    repeated rows included, stay within ``TRAINING_LINES``.
+    repeated rows included, stay within ``TRAINING_LINES``. One that exceeds this
+    by itself is left out and takes no room from the others.
     Rows that label one document twice count by their mean; missing labels don't count.
     """
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -148,7 +149,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
                   .select(F.col("doc_id").cast("long"), "quality", "text")
                   .mapInArrow(read, "doc_id long, quality int, lines long, features binary"), "training-lines")
     lines_so_far = F.sum("lines").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    taken = (known.groupBy("doc_id").agg(F.sum("lines").alias("lines")).withColumn("so_far", lines_so_far)
+    taken = (known.groupBy("doc_id").agg(F.sum("lines").alias("lines"))
+             .where(F.col("lines") <= TRAINING_LINES).withColumn("so_far", lines_so_far)
              .where(F.col("so_far") <= TRAINING_LINES).select("doc_id"))
     rows = known.join(F.broadcast(taken), "doc_id").toPandas().sort_values(["doc_id", "features"])
     width = line_features(pa.array([""]))[0].shape[1]

@@ -135,6 +135,16 @@ def test_quality_holds_on_unseen_documents(spark):
     assert len(unseen) > 50 and all((r["quality_score"] >= 0.5) == (r["doc_id"] < 120) for r in unseen)
 
 
+def test_a_document_of_too_many_lines_leaves_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "TRAINING_LINES", 200)
+    ids = spark.range(60).where(~line_quality.held_out(F.col("id")))
+    first = ids.orderBy(F.xxhash64("id")).first()[0]
+    texts = [prose(i, 12) if i % 2 else prose(i, 12).replace(" ", " | ") for i in range(60)]
+    texts[first] = "\n" * 300
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    assert line_quality.train(documents(spark, texts), labels).weights.any()
+
+
 def test_marginals_equal_a_sum_over_all_paths():
     scores, ties = np.array([0.3, -1.0, 2.0, 0.5]), np.array([[0.4, -0.2], [0.1, 0.9]])
     good, moves = line_quality.forward_backward(scores, np.array([0, 3, 4]), ties)
