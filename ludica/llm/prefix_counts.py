@@ -34,7 +34,7 @@ from ludica.llm.text_batches import flat_bytes, is_space, text_chunks
 from ludica.sources.tables import read_table
 
 # Distinct pieces of text remembered by one Python worker before it starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 # White space as the tokenizer's split rule sees it.
 SPACES = re.compile(r"[\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # A word of letters up to U+024F, with or without the space before it.
@@ -158,7 +158,7 @@ class PrefixCounter:
         if len(self._numbers) > REMEMBERED_PIECES:
             self._forget()
         data, bounds = flat_bytes(texts)
-        cuts = np.unique(np.concatenate([bounds, _cuts(data, self._signs)]))
+        cuts = _cuts(data, bounds, self._signs)
         pieces = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
@@ -178,10 +178,10 @@ def _char_ends(text: str) -> np.ndarray:
     return np.cumsum([len(c.encode()) for c in text])
 
 
-def _cuts(data: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Places where no word of the tokenizer reaches across, whatever follows.
+def _cuts(data: np.ndarray, bounds: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Bounds of texts, and places where no word of the tokenizer reaches across, whatever follows.
 
-    These are single ASCII white space between bytes of characters that surely
+    The latter are single ASCII white space between bytes of characters that surely
     are none, and signs after letters up to U+024F.
     """
     # Lead bytes of two-byte letters; the first of them, 0xC2, also begins white space.
@@ -197,6 +197,7 @@ def _cuts(data: np.ndarray, signs: np.ndarray) -> np.ndarray:
     cut[1:-2] |= single
     # Only a plain space belongs to the word after it.
     cut[2:-1] |= single & (data[1:-1] != 32)
+    cut[bounds] = True
     return np.flatnonzero(cut)
 
 
