@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 SPACE_CLASS = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
 # White space JSON allows around a value.
 JSON_SPACE = r"[ \t\n\r]"
-# Follows a body while it is parsed.
-END_OF_BODY = "end-of-body"
 # The not-found answer carries this appid.
 NOT_FOUND_APPID = 999999
 
@@ -38,17 +36,18 @@ def strip_space(c: Column) -> Column:
 
 
 def parse_enclosed(text: Column) -> Column:
-    """The text as the first item of a JSON array that ends with a marker, or NULL.
+    """The text as the first item of a JSON array that ends with the text's own digest, or NULL.
 
     The parser accepts text after a value, so a body is parsed inside an array:
-    only a body of exactly one value leaves the marker in second place.
+    only a body of exactly one value leaves the digest in second place, and no
+    body can hold its own digest.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_BODY}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]')))
 
 
-def only_value(enclosed: Column) -> Column:
-    """The body's value from :func:`parse_enclosed`, or NULL when the body is not exactly one value."""
-    alone = ((F.try_variant_get(enclosed, "$[1]", "string") == END_OF_BODY)
+def only_value(enclosed: Column, text: Column) -> Column:
+    """The value of a text from :func:`parse_enclosed`, or NULL when the text is not exactly one value."""
+    alone = ((F.try_variant_get(enclosed, "$[1]", "string") == F.sha2(text, 256))
              & F.try_variant_get(enclosed, "$[2]", "variant").isNull())
     return F.when(alone, F.try_variant_get(enclosed, "$[0]", "variant"))
 

@@ -32,7 +32,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     NULL kind.
     """
     p = _prepare(payloads).select("fetch_id", "payload", pf.parse_enclosed(F.col("payload")).alias("_e"))
-    p = p.select("fetch_id", "payload", pf.only_value(F.col("_e")).alias("v"))
+    p = p.select("fetch_id", "payload", pf.only_value(F.col("_e"), F.col("payload")).alias("v"))
     p = p.select("fetch_id", pf.json_kind(F.col("payload"), F.col("v")).alias("json_kind"), "v")
     return p.select(
         "fetch_id", "json_kind",
@@ -46,7 +46,7 @@ def with_parsed(payloads: DataFrame) -> DataFrame:
     p = _prepare(payloads)
     cols = [c for c in p.columns]
     parsed = p.select(*cols, F.when(F.col("http_status") == 200, pf.parse_enclosed(F.col("payload"))).alias("_e"))
-    valued = parsed.select(*cols, pf.only_value(F.col("_e")).alias("v"))
+    valued = parsed.select(*cols, pf.only_value(F.col("_e"), F.col("payload")).alias("v"))
     return valued.select(*cols, pf.json_kind(F.col("payload"), F.col("v")).alias("kind"), "v")
 
 

@@ -178,10 +178,11 @@ def test_closed_latest_with_older_open_version_is_left_alone(spark):
 
 def test_match_staging_flags_known_keys(spark):
     hist = history_rows(spark, [{"appid": 1, "valid_from": day(1), "valid_to": day(2), "is_active": False}])
-    staging = staging_rows(spark, [{"appid": 1, "load_date": day(3)}, {"appid": 2, "load_date": day(3)},
-                                   {"appid": 2, "load_date": day(3)}])
-    got = sorted((r["appid"], r["matched"]) for r in ops.match_staging(hist, staging).collect())
-    assert got == [(1, True), (2, False), (2, False)]
+    hist = hist.unionByName(history_rows(spark, [
+        {"appid": 3, "valid_from": day(1), "valid_to": day(2), "is_active": False}, {"appid": 3, "valid_from": day(2)}]))
+    staging = staging_rows(spark, [{"appid": a, "load_date": day(3)} for a in (1, 2, 2, 3)])
+    got = sorted((r["appid"], r["matched"], r["has_active"]) for r in ops.match_staging(hist, staging).collect())
+    assert got == [(1, True, False), (2, False, False), (2, False, False), (3, True, True)]
 
 
 def test_versions_that_share_a_start_survive_the_merge(spark):

@@ -213,7 +213,7 @@ def test_decode_matches_python_json(spark, data_dir, folder):
 
 
 def test_text_after_a_value_is_not_valid(spark):
-    bodies = ['{"name":"a"}{"name":"b"}', '{"a":1},{"b":2}', '{"a":1}]', '1,"end-of-body"', ' {"name":"a"} ']
+    bodies = ['{"name":"a"}{"name":"b"}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},"end-of-body"]', ' {"name":"a"} ']
     got = by_id(ops.decode_payloads(frame(spark, bodies)))
     assert [got[i]["json_kind"] for i in range(len(bodies))] == [None, None, None, None, "object"]
     assert sorted(by_id(ops.valid_payloads(frame(spark, bodies)))) == [4]

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from ludica.plans import cleaning, history_reports, recommendations, worklists
+from ludica.plans import cleaning, history_reports, monitoring, recommendations, worklists
 
 CASES = [
     (worklists.known_app_ids, worklists.KNOWN_APP_IDS_SQL),
@@ -33,6 +33,9 @@ CASES = [
     (recommendations.build_vocabulary, recommendations.BUILD_VOCABULARY_SQL),
     (recommendations.idf_weights, recommendations.IDF_WEIGHTS_SQL),
     (recommendations.tfidf_vectors, recommendations.TFIDF_VECTORS_SQL),
+    (monitoring.catalog_trends, monitoring.CATALOG_TRENDS_SQL),
+    (monitoring.requests_to_retry, monitoring.REQUESTS_TO_RETRY_SQL),
+    (monitoring.reconcile_daily_loads, monitoring.RECONCILE_DAILY_LOADS_SQL),
 ]
 
 
