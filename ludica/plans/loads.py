@@ -196,6 +196,28 @@ def load_staging_day(spark: SparkSession, tables: str, day: dt.date = dt.date(20
     return store.read_staging(spark, ws.staging)
 
 
+def stage_landed_days(spark: SparkSession, clean_zone: str, staging: str, days: list[dt.date]) -> DataFrame:
+    """Load the clean zone's files of the given days into the staging table, with whatever new fields they bring.
+
+    The files alone say which fields are new and of what type; those are added
+    to the table, whose other columns keep their types. All days are read and
+    written together. A day then holds exactly its files' records, or none, so
+    loading it again changes nothing; other days stay as they are. A value that
+    a column's type can't hold fails the load before anything is replaced.
+    """
+    landed = zones.days_with_records(spark, clean_zone, days)
+    schema = store.add_staging_columns(
+        spark, staging, zones.new_fields(spark, clean_zone, landed, store.staging_schema(spark, staging)))
+    if landed:
+        rows = zones.read_zone(spark, clean_zone, schema, landed[0], landed[-1])
+        store.replace_staging_days(spark, staging, rows.where(F.col("load_date").isin(landed)))
+    nothing = spark.createDataFrame([], STAGING_SCHEMA)
+    for day in zones.stored_days(spark, staging, min(days, default=dt.date.max), max(days, default=dt.date.min)):
+        if day in days and day not in landed:
+            store.replace_staging_day(spark, staging, day, nothing)
+    return store.read_staging(spark, staging)
+
+
 def write_history_layout(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Store the history by valid_from day, clustered by appid; returns the published table."""
     ws = _workspace(spark, "history-layout", work_dir)

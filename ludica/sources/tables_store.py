@@ -2,6 +2,8 @@
 
 Staging is partitioned by ``load_date``; loading a day replaces only that
 day's partition (dynamic partition overwrite), so a rerun never doubles rows.
+Its columns are stored beside it. They only ever grow, so rows written before a
+column was added read it as NULL, and no reader has to look into every file.
 
 History is kept as immutable versions: ``<root>/v=<id>/`` folders, each the
 whole table partitioned by ``valid_from`` and sorted by ``appid`` within each
@@ -13,16 +15,19 @@ time-ordered, so no version folder is ever rewritten while it is read.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludica.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from ludica.sources import fs
 
 PUBLISHED = "_PUBLISHED"
+COLUMNS_FILE = "_columns-"
 
 
 def create_staging_table(spark: SparkSession, root: str) -> None:
@@ -31,26 +36,44 @@ def create_staging_table(spark: SparkSession, root: str) -> None:
         spark.createDataFrame([], STAGING_SCHEMA).write.mode("overwrite").partitionBy("load_date").parquet(root)
 
 
-def read_staging(spark: SparkSession, root: str, merge_schema: bool = False) -> DataFrame:
-    if merge_schema:
-        df = spark.read.option("mergeSchema", "true").parquet(root)
-    else:
-        df = spark.read.schema(STAGING_SCHEMA).parquet(root)
-    extra = [c for c in df.columns if c not in STAGING_COLUMNS]
-    return df.select(*STAGING_COLUMNS, *extra)
+def staging_schema(spark: SparkSession, root: str) -> T.StructType:
+    """The staging table's columns: the typed catalog record and whatever was added since, in that order."""
+    stored = [f for f in fs.list_files(spark, root) if f.startswith(COLUMNS_FILE) and f.endswith(".json")]
+    return T.StructType.fromJson(json.loads(fs.read_text(spark, f"{root}/{stored[-1]}"))) if stored else STAGING_SCHEMA
 
 
-def replace_staging_days(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Write ``rows`` as the staging partitions of their load dates, replacing what those days held."""
+def add_staging_columns(spark: SparkSession, root: str, fields: list[T.StructField]) -> T.StructType:
+    """Add the columns that the staging table lacks; those it has keep their names and types."""
     create_staging_table(spark, root)
-    (rows.select(*STAGING_COLUMNS, *[c for c in rows.columns if c not in STAGING_COLUMNS])
+    schema = staging_schema(spark, root)
+    new = [T.StructField(f.name, f.dataType, True) for f in fields if f.name not in schema.names]
+    if not new:
+        return schema
+    wider = T.StructType([*schema.fields, *new])
+    # Newer column lists sort after older ones and never replace them.
+    fs.write_text(spark, f"{root}/{COLUMNS_FILE}{len(wider.fields):06d}.json", wider.json())
+    return wider
+
+
+def read_staging(spark: SparkSession, root: str) -> DataFrame:
+    schema = staging_schema(spark, root)
+    return spark.read.schema(schema).parquet(root).select(*schema.names)
+
+
+def replace_staging_days(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Write ``rows`` as the staging partitions of their load dates, replacing what those days held.
+
+    Further columns of ``rows`` are added to the table.
+    """
+    schema = add_staging_columns(spark, root, rows.schema.fields)
+    (rows.select(*[c for c in schema.names if c in rows.columns])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(root))
 
 
 def append_staging_evolving(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Append rows that may carry new columns; readers merge schemas, older rows read them as NULL."""
-    create_staging_table(spark, root)
+    """Append rows that may carry new columns; older rows read them as NULL."""
+    add_staging_columns(spark, root, rows.schema.fields)
     rows.write.mode("append").partitionBy("load_date").parquet(root)
 
 

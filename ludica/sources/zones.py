@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludica.schemas import RAW_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from ludica.sources import fs
@@ -67,6 +68,41 @@ def read_raw_zone(spark: SparkSession, root: str, day: dt.date, day_to: dt.date
     return read_zone(spark, root, RAW_SCHEMA, day, day_to)
 
 
+def new_fields(spark: SparkSession, root: str, days: list[dt.date], known: T.StructType) -> list[T.StructField]:
+    """Fields in the days' files that ``known`` lacks, with the types their values show, in order of first appearance.
+
+    That is the first day, then the first place in a line, then the name.
+
+    A field that is null wherever it appears is not new yet, as nothing shows
+    its type. Numbers that are whole on one day and broken on another make one
+    field that holds both. Names that differ from a known one by case alone
+    can't be told apart in SQL, so they fail.
+    """
+    if not days:
+        return []
+    folders = [f"{root}/load_date={day.isoformat()}" for day in days]
+    found = (spark.read.option("mode", "FAILFAST").option("dropFieldIfAllNull", "true").json(folders)
+             .schema.fields)
+    new = {f.name: f for f in found if f.name not in known.names}
+    clashing = {n.lower() for n in known.names} & {n.lower() for n in new}
+    if clashing:
+        raise ValueError(f"landed fields differ from columns by case alone: {sorted(clashing)}")
+    if len(new) < 2:
+        return list(new.values())
+    places = (spark.read.text(root).where(F.col("load_date").isin(days))
+              .select("load_date", F.posexplode(F.json_object_keys("value")).alias("place", "name"))
+              .where(F.col("name").isin(*new)).groupBy("name").agg(F.min(F.struct("load_date", "place")).alias("first")))
+    return [new[row["name"]] for row in places.orderBy("first", "name").collect()]
+
+
+def days_with_records(spark: SparkSession, root: str, days: list[dt.date]) -> list[dt.date]:
+    """Those of the days for which the zone holds a line."""
+    if not set(days) & set(stored_days(spark, root, min(days, default=dt.date.max), max(days, default=dt.date.min))):
+        return []
+    lines = spark.read.text(root).where(F.col("load_date").isin(days) & (F.trim("value") != ""))
+    return sorted(row[0] for row in lines.select("load_date").distinct().collect())
+
+
 def stored_days(spark: SparkSession, root: str, day_from: dt.date, day_to: dt.date) -> list[dt.date]:
     """Days in [day_from, day_to] that have a folder in a zone."""
     days = [dt.date.fromisoformat(name.removeprefix("load_date=")) for name in fs.list_dirs(spark, root)

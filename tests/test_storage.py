@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ludica.operators import payloads as pops
@@ -68,11 +70,49 @@ def test_staging_day_replace_and_evolve(spark):
     assert sorted(r["appid"] for r in store.read_staging(spark, root).collect()) == [1, 3]
     extra = staging_rows(spark, [{"appid": 4, "load_date": day(21)}]).withColumn("userscore", F.lit(7).cast("bigint"))
     store.append_staging_evolving(spark, root, extra)
-    merged = store.read_staging(spark, root, merge_schema=True)
+    merged = store.read_staging(spark, root)
     assert merged.columns[-2:] == ["load_date", "userscore"]
     assert {r["appid"]: r["userscore"] for r in merged.collect()} == {1: None, 3: None, 4: 7}
 
 
+def land(root, date, lines):
+    """Made-up cleaned records as they land: JSON lines in the day's folder."""
+    folder = Path(root) / f"load_date={date.isoformat()}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / "part-0.json").write_text("".join(json.dumps(line) + "\n" for line in lines))
+
+
+def test_landed_files_bring_their_own_fields(spark):
+    clean, staging = scratch() + "/clean", scratch() + "/staging"
+    store.replace_staging_days(spark, staging, staging_rows(spark, [
+        {"appid": 1, "load_date": day(1)}, {"appid": 1, "load_date": day(1)}, {"appid": 2, "load_date": day(2)},
+        {"appid": 3, "load_date": day(4)}]))
+    land(clean, day(2), [{"appid": 5, "price": 7, "name": "2025-01-01"}, {"appid": 5, "price": 7, "name": "2025-01-01"}])
+    # New fields of a day come by their first place in a line, then by name.
+    land(clean, day(3), [{"appid": 6, "votes": 3, "free": None, "late": None}, {"appid": 7, "free": True, "kinds": ["a"]}])
+    land(clean, day(5), [{"appid": 8, "votes": 2.5, "late": "x"}])
+    days = [day(2), day(3), day(4), day(5)]
+    for _ in range(2):
+        got = loads.stage_landed_days(spark, clean, staging, days)
+        assert got.columns == [*STAGING_COLUMNS, "free", "votes", "kinds", "late"]
+        assert dict(got.dtypes) | {"price": "double", "votes": "double", "free": "boolean", "kinds": "array<string>"} == dict(got.dtypes)
+        rows = sorted((r["load_date"].day, r["appid"], r["price"], r["votes"], r["free"], r["late"]) for r in got.collect())
+        assert rows == [(1, 1, 9.99, None, None, None), (1, 1, 9.99, None, None, None), (2, 5, 7.0, None, None, None),
+                        (2, 5, 7.0, None, None, None), (3, 6, None, 3.0, None, None), (3, 7, None, None, True, None),
+                        (5, 8, None, 2.5, None, "x")]
+    assert loads.stage_landed_days(spark, clean, staging, []).count() == 7
+
+
+def test_landed_values_of_a_wrong_type_leave_the_day_as_it_was(spark):
+    clean, staging = scratch() + "/clean", scratch() + "/staging"
+    store.replace_staging_days(spark, staging, staging_rows(spark, [{"appid": 1, "load_date": day(1)}]))
+    for line in ({"appid": "one"}, {"AppId": 1}):
+        land(clean, day(1), [line])
+        with pytest.raises(Exception):
+            loads.stage_landed_days(spark, clean, staging, [day(1)])
+        assert [r["appid"] for r in store.read_staging(spark, staging).collect()] == [1]
+
+
 def test_history_versions_publish_only_when_complete(spark):
     root = scratch() + "/history"
     assert store.read_history(spark, root).count() == 0
