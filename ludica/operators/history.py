@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ludica.functions.compare import changed_as_written, changed_null_safe, comparable, prefixed
 from ludica.schemas import ATTRIBUTE_COLUMNS, HISTORY_COLUMNS, STAGING_COLUMNS, TRACKED_COLUMNS
-from ludica.session import checkpoint_root
+from ludica.session import checkpoint_root, written_once
 
 DateLike = dt.date | str
 
@@ -191,6 +191,36 @@ def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: b
     share its start.
     """
     hist = history.select(*HISTORY_COLUMNS) if history_is_distinct else history_rows(history)
+    versions, replaced = _merged_versions(hist, staging)
+    return _without(hist, replaced).unionByName(versions)
+
+
+def merge_changes(history: DataFrame, staging: DataFrame) -> DataFrame:
+    """What :func:`merge_history` changes: the whole new history of each app that gets or loses a row.
+
+    Apps whose staged rows bring nothing new are left out, so what a day writes
+    grows with the apps that changed. ``history`` must be free of exact repeats.
+    """
+    staged_apps = staging.select(F.col("appid").alias("staged_app")).distinct()
+    own = written_once(history.select(*HISTORY_COLUMNS).join(
+        staged_apps, F.col("appid").eqNullSafe(F.col("staged_app")), "left_semi"), "staged-apps")
+    versions, replaced = _merged_versions(own, staging)
+    # Every replaced row has a version of its app that takes its place, if only an equal one.
+    merged = written_once(versions.join(replaced, F.col("appid") == F.col("r_appid"), "left").withColumn(
+        "kept", F.col("r_appid").isNotNull() & _version().eqNullSafe(F.col("r_version"))), "merged-apps")
+    changed = merged.where("NOT kept").select(F.col("appid").alias("changed_app")).distinct()
+    is_changed = F.col("appid").eqNullSafe(F.col("changed_app"))
+    rest = _without(own.join(changed, is_changed, "left_semi"), merged.select("r_appid", "r_version"))
+    return rest.unionByName(merged.join(changed, is_changed, "left_semi").select(*HISTORY_COLUMNS))
+
+
+def _without(hist: DataFrame, replaced: DataFrame) -> DataFrame:
+    same = (hist["appid"] == F.col("r_appid")) & _version(hist).eqNullSafe(F.col("r_version"))
+    return hist.join(replaced, same, "left_anti").select(*HISTORY_COLUMNS)
+
+
+def _merged_versions(hist: DataFrame, staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions that the staged rows lead to, and the stored ones they replace (r_appid, r_version)."""
     staged = dedupe_staging(staging.select(*STAGING_COLUMNS))
     latest = latest_versions(hist.join(staged.select("appid").distinct(), "appid", "left_semi"))
 
@@ -234,9 +264,7 @@ def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: b
     # The open latest version of every key with kept staged days is re-emitted
     # by the sequence above (unchanged, closed, or replaced in place).
     replaced = open_latest.select(F.col("appid").alias("r_appid"), _version(prefix="l_").alias("r_version"))
-    same = (hist["appid"] == F.col("r_appid")) & _version(hist).eqNullSafe(F.col("r_version"))
-    untouched = hist.join(replaced, same, "left_anti").select(*HISTORY_COLUMNS)
-    return untouched.unionByName(versions.select(*HISTORY_COLUMNS))
+    return versions.select(*HISTORY_COLUMNS), replaced
 
 
 def scd2_merge(history: DataFrame, staging: DataFrame, day: DateLike, history_is_distinct: bool = False) -> DataFrame:

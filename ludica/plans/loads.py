@@ -2,8 +2,8 @@
 
 Each job takes the folder of input tables and a work folder that holds its
 own tables (zones, staging, history versions). Runs are repeatable: a day's
-zone folders and staging partition are replaced, and history is published as
-a new version only after the merge has been written.
+zone folders and staging partition are replaced, and history is published only
+after the merge has been written, as the apps that it changed.
 """
 
 from __future__ import annotations
@@ -122,8 +122,7 @@ def daily_catalog_load(spark: SparkSession, tables: str, run_id: int = 3, work_d
     plan = plan_run(spark, tables, run, history.filter(F.col("valid_from") < F.lit(run.run_date)))
     plan = plan.select("appid").distinct().checkpoint(eager=True)
     staged = land_and_stage(spark, ws, day_payloads(spark, tables, run.run_date, plan), run.run_date)
-    merged = hops.merge_history(history, staged, history_is_distinct=True)
-    store.publish_history(spark, ws.history, merged)
+    store.publish_changes(spark, ws.history, hops.merge_changes(history, staged))
     return store.read_history(spark, ws.history)
 
 
@@ -154,14 +153,14 @@ def catalog_backfill(spark: SparkSession, tables: str, work_dir: str | None = No
 
 
 def daily_history_replay(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the staged days one at a time in date order, publishing each day's history before the next."""
+    """Merge the staged days one at a time in date order, publishing what each changes before the next."""
     ws = _workspace(spark, "replay", work_dir)
     staging = read_table(spark, tables, "catalog_staging")
     seed_history(spark, ws, hops.history_rows(read_table(spark, tables, "catalog_history")))
     days = [r[0] for r in staging.select("load_date").distinct().orderBy("load_date").collect()]
     for day in days:
         current = store.read_history(spark, ws.history)
-        store.publish_history(spark, ws.history, hops.scd2_merge(current, staging, day, history_is_distinct=True))
+        store.publish_changes(spark, ws.history, hops.merge_changes(current, hops.staged_day(staging, day)))
     return store.read_history(spark, ws.history)
 
 

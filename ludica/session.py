@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on.
 REQUIRED_CONF = {
@@ -70,3 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one job's tables and zones."""
     return f"{checkpoint_root(spark)}/ludica-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(frame: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to shared storage and read it back.
+
+    Unlike a checkpoint it is computed once, and Spark knows its true size. The
+    folder goes when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_work_dir(spark, label)
+    frame.write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)

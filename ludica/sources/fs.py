@@ -54,6 +54,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(draft, p)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs_path(spark, path)

@@ -7,10 +7,15 @@ column was added read it as NULL, and no reader has to look into every file.
 
 History is kept as immutable versions: ``<root>/v=<id>/`` folders, each the
 whole table partitioned by ``valid_from`` and sorted by ``appid`` within each
-file. A version is published by a ``_PUBLISHED`` marker written only after its
-files are committed; readers take the newest published version, so a failed
-or stopped writer leaves readers on the previous version. Version ids are
-time-ordered, so no version folder is ever rewritten while it is read.
+file. Between versions, a merge writes only the apps that it changes: the whole
+new history of each, under ``<root>/changes/change=<id>/``. Readers take an
+app's rows from the last change that holds it, or else from the version. When
+the changes have grown to a share of the version, they are folded into a new one.
+
+Versions and changes are published by a ``_PUBLISHED`` marker written only after
+their files are committed, so a failed or stopped writer leaves readers where
+they were. Ids are time-ordered, so no folder is ever rewritten while it is
+read. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from ludica.sources import fs
 
 PUBLISHED = "_PUBLISHED"
 COLUMNS_FILE = "_columns-"
+# Changes are folded into a new version once they hold this share of its bytes, or are this many.
+FOLD_SHARE, FOLD_CHANGES = 0.5, 30
 
 
 def create_staging_table(spark: SparkSession, root: str) -> None:
@@ -77,18 +84,29 @@ def append_staging_evolving(spark: SparkSession, root: str, rows: DataFrame) ->
     rows.write.mode("append").partitionBy("load_date").parquet(root)
 
 
-def _version_dirs(spark: SparkSession, root: str) -> list[str]:
-    return [d for d in fs.list_dirs(spark, root) if d.startswith("v=")]
-
-
 def published_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published history version, or None."""
-    for name in reversed(_version_dirs(spark, root)):
-        if fs.exists(spark, f"{root}/{name}/{PUBLISHED}"):
+    for name in reversed(fs.list_dirs(spark, root)):
+        if name.startswith("v=") and fs.exists(spark, f"{root}/{name}/{PUBLISHED}"):
             return f"{root}/{name}"
     return None
 
 
+def published_changes(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the changes published since the newest version, oldest first."""
+    version = published_version(spark, root)
+    since = version.rsplit("=", 1)[1] if version else ""
+    return [f"{root}/changes/{name}" for name in fs.list_dirs(spark, f"{root}/changes")
+            if name.partition("=")[2] > since and fs.exists(spark, f"{root}/changes/{name}/{PUBLISHED}")]
+
+
+def _new_id(spark: SparkSession, root: str) -> str:
+    """An id that sorts after those of everything published, whatever the clock says."""
+    published = [path.rsplit("=", 1)[1] for path in (published_version(spark, root), *published_changes(spark, root)) if path]
+    latest = max((int(name.split("-")[0]) for name in published), default=0)
+    return f"{max(int(time.time() * 1000), latest + 1):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def read_history(spark: SparkSession, root: str, active_only: bool = False) -> DataFrame:
     """The published history, closed versions included unless ``active_only``.
 
@@ -98,6 +116,14 @@ def read_history(spark: SparkSession, root: str, active_only: bool = False) -> D
     if path is None:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     history = spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+    changes = published_changes(spark, root)
+    if changes:
+        changed = (spark.read.schema(T.StructType([*HISTORY_SCHEMA.fields, T.StructField("change", T.StringType())]))
+                   .option("basePath", f"{root}/changes").parquet(*changes))
+        last = changed.groupBy(F.col("appid").alias("changed_app")).agg(F.max("change").alias("last_change"))
+        own = F.col("appid").eqNullSafe(F.col("changed_app"))
+        history = history.join(last, own, "left_anti").unionByName(
+            changed.join(last, own & (F.col("change") == F.col("last_change")), "left_semi").select(*HISTORY_COLUMNS))
     return history.filter(F.col("is_active")) if active_only else history
 
 
@@ -115,8 +141,7 @@ def publish_history(spark: SparkSession, root: str, history: DataFrame, partitio
     ranges, which lookups by date and id skip by. The marker is written after
     the job commits.
     """
-    version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root}/{version}"
+    path = f"{root}/v={_new_id(spark, root)}"
     ranges = (partitions, "valid_from", "appid") if partitions else ("valid_from", "appid")
     laid_out = (history.select(*HISTORY_COLUMNS).repartitionByRange(*ranges)
                 .sortWithinPartitions("valid_from", "appid"))
@@ -125,6 +150,26 @@ def publish_history(spark: SparkSession, root: str, history: DataFrame, partitio
     return path
 
 
+def publish_changes(spark: SparkSession, root: str, changes: DataFrame) -> None:
+    """Publish the whole new history of some apps; all others stay as they are.
+
+    What is written grows with the changed apps. From time to time the changes
+    are folded into a new version, which costs no more than a fixed multiple of
+    writing them.
+    """
+    create_history_table(spark, root)
+    path = f"{root}/changes/change={_new_id(spark, root)}"
+    (changes.select(*HISTORY_COLUMNS).hint("rebalance", "appid").sortWithinPartitions("appid", "valid_from")
+     .write.mode("errorifexists").parquet(path))
+    if spark.read.schema(HISTORY_SCHEMA).parquet(path).isEmpty():
+        return
+    fs.touch(spark, f"{path}/{PUBLISHED}")
+    pending = published_changes(spark, root)
+    held = sum(fs.total_bytes(spark, change) for change in pending)
+    if len(pending) >= FOLD_CHANGES or held >= FOLD_SHARE * fs.total_bytes(spark, published_version(spark, root)):
+        publish_history(spark, root, read_history(spark, root))
+
+
 def replace_staging_day(spark: SparkSession, root: str, day, rows: DataFrame) -> None:
     """Replace the staging partition of ``day`` with ``rows``, even when there are none."""
     create_staging_table(spark, root)

@@ -53,3 +53,14 @@ def test_all_days_at_once_equals_day_by_day(spark, hist, staged):
     for appid in set(opened):
         if open_before.get(appid, 0) <= 1:
             assert opened.count(appid) == 1, appid
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck),
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(hist=st.lists(history_row, max_size=4), staged=st.lists(staged_row, min_size=1, max_size=8))
+def test_changed_apps_and_the_rest_are_the_merged_history(spark, hist, staged):
+    old = spark.createDataFrame(ops.history_rows(_history(spark, hist)).collect(), empty_history(spark).schema)
+    staging = staging_rows(spark, staged)
+    changes = _rows(ops.merge_changes(old, staging))
+    changed = {row[0] for row in changes}
+    assert sorted(changes + [row for row in _rows(old) if row[0] not in changed]) == _rows(ops.merge_history(old, staging))

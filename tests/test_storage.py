@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ludica.operators import history as hops
 from ludica.operators import payloads as pops
 from ludica.plans import loads
 from ludica.schemas import STAGING_COLUMNS
@@ -127,6 +128,31 @@ def test_history_versions_publish_only_when_complete(spark):
     assert dt.date(2025, 7, 3) in {r["valid_from"] for r in back.collect()}
 
 
+def test_a_day_writes_only_the_apps_it_changes(spark, monkeypatch):
+    root = scratch() + "/history"
+    start = history_rows(spark, [{"appid": a, "valid_from": day(1), "price": 1.0} for a in range(1, 40)])
+    store.publish_history(spark, root, start)
+    monkeypatch.setattr(store, "FOLD_SHARE", 1000)
+    monkeypatch.setattr(store, "FOLD_CHANGES", 3)
+    expected = start
+    # Two apps get another price and one is new; then nothing changes; then one of them changes again.
+    for date, prices, written in ((3, {1: 2.0, 2: 2.0, 3: 1.0, 99: 5.0}, {1, 2, 99}), (4, {1: 2.0, 5: 1.0}, None), (5, {1: 3.0}, {1})):
+        staged = staging_rows(spark, [{"appid": a, "price": p, "load_date": day(date)} for a, p in prices.items()])
+        before = store.published_changes(spark, root)
+        store.publish_changes(spark, root, hops.merge_changes(store.read_history(spark, root), staged))
+        new = [path for path in store.published_changes(spark, root) if path not in before]
+        assert [{r["appid"] for r in spark.read.parquet(path).collect()} for path in new] == ([written] if written else [])
+        expected = hops.merge_history(expected, staged)
+        got = store.read_history(spark, root)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert store.read_history(spark, root, active_only=True).count() == 40
+    version = store.published_version(spark, root)
+    store.publish_changes(spark, root, history_rows(spark, [{"appid": 7, "valid_from": day(6)}]))
+    assert store.published_version(spark, root) != version and store.published_changes(spark, root) == []
+    got = {(r["appid"], r["valid_from"]) for r in store.read_history(spark, root).collect()}
+    assert got == {(r["appid"], r["valid_from"]) for r in expected.where("appid <> 7").collect()} | {(7, day(6))}
+
+
 def test_day_replacement_empties_a_day(spark):
     work = scratch()
     rows = staging_rows(spark, [{"appid": 1, "load_date": day(20)}, {"appid": 2, "load_date": day(21)}])
