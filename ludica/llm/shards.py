@@ -19,9 +19,9 @@ WEIGHTS = np.array([1, 0.1, 0.01])
 # Groups above this share of all bytes, words or rows are placed first, in one
 # list of at most three times the inverse.
 LARGE_SHARE = 1 / 4096
-# A group may fill this part of a shard; a larger one is split by document.
-MOST_OF_SHARD = 1 / 8
-# Split groups have at least so many documents a piece; fewer would come out uneven.
+# A group that fits no shard is split by document into pieces that fill this part of one,
+# but have at least so many documents; fewer would come out uneven.
+PIECE_OF_SHARD = 1 / 8
 PIECE_ROWS = 32
 # Rows dealt out by one task.
 TASK_ROWS = 200_000
@@ -46,12 +46,32 @@ def place_groups(measures: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return shards
 
 
+def place_large_groups(measures: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
+    """Shards of each large group's pieces: one piece if the group fits any shard as a whole.
+
+    ``room`` (shards x measures) is reduced in place.
+    """
+    capacity = np.maximum(room.mean(axis=0), 1)
+    chosen: list[np.ndarray] = [np.zeros(0, np.int32)] * len(measures)
+    for group in np.argsort(-((measures / capacity) @ WEIGHTS), kind="stable"):
+        size = measures[group]
+        fits = (room >= size).all(axis=1)
+        if fits.any():
+            shard = int(np.argmax(np.where(fits, (room / capacity) @ (WEIGHTS * size / capacity), -np.inf)))
+            room[shard] -= size
+            chosen[group] = np.array([shard], np.int32)
+        else:
+            pieces = int(max(1, min(size[2] // PIECE_ROWS, np.ceil((size / capacity).max() / PIECE_OF_SHARD))))
+            chosen[group] = place_groups(np.tile(size / pieces, (pieces, 1)), room)
+    return chosen
+
+
 def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): shards with nearly equal bytes, words and rows.
 
     ``size`` is the text's UTF-8 bytes plus 1 (a null text has none). Equal texts
-    stay in one shard unless they would fill an eighth of it and are many; such
-    a group is split by ``doc_id``. The few groups that are large against the whole corpus
+    stay in one shard if any has room for all of them; otherwise the group is
+    split by ``doc_id``. The few groups that are large against the whole corpus
     are placed first; the others are dealt to tasks, each of which fills its part
     of what the shards have left. ``slot`` numbers a shard's documents from 0.
     Only ``doc_id`` and ``text`` are read; an empty table gives no rows.
@@ -70,14 +90,9 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     # At most three groups per LARGE_SHARE can pass.
     large = groups.where(is_large).orderBy("same").toPandas()
     room = np.tile(total / shards, (shards, 1))
-    share = (large[list(MEASURES)].to_numpy(np.float64) / np.maximum(total / shards, 1)).max(axis=1, initial=0)
-    most = large["rows"].to_numpy(np.int64) // PIECE_ROWS
-    pieces = np.maximum(1, np.minimum(most, np.ceil(share / MOST_OF_SHARD))).astype(int)
-    parts = large.loc[large.index.repeat(pieces)].reset_index(drop=True)
-    part_shards = place_groups(parts[list(MEASURES)].to_numpy(np.float64) / np.repeat(pieces, pieces)[:, None], room)
+    placed_large = place_large_groups(large[list(MEASURES)].to_numpy(np.float64), room)
     fixed = spark.createDataFrame(
-        [(int(same), [int(s) for s in chosen]) for same, chosen in
-         zip(large["same"], np.split(part_shards, np.cumsum(pieces)[:-1]))] if len(large) else [],
+        [(int(same), chosen.tolist()) for same, chosen in zip(large["same"], placed_large)],
         "fixed_same long, fixed array<int>")
     part = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1))), F.size("fixed")).cast("int")
     dealt = (items.join(F.broadcast(fixed), F.col("same") == F.col("fixed_same"), "left")

@@ -85,6 +85,15 @@ def test_a_group_larger_than_its_share_is_split(spark):
     assert len(sums) == 4 and max(sums) < 1.4 * min(sums)
 
 
+def test_a_group_that_fits_a_shard_stays_whole(spark):
+    texts = [prose(i, 40) for i in range(4000)] + [prose(9999, 40)] * 100 + [None] * 90 + [prose(10001, 40)] * 110
+    got = shards.shard_documents(documents(spark, texts)).collect()
+    for start, end in ((4000, 4100), (4100, 4190), (4190, 4300)):
+        assert len({r["shard"] for r in got if start <= r["doc_id"] < end}) == 1
+    sizes = np.bincount([r["shard"] for r in got], [r["size"] for r in got])
+    assert len(sizes) == 16 and sizes.max() < 1.02 * sizes.min()
+
+
 def test_secrets_have_exact_places(spark):
     # Invented credentials.
     texts = ['é token = "04dbebab91ab85687d33eeaaf9ac" x', "secret=token:abcdefgh", "PASSWORD:abc api_key='abcdef'",
