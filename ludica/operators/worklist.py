@@ -12,16 +12,19 @@ never puts a whole run into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.operators.app_list import list_runs, valid_app_list, valid_pages
 from ludica.operators.numbering import number_rows
+from ludica.session import written_once
 
 PROBE_SIZE = 100
 KEEP_FACTOR = 1.5
 REFRESH_FRACTION = 0.01
 BATCH_SIZE = 200
+# Drops all but the highest 12 bits of a hash, which leaves 4,096 bars in its order.
+_BAR_SHIFT = 52
 
 
 def valid_payload_keys(valid: DataFrame) -> DataFrame:
@@ -115,6 +118,14 @@ def _refresh_from(listed: DataFrame, pages: DataFrame, history: DataFrame, fract
         "run_id", F.floor(F.col("known").cast("double") * F.lit(float(fraction))).alias("quota"))
     runs = list_runs(pages)
     keyed = listed.join(runs, "run_id").withColumn("h", F.xxhash64("appid", "list_date"))
+    # A histogram of the hashes shows how far the quota reaches, so only the lowest ones are sorted.
+    keyed = keyed.withColumn("bar", F.shiftright("h", _BAR_SHIFT))
+    bars = keyed.groupBy("run_id", "bar").agg(F.count("*").alias("n"))
+    lower = Window.partitionBy("run_id").orderBy("bar").rowsBetween(Window.unboundedPreceding, -1)
+    reach = (bars.withColumn("before", F.coalesce(F.sum("n").over(lower), F.lit(0))).join(quota, "run_id")
+             .where("before < quota").groupBy("run_id").agg(F.max("bar").alias("last")))
+    # One row per run.
+    keyed = keyed.join(F.broadcast(reach), "run_id").where("bar <= last").drop("bar", "last")
     ranked = number_rows(keyed, ["run_id"], [F.col("h"), F.col("appid")], name="r")
     return ranked.join(quota, "run_id").filter(F.col("r") < F.col("quota")).select("run_id", "appid", "r")
 
@@ -126,7 +137,7 @@ def refresh_sample(app_lists: DataFrame, valid: DataFrame, history: DataFrame,
     The choice is repeatable for the same inputs and rotates from day to day.
     """
     pages = valid_pages(app_lists)
-    listed = _known_listed_from(_truncated_with_known(app_lists, valid, history, pages))
+    listed = written_once(_known_listed_from(_truncated_with_known(app_lists, valid, history, pages)), "known-listed")
     return _refresh_from(listed, pages, history, fraction)
 
 

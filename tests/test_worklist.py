@@ -70,6 +70,18 @@ def _plan_inputs(spark, known_ids, max_apps=None):
     return al, v, hist, runs
 
 
+def test_refreshes_are_the_lowest_hashes(spark):
+    listed = {1: list(range(1, 3001)), 2: list(range(2000, 2003)), 3: list(range(5000, 6000))}
+    history = history_rows(spark, [{"appid": a, "valid_from": LIST_DAY - dt.timedelta(1)} for a in range(1, 4001)])
+    app_lists, usable = lists(spark, listed), valid(spark, range(1, 3001))
+    got = worklist.refresh_sample(app_lists, usable, history).select("run_id", "appid")
+    known = worklist.known_listed_ids(app_lists, usable, history)
+    lowest = Window.partitionBy("run_id").orderBy(F.xxhash64("appid", F.lit(LIST_DAY)), "appid")
+    expected = known.withColumn("r", F.row_number().over(lowest)).where("r <= 40").drop("r")
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.collect()}
+    assert got.groupBy("run_id").count().orderBy("run_id").collect() == [(1, 40), (2, 3)]
+
+
 def test_plan_new_then_refresh(spark):
     al, v, hist, runs = _plan_inputs(spark, range(1, 251))
     plan = worklist.plan_work_list(al, v, hist, runs).orderBy("seq").collect()
