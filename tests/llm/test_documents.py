@@ -86,7 +86,7 @@ def test_a_group_larger_than_its_share_is_split(spark):
 
 
 def test_a_group_that_fits_a_shard_stays_whole(spark):
-    texts = [prose(i, 40) for i in range(4000)] + [prose(9999, 40)] * 100 + [None] * 90 + [prose(10001, 40)] * 110
+    texts = [f"{prose(i, 40)} {i}" for i in range(4000)] + [prose(9999, 40)] * 100 + [None] * 90 + [prose(10001, 40)] * 110
     got = shards.shard_documents(documents(spark, texts)).collect()
     for start, end in ((4000, 4100), (4100, 4190), (4190, 4300)):
         assert len({r["shard"] for r in got if start <= r["doc_id"] < end}) == 1
