@@ -19,6 +19,10 @@ BOILERPLATE = (
     "log in to", "privacy policy", "released under the", "sign up for", "subscribe to", "terms of service",
     "terms of use",
 )
+# A longer line is a paragraph that only mentions such a phrase.
+MOST_BOILERPLATE_WORDS = 30
+# Stops of scripts beyond ASCII.
+WIDE_STOPS = "[\u060c\u061b\u061f\u06d4\u0964\u0589\u1362\u2026\u3001\u3002\uff01\uff0c\uff0e\uff1a\uff1b\uff1f]"
 FEWEST_WORDS = 50
 # Percentages of a document's words.
 MOST_REPEATED_WORDS = 50
@@ -35,7 +39,7 @@ def failing_lines(lines: Lines, texts: pa.Array) -> np.ndarray:
       exclamation mark in two words;
     - navigation: a bar between every three words or fewer, or more than one
       character in ten a symbol;
-    - boilerplate: a phrase of ``BOILERPLATE``;
+    - boilerplate: a phrase of ``BOILERPLATE`` in a line of thirty words or fewer;
     - more than half of the words repeat the word before.
     """
     counts, words = lines.counts, lines.words
@@ -45,8 +49,10 @@ def failing_lines(lines: Lines, texts: pa.Array) -> np.ndarray:
     marked = 10 * counts["symbols"] > counts["characters"]
     stuck = (words >= 4) & (2 * counts["repeated"] > words)
     split = pc.split_pattern(pc.fill_null(texts, ""), "\n").flatten()
-    phrase = pc.match_substring_regex(split, "|".join(BOILERPLATE), ignore_case=True)
-    return (words > 0) & (unstopped | crying | barred | marked | stuck | phrase.to_numpy(zero_copy_only=False))
+    phrase = pc.match_substring_regex(split, "|".join(BOILERPLATE), ignore_case=True).to_numpy(zero_copy_only=False)
+    long = np.flatnonzero(unstopped)
+    unstopped[long] = ~pc.match_substring_regex(split.take(pa.array(long)), WIDE_STOPS).to_numpy(zero_copy_only=False)
+    return (words > 0) & (unstopped | crying | barred | marked | stuck | (phrase & (words <= MOST_BOILERPLATE_WORDS)))
 
 
 def _later_copies(groups: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KNOWN = f"(?:{ASSIGN})|{ACCESS}|{HEX}"
 SHORTEST_VALUE = 6
+SHORTEST_RANDOM = 20
 
 # Unbroken strings that the Markov models judge, and those that serve as samples of ordinary ones.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
@@ -28,6 +29,9 @@ SAMPLED = r"[A-Za-z0-9+/_=-]{12,}"
 # Nearly all secrets of unknown shape have a letter right after a digit; as samples they would pass for ordinary.
 MIXED = r"[0-9][A-Za-z]"
 
+# Names of things, as random as secrets but made to be shown.
+UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}(?![0-9a-z])"
+
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 # The group of every place in the alphabet: others, small letters, capitals, digits and signs.
 GROUPS = [0] + [1] * 26 + [2] * 26 + [3] * 10 + [4] * 5
@@ -118,6 +122,14 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return total / (F.length(value) - 1)
 
 
+def _random_spans(candidates: Column, ratios: list[float]) -> Column:
+    """Candidates that read like random characters once UUIDs are taken out of them."""
+    def is_random(span: Column) -> Column:
+        rest = F.regexp_replace(span["value"], UUID, "")
+        return (F.length(rest) >= SHORTEST_RANDOM) & (randomness(rest, ratios) >= LEAST_RATIO)
+    return F.filter(candidates, is_random)
+
+
 def ordinary_strings(text: Column) -> Column:
     """Long strings outside the known credentials, with their digits and signs, but for ``MIXED`` ones."""
     found = F.regexp_extract_all(F.regexp_replace(text, KNOWN, " "), F.lit(SAMPLED), F.lit(0))
@@ -145,7 +157,7 @@ def scan(documents: DataFrame, samples: DataFrame | None = None) -> DataFrame:
                                      _spans(text, CANDIDATE, 3).alias("candidates"),
                                      ordinary_strings(text).alias("ordinary")), "secret-candidates")
     ratios = markov_ratios(corpus_samples(scanned) if samples is None else samples)
-    random = F.filter("candidates", lambda s: randomness(s["value"], ratios) >= LEAST_RATIO)
+    random = _random_spans(F.col("candidates"), ratios)
     return scanned.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
@@ -157,7 +169,7 @@ def mask_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     ratios = markov_ratios(corpus_samples(saved(
         documents.select(known_spans(text).alias("known"), ordinary_strings(text).alias("ordinary")), "secret-samples")))
-    random = F.filter(_spans(text, CANDIDATE, 3), lambda s: randomness(s["value"], ratios) >= LEAST_RATIO)
+    random = _random_spans(_spans(text, CANDIDATE, 3), ratios)
 
     def cut(so_far: Column, span: Column) -> Column:
         before = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])

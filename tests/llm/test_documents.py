@@ -124,7 +124,8 @@ def test_underlines_dates_and_numbers_are_no_secrets(spark):
     alphabet = np.array(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
     keys = ["".join(draws.choice(alphabet, 32)) for _ in range(60)]
     plain = ["=" * 20, "-" * 40, "978-0-306-40615-7-2024", "2024-05-12-meeting-notes", "2024-05-12/2024-06-13",
-             "docs/2024/05/12/summary", "1234567890123456789012"]
+             "docs/2024/05/12/summary", "1234567890123456789012", "see 9f1c2e77-03ab-4d5e-8b1a-6c0d9e2f4a71.",
+             "runs/0b7e4c12-9d3f-4a68-b5e0-1f2a3b4c5d6e/log", "id=E3B0C442-98FC-1C14-9AFB-F4C8996FB924"]
     names = [f"{a}_{b}_value" for a in ("reader", "window", "column") for b in ("number", "offset", "schema")]
     texts = plain + [f"token = {key}" for key in keys[:40]] + names * 20 + keys[40:]
     masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(documents(spark, texts)).collect()}
@@ -207,6 +208,15 @@ def test_line_rules_count_like_plain_python(spark):
         assert row["base_failed"] == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
+def test_paragraphs_may_mention_phrases_and_use_their_own_stops(spark):
+    mention = f"{prose(1, 40)}, then log in to see more. {prose(2, 30)}."
+    arabic = " ".join(f"\u0643\u062a\u0627\u0628{chr(0x627 + i % 20)}{chr(0x627 + i // 20)}"
+                      for i in range(60)) + "\u06d4"
+    texts = [mention, arabic, arabic[:-1], "\n".join(["Log in to see more."] * 3 + [f"Subscribe to list {i} today" for i in range(12)])]
+    kept = {r["doc_id"]: r["kept"] for r in line_cleaning.judge_documents(documents(spark, texts)).collect()}
+    assert kept == {0: True, 1: True, 2: False, 3: False}
+
+
 def test_near_copies_equal_all_pairs(spark):
     def print_of(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
