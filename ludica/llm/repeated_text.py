@@ -1,14 +1,13 @@
 """Removing long passages that a corpus repeats, byte for byte.
 
-The search follows prefix doubling: places in the texts are ranked by a short
-string, places of unique rank drop out, and the others are ranked again by a
-longer one until the strings reach the wanted length. Ranks are 64-bit names of
-strings, which Spark groups by sorting.
+Windows of the wanted length are compared in groups, so that far fewer rows than
+bytes are sorted, and places that prove unique drop out early. Strings are known
+by names made from a polynomial over their bytes, which need no ranking and cover
+any length at once. What counts as repeated agrees in two names of 64 bits.
 
-Neighbouring places share their ranks, so that far fewer rows than bytes are
-sorted. The windows of ``LENGTH`` bytes whose least eight-byte string is the same
+The windows of ``LENGTH`` bytes whose least eight-byte string is the same
 one form blocks of at most ``BLOCK`` windows; equal windows fall into blocks that
-agree in what all their windows share (the core). The rounds are:
+agree in what all their windows share (the core). The steps are:
 
 1. cores: a block with a unique core has no repeated window;
 2. blocks: if all blocks of a core are equal, all their windows are repeated;
@@ -44,10 +43,11 @@ _FACTOR = 0x9E3779B97F4A7C15
 class StringNames:
     """Names of any substrings of a byte buffer, from prefix sums of a polynomial modulo 2 ** 64."""
 
-    _letters = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    _letters = np.random.default_rng(5).integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     _powers = _inverses = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, letters: int = 0) -> None:
+        """``letters`` picks one of two sets of values for the bytes, and so one of two independent names."""
         kind = type(self)
         if len(kind._powers) <= len(data):
             steps = np.ones(len(data) + 1, np.uint64)
@@ -56,7 +56,7 @@ class StringNames:
             steps[1:] = pow(_FACTOR, -1, 1 << 64)
             kind._inverses = np.cumprod(steps)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self._letters[data] * self._powers[:len(data)], out=self._sums[1:])
+        np.cumsum(self._letters[letters][data] * self._powers[:len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         name = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
@@ -113,7 +113,7 @@ def _blocks(documents: DataFrame, length: int) -> DataFrame:
                  pa.array((first - bounds[text]) * BLOCK + last - first),
                  pa.array(names(core, core + length - BLOCK + 1).view(np.int64)),
                  pa.array(names(first, last + length).view(np.int64))], names=["key", "at", "core", "block"])
-    return documents.select("key", "text").mapInArrow(read, "key long, at long, core long, block long")
+    return documents.select("key", "text").mapInArrow(read, "key binary, at long, core long, block long")
 
 
 def _judged_blocks(blocks: DataFrame) -> DataFrame:
@@ -155,15 +155,17 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     lie in a string of ``length`` bytes (at least 2 * BLOCK) found more than once
     in the corpus; ``kept_sha256`` digests the remaining bytes. All copies lose
     the string, none is left over. Matches never cross documents. A null text is
-    empty, and repeated rows are copies of each other. Only ``doc_id`` and
+    empty, and repeated rows are copies of each other. An empty table gives no
+    rows. Only ``doc_id`` and
     ``text`` are read.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    # A digest, so that no two documents are ever taken for one; repeated rows share it, as they do their marks.
+    texts = texts.withColumn("key", F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"))))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([*_ARROW, ("key", pa.int64()), ("text", pa.string()), ("names", pa.list_(pa.int64())),
-                            ("places", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
+        schema = pa.schema([*_ARROW, ("key", pa.binary()), ("text", pa.string()), ("names", pa.list_(pa.int64())),
+                            ("others", pa.list_(pa.int64())), ("places", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
         for chunk in text_chunks(batches, most_bytes=TEXT_BYTES):
             data, bounds = flat_bytes(chunk.column("text"))
             rows = []
@@ -176,7 +178,8 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 if len(named):
                     sizes = more[named] + 1
                     place = np.repeat(first[named] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    row["names"] = StringNames(text)(place, place + length).view(np.int64)
+                    row["names"], row["others"] = (
+                        StringNames(text, letters)(place, place + length).view(np.int64) for letters in (0, 1))
                     # Windows of whole repeated blocks are there to compare with only.
                     row["places"] = np.where(np.repeat(kind[named] == OPENED, sizes), place, -1)
                 if (kind == OPENED).any():
@@ -198,12 +201,12 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append({"doc_id": row["doc_id"]} | _cut(data[bounds[i]:bounds[i + 1]], first, last + length))
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(_ARROW))
     marked = texts.join(_judged_blocks(_blocks(texts, length)), "key", "left").select("doc_id", "key", "text", "marks")
-    judged = saved(marked.mapInArrow(judge, _RESULT + ", key long, text string, names array<long>, "
-                                                      "places array<long>, marks array<long>"), "judged-texts")
-    windows = judged.select("key", F.explode(F.arrays_zip("names", "places")).alias("window"))
-    windows = windows.select("key", "window.names", "window.places")
-    again = windows.groupBy("names").count().where("count > 1").select("names")
-    found = (windows.where("places >= 0").join(again, "names").groupBy("key")
+    judged = saved(marked.mapInArrow(judge, _RESULT + ", key binary, text string, names array<long>, "
+                                                      "others array<long>, places array<long>, marks array<long>"), "judged-texts")
+    windows = judged.select("key", F.explode(F.arrays_zip("names", "others", "places")).alias("window"))
+    windows = windows.select("key", "window.names", "window.others", "window.places")
+    again = windows.groupBy("names", "others").count().where("count > 1").select("names", "others")
+    found = (windows.where("places >= 0").join(again, ["names", "others"]).groupBy("key")
              .agg(F.collect_set("places").alias("found")))
     waiting = (judged.where("text is not null").join(found, "key", "left")
                .select("doc_id", "text", "marks", "found").mapInArrow(finish, _RESULT))
