@@ -37,6 +37,8 @@ TEXT_BYTES = 1 << 20
 # equal blocks whose windows the opened ones are compared with.
 REPEATED, OPENED, COMPARED = 0, 1, 2
 
+# What marks and texts are matched by.
+_KEY = "struct<id:long,hash:int>"
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -113,7 +115,7 @@ def _blocks(documents: DataFrame, length: int) -> DataFrame:
                  pa.array((first - bounds[text]) * BLOCK + last - first),
                  pa.array(names(core, core + length - BLOCK + 1).view(np.int64)),
                  pa.array(names(first, last + length).view(np.int64))], names=["key", "at", "core", "block"])
-    return documents.select("key", "text").mapInArrow(read, "key binary, at long, core long, block long")
+    return documents.select("key", "text").mapInArrow(read, f"key {_KEY}, at long, core long, block long")
 
 
 def _judged_blocks(blocks: DataFrame) -> DataFrame:
@@ -160,11 +162,11 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     ``text`` are read.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    # A digest, so that no two documents are ever taken for one; repeated rows share it, as they do their marks.
-    texts = texts.withColumn("key", F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"))))
+    # Ids take little room once compressed; the hash tells apart rows that share one. Repeated rows share their marks.
+    texts = texts.withColumn("key", F.struct(F.coalesce("doc_id", F.xxhash64("text")).alias("id"), F.hash("text").alias("hash")))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([*_ARROW, ("key", pa.binary()), ("text", pa.string()), ("names", pa.list_(pa.int64())),
+        schema = pa.schema([*_ARROW, ("key", pa.struct([("id", pa.int64()), ("hash", pa.int32())])), ("text", pa.string()), ("names", pa.list_(pa.int64())),
                             ("others", pa.list_(pa.int64())), ("places", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
         for chunk in text_chunks(batches, most_bytes=TEXT_BYTES):
             data, bounds = flat_bytes(chunk.column("text"))
@@ -201,7 +203,7 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append({"doc_id": row["doc_id"]} | _cut(data[bounds[i]:bounds[i + 1]], first, last + length))
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(_ARROW))
     marked = texts.join(_judged_blocks(_blocks(texts, length)), "key", "left").select("doc_id", "key", "text", "marks")
-    judged = saved(marked.mapInArrow(judge, _RESULT + ", key binary, text string, names array<long>, "
+    judged = saved(marked.mapInArrow(judge, _RESULT + f", key {_KEY}, text string, names array<long>, "
                                                       "others array<long>, places array<long>, marks array<long>"), "judged-texts")
     windows = judged.select("key", F.explode(F.arrays_zip("names", "others", "places")).alias("window"))
     windows = windows.select("key", "window.names", "window.others", "window.places")
