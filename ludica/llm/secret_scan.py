@@ -124,10 +124,12 @@ def randomness(value: Column, ratios: list[float]) -> Column:
 
 def _random_spans(candidates: Column, ratios: list[float]) -> Column:
     """Candidates that read like random characters once UUIDs are taken out of them."""
-    def is_random(span: Column) -> Column:
-        rest = F.regexp_replace(span["value"], UUID, "")
-        return (F.length(rest) >= SHORTEST_RANDOM) & (randomness(rest, ratios) >= LEAST_RATIO)
-    return F.filter(candidates, is_random)
+    # The rest is worked out first, as the models look at it once a character.
+    judged = F.transform(candidates, lambda span: F.struct(
+        span.alias("span"), F.regexp_replace(span["value"], UUID, "").alias("rest")))
+    random = F.filter(judged, lambda one: (F.length(one["rest"]) >= SHORTEST_RANDOM)
+                      & (randomness(one["rest"], ratios) >= LEAST_RATIO))
+    return F.transform(random, lambda one: one["span"])
 
 
 def ordinary_strings(text: Column) -> Column:
