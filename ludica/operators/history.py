@@ -361,6 +361,32 @@ def history_integrity_report(history: DataFrame) -> DataFrame:
     return dups.unionByName(counted).unionByName(overlap)
 
 
+def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(the repaired history, the rows removed from it): each app's versions follow one another without overlaps.
+
+    * Versions that hold on no day are removed.
+    * Of several with the same start one stays: an open one before a closed one,
+      then the one that ends last, then the greatest by the tracked columns.
+    * A version that outlasts the start of the next one ends there.
+    * ``is_active`` marks exactly the versions without an end.
+
+    Gaps stay, and no closed version is opened again. Surplus exact repeats are
+    among the removed rows, as often as they were surplus. Repeats are reduced
+    before any per-app window, which then holds one row per start.
+    """
+    rest = [c for c in HISTORY_COLUMNS if c not in ("appid", "valid_from")]
+    order = ["valid_to", *TRACKED_COLUMNS, "is_active"]
+    lasting = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    best = lasting.groupBy("appid", "valid_from").agg(
+        F.max(F.struct(F.col("valid_to").isNull().alias("open"), *order)).alias("best"))
+    kept = written_once(best.select("appid", "valid_from", *[F.col(f"best.{c}").alias(c) for c in rest])
+                        .select(*HISTORY_COLUMNS), "kept-versions")
+    successor = F.lead("valid_from").over(Window.partitionBy("appid").orderBy("valid_from"))
+    # The least of both, a missing one left out.
+    repaired = kept.withColumn("valid_to", F.least("valid_to", successor)).withColumn("is_active", F.col("valid_to").isNull())
+    return repaired, history.select(*HISTORY_COLUMNS).exceptAll(kept)
+
+
 def genre_overview(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per genre of the current catalog: apps, free apps, approximate median price and review share.
 

@@ -1,17 +1,18 @@
 """Landed detail responses: decoding, validity, the raw envelope and cleaning.
 
 All operators here are narrow (one pass over the responses, no shuffle except
-the outcome counts), so they scale with the number of responses and keep the
+for the outcome counts and the search for changed records), so they scale with the number of responses and keep the
 work in native expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.functions import payload_fields as pf
-from ludica.schemas import COUNTER_COLUMNS, STAGING_COLUMNS
+from ludica.functions.compare import comparable
+from ludica.schemas import COUNTER_COLUMNS, STAGING_COLUMNS, TRACKED_COLUMNS
 from ludica.session import apply_required_conf
 
 _FIELDS = [
@@ -189,6 +190,21 @@ def clean_catalog(payloads: DataFrame, strict: bool = False) -> DataFrame:
     return project_clean(valid)
 
 
+def changed_records(payloads: DataFrame) -> DataFrame:
+    """The cleaned records that bring news: an app's first, and each that differs from the one right before it.
+
+    Records follow one another by load date, then by the time and id of their
+    request. They differ by the null-safe rule (tags as sets). An app's window
+    holds its usable responses and spills to disk where they are many.
+    """
+    records = project_clean(valid_payloads(payloads, keep_columns=("fetched_at",)), ("fetch_id", "fetched_at"))
+    in_order = Window.partitionBy("appid").orderBy("load_date", "fetched_at", "fetch_id")
+    state = F.struct(*[comparable(F.col, c).alias(c) for c in TRACKED_COLUMNS])
+    # A first record has no state before it, and NULL equals no state.
+    news = records.withColumn("state", state).withColumn("before", F.lag("state").over(in_order))
+    return news.where(~F.col("state").eqNullSafe(F.col("before"))).drop("fetched_at", "state", "before")
+
+
 def _select_fields(payloads: DataFrame, build) -> DataFrame:
     df, fields = _fields(valid_payloads(payloads))
     return df.select("fetch_id", *_named(build(fields)))

@@ -18,12 +18,14 @@ a row_number limit, which Spark applies partially before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.functions.text import feature_text as feature_text_expr
 from ludica.functions.text import tokens as tokens_expr
-from ludica.operators.block_scoring import block_cosine_pairs, block_top_n, grouped_top_n
+from ludica.operators.block_scoring import block_cosine_pairs, block_top_cheaper, block_top_n, grouped_top_n
 from ludica.operators.numbering import number_rows
 
 MAX_FEATURES = 5000
@@ -204,6 +206,40 @@ def similar_games_table(current: DataFrame, vectors: DataFrame, top_n: int = DEF
     return block_top_n(current, current, vectors, top_n)
 
 
+def cheaper_alternatives(current: DataFrame, vectors: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The ``top_n`` games most like each current game among all that cost less and share a feature word with it."""
+    return block_top_cheaper(current, vectors, top_n)
+
+
+def with_reception(current: DataFrame, vectors: DataFrame, reviews_weight: float = 0.2, playtime_weight: float = 0.2,
+                   longest_playtime: int = 60_000) -> DataFrame:
+    """Feature vectors that also tell how a game is received: by its reviews and by how long it is played.
+
+    Each measure is a share from 0 to 1, stored as a direction in a plane of its
+    own: the product of two is 1 for equal shares and falls to 0 for opposite
+    ones. The product of two whole vectors is then the weighted mean of the
+    similarities by words, reviews and playtime. A game without words, or with a
+    missing measure, gets nothing for that part.
+
+    The review share counts one more review of each kind, so that a few reviews
+    say little. Playtime is the average in minutes, on a logarithmic scale up to
+    ``longest_playtime``.
+    """
+    positive, negative = F.greatest("positive", F.lit(0)), F.greatest("negative", F.lit(0))
+    liked = F.when(F.col("positive").isNotNull() & F.col("negative").isNotNull(), (positive + 1) / (positive + negative + 2))
+    minutes = F.greatest("average_forever", F.lit(0))
+    played = F.when(F.col("average_forever").isNotNull(), F.least(F.log1p(minutes) / math.log1p(longest_playtime), F.lit(1.0)))
+    # Words never hold a space, so these names are free.
+    entries = []
+    for name, share, weight in (("liked", liked, reviews_weight), ("played", played, playtime_weight)):
+        angle = share * (math.pi / 2)
+        entries += [F.struct(F.lit(f"{name} {axis}").alias("term"), (part * math.sqrt(weight)).alias("weight"))
+                    for axis, part in (("across", F.cos(angle)), ("up", F.sin(angle)))]
+    reception = current.select("appid", F.explode(F.array(*entries)).alias("e")).select("appid", "e.*").where("weight IS NOT NULL")
+    words = math.sqrt(1 - reviews_weight - playtime_weight)
+    return vectors.select("appid", "term", (F.col("weight") * words).alias("weight")).unionByName(reception)
+
+
 def neighbour_recall(current: DataFrame, exact: DataFrame, approximate: DataFrame) -> DataFrame:
     """Per app, how many of its exact neighbours the approximate table finds.
 

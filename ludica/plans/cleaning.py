@@ -34,6 +34,11 @@ def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_catalog(_payloads(spark, root))
 
 
+def stage_changed_records(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned records that bring news about their app, so that unchanged ones need not be staged."""
+    return ops.changed_records(_payloads(spark, root))
+
+
 def fill_labels(spark: SparkSession, root: str) -> DataFrame:
     return ops.fill_labels(_payloads(spark, root))
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludica.operators import history as ops
+from ludica.operators import history as ops, periods
+from ludica.session import new_work_dir
 from ludica.sources.tables import read_table
 
 MERGE_DAY = dt.date(2025, 7, 20)
@@ -71,6 +72,20 @@ def catalog_diff(spark: SparkSession, root: str, day1: dt.date = dt.date(2025, 6
     return ops.catalog_diff(_history(spark, root), day1, day2)
 
 
+def sale_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a game was on sale."""
+    return periods.sale_periods(_history(spark, root))
+
+
+def repair_history(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Write the repaired history and the rows removed from it as two tables; return the repaired one."""
+    work_dir = work_dir or new_work_dir(spark, "repair")
+    repaired, removed = ops.repair_history(_history(spark, root))
+    removed.write.parquet(f"{work_dir}/removed")
+    repaired.write.parquet(f"{work_dir}/history")
+    return spark.read.parquet(f"{work_dir}/history")
+
+
 def history_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.history_integrity_report(_history(spark, root))
 
@@ -268,3 +283,26 @@ closers AS (
 SELECT * FROM (SELECT * FROM closed UNION ALL SELECT * FROM inserted)
 WHERE NOT EXISTS (SELECT 1 FROM closers WHERE n >= 2)
 """
+
+# Reference SQL: days on sale, one by one up to the last known date, put together again. An open sale lasts past it.
+SALE_PERIODS_SQL = """
+WITH last AS (SELECT greatest(max(valid_from), max(valid_to)) + 1 AS far FROM catalog_history),
+v AS (SELECT appid, valid_from, coalesce(valid_to, far + 1) AS ends, price, discount
+      FROM catalog_history, last WHERE discount > 0 AND (valid_to IS NULL OR valid_from < valid_to)),
+days AS (SELECT appid, CAST(unnest(generate_series(valid_from, ends - 1, INTERVAL 1 DAY)) AS DATE) AS day, price, discount FROM v),
+daily AS (SELECT appid, day, min(price) AS price, max(discount) AS discount FROM days GROUP BY appid, day),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY appid ORDER BY day) AS INTEGER) AS run FROM daily)
+SELECT appid, min(day) AS sale_start, CASE WHEN max(day) < any_value(far) THEN max(day) + 1 END AS sale_end,
+       min(price) AS lowest_price, max(discount) AS highest_discount
+FROM runs, last GROUP BY appid, run
+"""
+
+# Reference SQL: the first version of each start by the same order, cut where the next one starts.
+REPAIR_HISTORY_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT ON (appid, valid_from) {_ATTRS}, valid_from, valid_to FROM catalog_history
+  WHERE valid_to IS NULL OR valid_to > valid_from
+  ORDER BY appid, valid_from, valid_to DESC NULLS FIRST, {_TRACKED_DESC}),
+cut AS (SELECT *, lead(valid_from) OVER (PARTITION BY appid ORDER BY valid_from) AS successor FROM kept)
+SELECT {_ATTRS}, valid_from, least(valid_to, successor) AS valid_to, least(valid_to, successor) IS NULL AS is_active FROM cut
+"""

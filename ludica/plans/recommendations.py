@@ -112,6 +112,17 @@ def similar_games_table(spark: SparkSession, root: str, top_n: int = 5, work_dir
         "query_appid", F.col("rank").cast("int"), "appid", "similarity_score")
 
 
+def cheaper_alternatives(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
+    """The most similar games that cost less, for every current game."""
+    return ops.cheaper_alternatives(*_vectors(spark, root), top_n)
+
+
+def recommend_with_reviews(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
+    """Every current game's most similar games by genres and tags, reviews and playtime."""
+    current, vectors = _vectors(spark, root)
+    return ops.similar_games_table(current, ops.with_reception(current, vectors), top_n)
+
+
 def game_name_choices(spark: SparkSession, root: str) -> DataFrame:
     return ops.game_name_choices(_current(spark, root))
 
@@ -185,3 +196,15 @@ IDF_WEIGHTS_SQL = _FEATURES + "\nSELECT term, idf FROM idf"
 # Reference SQL: unit-length TF-IDF weights over the vocabulary.
 TFIDF_VECTORS_SQL = _FEATURES + """
 SELECT appid, term, w / sqrt(sum(w * w) OVER (PARTITION BY appid)) AS weight FROM w"""
+
+# Reference SQL: every pair that shares a term, the dearer app's best partners kept.
+CHEAPER_ALTERNATIVES_SQL = _FEATURES + """,
+v AS (SELECT appid, term, w / sqrt(sum(w * w) OVER (PARTITION BY appid)) AS weight FROM w),
+pairs AS (
+  SELECT q.appid AS query_appid, c.appid, any_value(cc.price) AS price, sum(q.weight * c.weight) AS score
+  FROM v q JOIN v c USING (term) JOIN cur qc ON qc.appid = q.appid JOIN cur cc ON cc.appid = c.appid
+  WHERE cc.price < qc.price GROUP BY q.appid, c.appid)
+SELECT query_appid, row_number() OVER (PARTITION BY query_appid ORDER BY round(score, 6) DESC, appid) AS rank,
+  appid, price, score AS similarity_score
+FROM pairs QUALIFY rank <= 5
+"""

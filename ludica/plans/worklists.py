@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludica.operators import app_list, worklist
+from ludica.operators import app_list, periods, worklist
 from ludica.operators.payloads import valid_payloads
 from ludica.plans.cleaning import VALID_PAYLOADS_SQL
 from ludica.sources.tables import read_table
@@ -27,6 +27,11 @@ def valid_app_list(spark: SparkSession, root: str) -> DataFrame:
     return app_list.valid_app_list(read_table(spark, root, "app_lists"))
 
 
+def app_listing_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each app joined and left the store's list."""
+    return periods.listing_periods(read_table(spark, root, "app_lists"))
+
+
 def probe_success_rate(spark: SparkSession, root: str) -> DataFrame:
     lists, valid, _ = _inputs(spark, root)
     return worklist.probe_success_rate(lists, valid)
@@ -146,3 +151,17 @@ WHERE f.first_from IS NULL OR f.first_from >= t.list_date GROUP BY t.run_id, t.a
 KNOWN_LISTED_IDS_SQL = _list_steps() + """
 SELECT DISTINCT t.run_id, t.appid FROM truncated t JOIN first_stored f USING (appid)
 WHERE f.first_from < t.list_date"""
+
+# Reference SQL: an app's days on the list, split where a list day without it lies between.
+APP_LISTING_PERIODS_SQL = """
+WITH listed AS (SELECT DISTINCT list_date AS day, e.appid AS appid
+                FROM (SELECT list_date, unnest(applist.apps) AS e FROM app_lists) WHERE e.appid <> 0),
+days AS (SELECT DISTINCT day FROM listed),
+firsts AS (SELECT appid, day FROM listed l WHERE NOT EXISTS (
+  SELECT 1 FROM listed p WHERE p.appid = l.appid AND p.day = (SELECT max(d.day) FROM days d WHERE d.day < l.day))),
+ends AS (SELECT f.appid, f.day AS listed_from, (
+  SELECT min(d.day) FROM days d WHERE d.day > f.day
+    AND NOT EXISTS (SELECT 1 FROM listed m WHERE m.appid = f.appid AND m.day = d.day)) AS delisted_on FROM firsts f)
+SELECT appid, listed_from, (SELECT max(d.day) FROM days d WHERE delisted_on IS NULL OR d.day < delisted_on) AS last_listed,
+       delisted_on FROM ends
+"""

@@ -204,3 +204,25 @@ def test_review_share_counts_the_same_apps_above_and_below(spark):
         {"appid": 2, "valid_from": day(1), "positive": 100, "negative": None},
     ])
     assert ops.genre_overview(current).first()["positive_share"] == 0.9
+
+
+def test_repaired_history_is_clean_and_stable(spark):
+    hist = history_rows(spark, [
+        {"appid": 1, "valid_from": day(1), "valid_to": day(5), "is_active": False},
+        {"appid": 1, "valid_from": day(7)},
+        # Repeats, an overlap, two open versions, a shared start and a wrong flag.
+        {"appid": 2, "valid_from": day(1)}, {"appid": 2, "valid_from": day(1)}, {"appid": 2, "valid_from": day(1)},
+        {"appid": 2, "valid_from": day(3), "valid_to": day(9), "is_active": True},
+        {"appid": 2, "valid_from": day(3), "valid_to": day(4), "name": "Zed", "is_active": False},
+        {"appid": 2, "valid_from": day(6), "name": "A"}, {"appid": 2, "valid_from": day(6), "name": "B"},
+        # Nothing but a version that holds on no day.
+        {"appid": 3, "valid_from": day(4), "valid_to": day(4)}])
+    repaired, removed = ops.repair_history(hist)
+    rows = {(r["appid"], r["valid_from"]): (r["valid_to"], r["name"], r["is_active"]) for r in repaired.collect()}
+    assert rows == {(1, day(1)): (day(5), "App", False), (1, day(7)): (None, "App", True),
+                    (2, day(1)): (day(3), "App", False), (2, day(3)): (day(6), "App", False), (2, day(6)): (None, "B", True)}
+    assert sorted((r["appid"], r["valid_from"], r["name"]) for r in removed.collect()) == [
+        (2, day(1), "App"), (2, day(1), "App"), (2, day(3), "Zed"), (2, day(6), "A"), (3, day(4), "App")]
+    assert {r["problem"] for r in ops.history_integrity_report(repaired).collect()} <= {"no_open"}
+    again, nothing = ops.repair_history(repaired)
+    assert again.exceptAll(repaired).count() == repaired.exceptAll(again).count() == nothing.count() == 0

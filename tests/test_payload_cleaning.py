@@ -217,3 +217,23 @@ def test_text_after_a_value_is_not_valid(spark):
     got = by_id(ops.decode_payloads(frame(spark, bodies)))
     assert [got[i]["json_kind"] for i in range(len(bodies))] == [None, None, None, None, "object"]
     assert sorted(by_id(ops.valid_payloads(frame(spark, bodies)))) == [4]
+
+
+def test_only_records_with_news_pass(spark):
+    def body(**fields):
+        return json.dumps({"name": "A", "tags": {"x": 1, "y": 2}, "genre": "Action", **fields})
+    # (app, day, hour, status, body, whether it is news), in the order of their ids.
+    responses = [
+        (1, 2, 5, 200, body(), True), (1, 2, 5, 200, body(tags={"Y": 1, "X": 9}), False), (1, 2, 4, 200, body(name="a"), True),
+        (1, 3, 1, 500, None, False), (1, 4, 1, 200, body(), False), (1, 5, 1, 200, body(name=None), True),
+        (1, 6, 1, 200, body(name=None), False), (1, 7, 1, 200, body(), True),
+        # Landed late: first by its date, with what the day after repeats.
+        (2, 9, 1, 200, body(ccu=5), False), (2, 8, 9, 200, body(ccu=5), True), (3, 1, 1, 200, "{}", False)]
+    rows = [(i, app, dt.date(2025, 7, day), 1, dt.datetime(2025, 7, 20, hour), status, text)
+            for i, (app, day, hour, status, text, _) in enumerate(responses)]
+    payloads = spark.createDataFrame(rows, "fetch_id bigint, appid bigint, load_date date, run_id bigint, "
+                                           "fetched_at timestamp_ntz, http_status int, payload string")
+    news = ops.changed_records(payloads)
+    assert sorted(by_id(news)) == [i for i, response in enumerate(responses) if response[-1]]
+    cleaned = ops.clean_catalog(payloads)
+    assert news.columns == cleaned.columns and news.exceptAll(cleaned).count() == 0

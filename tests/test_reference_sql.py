@@ -33,6 +33,10 @@ CASES = [
     (recommendations.build_vocabulary, recommendations.BUILD_VOCABULARY_SQL),
     (recommendations.idf_weights, recommendations.IDF_WEIGHTS_SQL),
     (recommendations.tfidf_vectors, recommendations.TFIDF_VECTORS_SQL),
+    (recommendations.cheaper_alternatives, recommendations.CHEAPER_ALTERNATIVES_SQL),
+    (history_reports.sale_periods, history_reports.SALE_PERIODS_SQL),
+    (history_reports.repair_history, history_reports.REPAIR_HISTORY_SQL),
+    (worklists.app_listing_periods, worklists.APP_LISTING_PERIODS_SQL),
     (monitoring.catalog_trends, monitoring.CATALOG_TRENDS_SQL),
     (monitoring.requests_to_retry, monitoring.REQUESTS_TO_RETRY_SQL),
     (monitoring.reconcile_daily_loads, monitoring.RECONCILE_DAILY_LOADS_SQL),

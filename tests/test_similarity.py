@@ -196,3 +196,31 @@ def test_names_are_answered_from_the_stored_table(spark, model):
         fresh = ops.recommend_similar_games(current, vectors, name, 3).orderBy("rank").collect()
         assert [r[:-1] for r in stored] == [r[:-1] for r in fresh]
         assert [r[-1] for r in stored] == pytest.approx([r[-1] for r in fresh])
+
+
+def test_cheaper_games_in_blocks_of_any_size(spark):
+    prices = [5.0, 5.0, 0.0, None, 9.0, 7.0, 7.0, 1.0]
+    words = ["a b", "a b", "a", "a", "a b", "b", "c", ""]
+    current = spark.createDataFrame(list(enumerate(prices)), "appid long, price double")
+    vectors = spark.createDataFrame(
+        [(app, w, 1 / math.sqrt(len(text.split()))) for app, text in enumerate(words) for w in text.split()],
+        "appid long, term string, weight double")
+    half = 1 / math.sqrt(2)
+    expected = [(0, 1, 2, 0.0, half), (1, 1, 2, 0.0, half), (4, 1, 0, 5.0, 1.0), (4, 2, 1, 5.0, 1.0), (5, 1, 0, 5.0, half),
+                (5, 2, 1, 5.0, half)]
+    for size in (1, 3, 100):
+        got = sorted(map(tuple, block_scoring.block_top_cheaper(current, vectors, 2, size).collect()))
+        assert [r[:4] for r in got] == [r[:4] for r in expected]
+        assert [r[4] for r in got] == pytest.approx([r[4] for r in expected])
+
+
+def test_reception_tells_games_of_one_genre_apart(spark):
+    # Alike in words; liked and played much, much, little, and unknown.
+    received = {1: (990, 10, 6000), 2: (900, 100, 5000), 3: (10, 990, 5), 4: (None, None, None)}
+    current = history.current_catalog(history_rows(spark, [
+        {"appid": a, "positive": p, "negative": n, "average_forever": m, "valid_from": day(1)} for a, (p, n, m) in received.items()]))
+    stops = spark.createDataFrame([("to",)], "word string")
+    vectors = ops.with_reception(current, ops.tfidf_vectors(current, stops))
+    lists = {(r["query_appid"], r["appid"]): r["similarity_score"] for r in ops.similar_games_table(current, vectors).collect()}
+    assert lists[1, 2] > 0.98 and lists[1, 2] > lists[1, 3] > lists[1, 4] == pytest.approx(0.6)
+    assert all(score <= 1 + 1e-9 for score in lists.values())
