@@ -174,6 +174,14 @@ def score_quality(documents: DataFrame, field: LineField) -> DataFrame:
     return documents.select(names).mapInArrow(score, f"{schema}, quality_score double")
 
 
+def keep_good(documents: DataFrame, field: LineField, least: float = 0.5) -> DataFrame:
+    """Documents that score ``least`` or more; all columns unchanged. An empty table stays empty."""
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield chunk.filter(pa.array(field.quality(chunk.column("text")) >= least))
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, and whether its label was kept for testing."""
     documents = read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")

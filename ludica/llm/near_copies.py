@@ -199,14 +199,16 @@ def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, most_bits: in
 
     Of rows that share the id and the text, one stays.
     """
-    keyed = documents.withColumn("text_key", F.xxhash64("text"))
-    prints = saved(fingerprints(keyed, shingle_words, "text_key"), "fingerprints")
+    key = F.xxhash64("text").alias("text_key")
+    prints = saved(fingerprints(documents.select("doc_id", "text", key), shingle_words, "text_key"), "fingerprints")
     first = (component_roots(prints, most_bits).join(prints, "fingerprint")
              .groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
              .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key")))
-    return (keyed.join(first, keyed["doc_id"].eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")),
-                       "left_semi")
-            .dropDuplicates(["doc_id", "text_key"]).select(*documents.columns))
+    # Packed into one column, the documents' own names can't clash with those used here.
+    packed = documents.select("doc_id", key, F.struct("*").alias("document"))
+    return (packed.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")),
+                        "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select("document.*"))
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:

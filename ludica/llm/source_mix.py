@@ -103,9 +103,11 @@ def mix_sources(documents: DataFrame, **targets) -> DataFrame:
     named = rates.select(F.struct("source", "whole", "part", "seed").alias("mix_rate"))
     copies = (F.col("mix_rate.whole")
               + (_coin(F.col("mix_rate.seed")) < F.col("mix_rate.part")).cast("int"))
-    return (documents.join(named, documents["source"].eqNullSafe(F.col("mix_rate.source")))
-            .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-            .select(*[documents[c] for c in documents.columns]))
+    # Packed into one column, the documents' own names can't clash with those used here.
+    packed = documents.select("doc_id", F.struct("*").alias("document"))
+    return (packed.join(named, F.col("document.source").eqNullSafe(F.col("mix_rate.source")))
+            .select("document", F.explode(F.array_repeat(F.lit(True), copies)))
+            .select("document.*"))
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

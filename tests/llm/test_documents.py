@@ -271,3 +271,16 @@ def test_odd_and_empty_tables(spark, operator):
 def test_features_of_lines_stay_finite():
     features, bounds, weight = line_quality.line_features(pa.array(ODD_TEXTS))
     assert np.isfinite(features).all() and bounds[-1] == len(features) == len(weight)
+
+
+def test_columns_of_any_name_pass_unchanged(spark):
+    own = ["document", "mix_rate", "mix_copy", "text_key", "kept_id", "kept_key", "quality_score", "seed", "source_size"]
+    rows = odd_documents(spark).select("doc_id", "text", "source", *[F.concat(F.lit(c), "doc_id").alias(c) for c in own])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(14)], "doc_id long, quality int")
+    field = line_quality.train(rows, labels)
+    for kept in (source_mix.mix_sources(rows), near_copies.keep_one_of_each(rows), secret_scan.mask_secrets(rows),
+                 line_quality.keep_good(rows, field, 0.0)):
+        assert kept.columns == rows.columns and kept.count() > 0
+        assert kept.drop("text").distinct().exceptAll(rows.drop("text").distinct()).count() == 0
+    assert line_quality.keep_good(rows, field, 0.0).count() == rows.count()
+    assert line_quality.keep_good(rows.limit(0), field).count() == 0
