@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ludica.llm.line_quality import score_quality, train
+from ludica.llm.line_quality import keep_good, train
 from ludica.llm.near_copies import keep_one_of_each
 from ludica.llm.saved import saved
 from ludica.llm.secret_scan import mask_secrets
@@ -21,7 +21,7 @@ from ludica.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are more likely good than bad, by a classifier trained on the folder's labels."""
     field = train(documents, read_table(spark, folder, "labels"))
-    return score_quality(documents, field).where("quality_score >= 0.5").drop("quality_score")
+    return keep_good(documents, field)
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
