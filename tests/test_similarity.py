@@ -224,3 +224,25 @@ def test_reception_tells_games_of_one_genre_apart(spark):
     lists = {(r["query_appid"], r["appid"]): r["similarity_score"] for r in ops.similar_games_table(current, vectors).collect()}
     assert lists[1, 2] > 0.98 and lists[1, 2] > lists[1, 3] > lists[1, 4] == pytest.approx(0.6)
     assert all(score <= 1 + 1e-9 for score in lists.values())
+
+
+def test_an_app_meets_few_blocks_however_large_the_catalog(spark):
+    # Every block that an app meets costs a copy of its vector.
+    apps = 600_000
+    assert apps / block_scoring._block_size(spark.range(1), apps * apps) <= 12
+
+
+def test_copies_and_tiles_rank_as_a_full_sort_does(spark, monkeypatch):
+    monkeypatch.setattr(block_scoring, "TILE", 16)
+    words = {app: [f"w{app % 3}"] if app % 2 else [f"w{app % 5}", f"w{app % 7}"] for app in range(150)}
+    vectors = {app: {w: 1 / math.sqrt(len(set(ws))) for w in ws} for app, ws in words.items()}
+    frame = spark.createDataFrame([(app, w, x) for app, v in vectors.items() for w, x in v.items()],
+                                  "appid long, term string, weight double")
+    ids = spark.range(150).select(F.col("id").alias("appid"))
+    expected = []
+    for q, v in vectors.items():
+        scores = sorted((-round(sum(x * o.get(w, 0.0) for w, x in v.items()), 6), app) for app, o in vectors.items() if app != q)
+        expected += [(q, rank, app) for rank, (_, app) in enumerate(scores[:4], 1)]
+    for size in (40, None):
+        got = block_scoring.block_top_n(ids, ids, frame, 4, size).select("query_appid", "rank", "appid").collect()
+        assert sorted(map(tuple, got)) == expected
