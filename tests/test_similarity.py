@@ -244,5 +244,18 @@ def test_copies_and_tiles_rank_as_a_full_sort_does(spark, monkeypatch):
         scores = sorted((-round(sum(x * o.get(w, 0.0) for w, x in v.items()), 6), app) for app, o in vectors.items() if app != q)
         expected += [(q, rank, app) for rank, (_, app) in enumerate(scores[:4], 1)]
     for size in (40, None):
-        got = block_scoring.block_top_n(ids, ids, frame, 4, size).select("query_appid", "rank", "appid").collect()
-        assert sorted(map(tuple, got)) == expected
+        for best in (block_scoring.block_top_n(ids, ids, frame, 4, size), block_scoring.block_neighbours(ids, frame, 4, size)):
+            assert sorted(map(tuple, best.select("query_appid", "rank", "appid").collect())) == expected
+
+
+def test_each_two_blocks_meet_once(spark):
+    # A copy for each block, of the app's own block too: what is moved is half of what two separate sides would need.
+    blocks = spark.range(12).selectExpr("id AS appid", "cast(id % 4 AS int) AS own")
+    met = block_scoring._met_once(blocks, F.lit(4)).collect()
+    assert len(met) == 12 * 4
+    pairs = {}
+    for r in met:
+        pairs.setdefault(r["number"], set()).add((r["appid"] % 4, r["side"]))
+    assert sorted(pairs) == list(range(10))
+    assert sorted(map(sorted, pairs.values())) == sorted(
+        [[(b, 2)] for b in range(4)] + [[(a, 1), (b, 0)] for b in range(4) for a in range(b)])
