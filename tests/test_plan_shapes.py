@@ -1,6 +1,7 @@
 """Physical plan checks: no Python in cleaning, no cartesian products, filters reach the scan."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from ludica.plans import cleaning, history_reports, recommendations, worklists
@@ -48,3 +49,13 @@ def test_work_lists_read_the_app_lists_once_after_page_table_and_probe(spark, da
 def test_close_only_merge_reads_its_tables_twice_after_finding_the_closing_rows(spark, data_dir):
     merged = history_reports.merge_close_only(spark, str(data_dir / "sf0.001"))
     assert scans(merged, "catalog_history") == 2 and scans(merged, "catalog_staging") == 1
+
+
+def broadcast_keys(df) -> set[str]:
+    """First key of every join that sends one side whole to all executors."""
+    return set(re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)#", plan_text(df)))
+
+
+def test_prices_and_vectors_are_not_broadcast(spark, data_dir):
+    # Only the offsets of row numbers are, one row for each partition.
+    assert broadcast_keys(recommendations.cheaper_alternatives(spark, str(data_dir / "sf0.001"))) <= {"_part"}
