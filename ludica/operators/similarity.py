@@ -117,7 +117,8 @@ def find_game_by_name(current: DataFrame, lookups: DataFrame, *others: str) -> D
     ``others`` are columns of the lookups to keep.
     """
     req = lookups.select("request_id", *others, F.when(F.col("game_name") != "", F.lower("game_name")).alias("lname"))
-    return req.join(name_index(current), "lname", "left").select("request_id", "appid", *others)
+    # Neither side is broadcast: requests grow with the log and names with the catalog.
+    return req.join(name_index(current).hint("merge"), "lname", "left").select("request_id", "appid", *others)
 
 
 def _scores(vectors: DataFrame, query_ids: DataFrame, broadcast_queries: bool) -> DataFrame:
@@ -186,7 +187,7 @@ def recommend_for_lookups(current: DataFrame, vectors: DataFrame, lookups: DataF
         return current.sparkSession.createDataFrame(
             [], "request_id bigint, rank int, appid bigint, similarity_score double")
     lists = block_top_n(resolved.select("appid"), current, vectors, int(max_n))
-    joined = resolved.select("request_id", F.col("appid").alias("query_appid"), "top_n").join(lists, "query_appid")
+    joined = resolved.select("request_id", F.col("appid").alias("query_appid"), "top_n").join(lists.hint("merge"), "query_appid")
     return joined.filter(F.col("rank") <= F.col("top_n")).select("request_id", "rank", "appid", "similarity_score")
 
 

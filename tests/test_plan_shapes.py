@@ -59,3 +59,8 @@ def broadcast_keys(df) -> set[str]:
 def test_prices_and_vectors_are_not_broadcast(spark, data_dir):
     # Only the offsets of row numbers are, one row for each partition.
     assert broadcast_keys(recommendations.cheaper_alternatives(spark, str(data_dir / "sf0.001"))) <= {"_part"}
+
+
+def test_requests_and_names_are_not_broadcast(spark, data_dir):
+    for job in (recommendations.find_game_by_name, recommendations.recommend_for_lookups):
+        assert not broadcast_keys(job(spark, str(data_dir / "sf0.001")))
