@@ -64,3 +64,8 @@ def test_prices_and_vectors_are_not_broadcast(spark, data_dir):
 def test_requests_and_names_are_not_broadcast(spark, data_dir):
     for job in (recommendations.find_game_by_name, recommendations.recommend_for_lookups):
         assert not broadcast_keys(job(spark, str(data_dir / "sf0.001")))
+
+
+def test_scoring_reads_only_needed_columns_of_the_stored_catalog(spark, data_dir):
+    current, _ = recommendations._vectors(spark, str(data_dir / "sf0.001"))
+    assert "ReadSchema: struct<appid:bigint>" in plan_text(current.select("appid"))
