@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludica.functions.compare import changed_as_written, changed_null_safe, comparable, prefixed
+from ludica.functions.compare import changed_as_written, changed_null_safe, prefixed
 from ludica.schemas import ATTRIBUTE_COLUMNS, HISTORY_COLUMNS, STAGING_COLUMNS, TRACKED_COLUMNS
 from ludica.session import checkpoint_root, written_once
 
@@ -100,9 +100,9 @@ def closing_rows(history: DataFrame, staging: DataFrame, day: DateLike) -> DataF
             .agg(F.count(F.lit(1)).alias("closed_by")))
 
 
-def _version(columns: DataFrame | None = None, prefix: str = "") -> Column:
+def _version(columns: DataFrame | None = None) -> Column:
     """All columns of a history row but its key, as one value to compare."""
-    return F.struct(*[(F.col(prefix + c) if columns is None else columns[c]).alias(c)
+    return F.struct(*[(F.col(c) if columns is None else columns[c]).alias(c)
                       for c in HISTORY_COLUMNS if c != "appid"])
 
 
@@ -156,18 +156,6 @@ def merge_close_only(history: DataFrame, staging: DataFrame, day: DateLike) -> D
     return merged.filter(violations.scalar() == 0)
 
 
-def latest_versions(history_distinct: DataFrame) -> DataFrame:
-    """Each appid's latest version, with its columns prefixed ``l_``.
-
-    That is the version with the greatest valid_from; among several, an open one.
-    """
-    rest = [c for c in HISTORY_COLUMNS if c not in ("appid", "valid_from")]
-    best = history_distinct.groupBy("appid").agg(
-        F.max(F.struct("valid_from", F.col("valid_to").isNull().alias("open"), *rest)).alias("l"),
-        (F.count_if(F.col("valid_to").isNull()) > 0).alias("l_has_open"))
-    return best.select("appid", *[F.col(f"l.{c}").alias(f"l_{c}") for c in ["valid_from", *rest]], "l_has_open")
-
-
 def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: bool = False) -> DataFrame:
     """Merge every staged day into the history as a true type 2 history, in one pass.
 
@@ -186,13 +174,11 @@ def merge_history(history: DataFrame, staging: DataFrame, history_is_distinct: b
     Staged rows are first reduced to one per (appid, day) by
     :func:`dedupe_staging`; repeated history rows count once (pass
     ``history_is_distinct`` for a history this function wrote, to skip that
-    shuffle). Only the versions of staged keys are compared; the others pass
-    through. Of a key's versions just L itself is replaced, even where others
+    shuffle). Of a key's versions just L itself is replaced, even where others
     share its start.
     """
-    hist = history.select(*HISTORY_COLUMNS) if history_is_distinct else history_rows(history)
-    versions, replaced = _merged_versions(hist, staging)
-    return _without(hist, replaced).unionByName(versions)
+    hist = history if history_is_distinct else history_rows(history)
+    return _merged(hist, staging).select(*HISTORY_COLUMNS)
 
 
 def merge_changes(history: DataFrame, staging: DataFrame) -> DataFrame:
@@ -202,69 +188,62 @@ def merge_changes(history: DataFrame, staging: DataFrame) -> DataFrame:
     grows with the apps that changed. ``history`` must be free of exact repeats.
     """
     staged_apps = staging.select(F.col("appid").alias("staged_app")).distinct()
-    own = written_once(history.select(*HISTORY_COLUMNS).join(
-        staged_apps, F.col("appid").eqNullSafe(F.col("staged_app")), "left_semi"), "staged-apps")
-    versions, replaced = _merged_versions(own, staging)
-    # Every replaced row has a version of its app that takes its place, if only an equal one.
-    merged = written_once(versions.join(replaced, F.col("appid") == F.col("r_appid"), "left").withColumn(
-        "kept", F.col("r_appid").isNotNull() & _version().eqNullSafe(F.col("r_version"))), "merged-apps")
-    changed = merged.where("NOT kept").select(F.col("appid").alias("changed_app")).distinct()
-    is_changed = F.col("appid").eqNullSafe(F.col("changed_app"))
-    rest = _without(own.join(changed, is_changed, "left_semi"), merged.select("r_appid", "r_version"))
-    return rest.unionByName(merged.join(changed, is_changed, "left_semi").select(*HISTORY_COLUMNS))
+    own = history.join(staged_apps, F.col("appid").eqNullSafe(F.col("staged_app")), "left_semi")
+    changes = F.max("altered").over(Window.partitionBy("appid"))
+    return _merged(own, staging).withColumn("changes", changes).filter("changes").select(*HISTORY_COLUMNS)
 
 
-def _without(hist: DataFrame, replaced: DataFrame) -> DataFrame:
-    same = (hist["appid"] == F.col("r_appid")) & _version(hist).eqNullSafe(F.col("r_version"))
-    return hist.join(replaced, same, "left_anti").select(*HISTORY_COLUMNS)
+def _merged(hist: DataFrame, staging: DataFrame) -> DataFrame:
+    """The merged history, each row with ``altered``: whether ``hist`` lacks it as it is.
 
-
-def _merged_versions(hist: DataFrame, staging: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The versions that the staged rows lead to, and the stored ones they replace (r_appid, r_version)."""
+    Stored versions and staged days of an app meet in one shuffle; all steps
+    then are windows over the same partitions, so no row is joined or computed
+    twice.
+    """
     staged = dedupe_staging(staging.select(*STAGING_COLUMNS))
-    latest = latest_versions(hist.join(staged.select("appid").distinct(), "appid", "left_semi"))
+    rows = (hist.select(*HISTORY_COLUMNS, F.lit(False).alias("staged"))
+            .unionByName(_open_versions(staged, F.col("load_date")).withColumn("staged", F.lit(True))))
+    start, is_staged, is_open = F.col("valid_from"), F.col("staged"), F.col("valid_to").isNull()
 
-    d = F.col("load_date")
-    with_latest = staged.join(latest, "appid", "left")
+    # The latest version L comes first: of those with the greatest valid_from an open one. A NULL key has none.
+    rest = [c for c in HISTORY_COLUMNS if c not in ("appid", "valid_from")]
+    newest_first = Window.partitionBy("appid").orderBy("staged", start.desc(), is_open.desc(), *[F.desc(c) for c in rest])
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_version = ~is_staged & F.col("appid").isNotNull()
+    rows = (rows.withColumn("place", F.row_number().over(newest_first))
+            .withColumn("l", F.first(F.when(is_version, F.struct("valid_from", "valid_to", "is_active"))).over(so_far))
+            .withColumn("l_has_open", F.max(is_version & is_open).over(so_far)))
     # A closed latest version admits a new one only when the key has no open version at all.
-    keep = (F.col("l_valid_from").isNull()
-            | ((F.col("l_valid_from") <= d)
-               & (F.col("l_valid_to").isNull() | ((F.col("l_valid_to") <= d) & ~F.col("l_has_open")))))
-    kept = with_latest.filter(keep)
-
-    first_day = kept.groupBy("appid").agg(F.min("load_date").alias("first_day"))
-    open_latest = latest.filter(F.col("l_valid_to").isNull()).join(first_day, "appid", "inner")
+    follows = (F.col("l.valid_from").isNull()
+               | ((F.col("l.valid_from") <= start)
+                  & (F.col("l.valid_to").isNull() | ((F.col("l.valid_to") <= start) & ~F.col("l_has_open")))))
+    # An open L and the staged days that follow it are compared in date order; all other versions stay.
+    rows = (rows.filter(~is_staged | follows)
+            .withColumn("compared", is_staged | (is_version & is_open & (F.col("place") == 1))))
+
+    by_day = Window.partitionBy("appid", "compared").orderBy("valid_from", "staged")
+    record = F.when(F.col("compared"), F.struct("valid_from", "staged", *TRACKED_COLUMNS))
+    rows = (rows.withColumn("before", F.lag(record).over(by_day))
+            .withColumn("after", F.lead(F.struct("valid_from")).over(by_day)))
+    # A staged day that does not start after L takes its place.
+    replaces_l = ~F.col("before.staged") & ~F.coalesce(F.col("before.valid_from") < start, F.lit(False))
+    replaced = ~is_staged & F.col("after").isNotNull() & ~F.coalesce(start < F.col("after.valid_from"), F.lit(False))
+    starts = F.col("before").isNull() | replaces_l | changed_null_safe(F.col, prefixed("before."))
+    rows = rows.filter(~F.col("compared") | F.when(is_staged, starts).otherwise(~replaced))
 
     # A version that stays the open latest row keeps its stored is_active flag,
     # whether it is left unchanged or its attributes are replaced in place.
-    in_place = F.col("l_valid_to").isNull() & (F.col("l_valid_from") == d)
-    staged_items = kept.select("appid", d.alias("day"), *TRACKED_COLUMNS, F.lit(1).alias("src"),
-                               F.when(in_place, F.col("l_is_active")).alias("keep_flag"))
-    base_items = (open_latest.filter(F.col("l_valid_from") < F.col("first_day"))
-                  .select("appid", F.col("l_valid_from").alias("day"),
-                          *[F.col(f"l_{c}").alias(c) for c in TRACKED_COLUMNS], F.lit(0).alias("src"),
-                          F.col("l_is_active").alias("keep_flag")))
-    items = staged_items.unionByName(base_items)
-
-    by_key = Window.partitionBy("appid").orderBy("day", "src")
-    prev = {c: F.lag(comparable(F.col, c)).over(by_key) for c in TRACKED_COLUMNS}
-    first = F.row_number().over(by_key) == 1
-    diffs = [~comparable(F.col, c).eqNullSafe(prev[c]) for c in TRACKED_COLUMNS]
-    changed = diffs[0]
-    for term in diffs[1:]:
-        changed = changed | term
-    starts = items.withColumn("starts", first | changed).filter("starts")
-
-    nxt = F.lead("day").over(Window.partitionBy("appid").orderBy("day"))
-    versions = starts.select(
-        *ATTRIBUTE_COLUMNS, F.col("day").alias("valid_from"), nxt.alias("valid_to"), "keep_flag",
-    ).withColumn("is_active", F.when(F.col("valid_to").isNull(), F.coalesce("keep_flag", F.lit(True)))
-                 .otherwise(F.lit(False)))
-
-    # The open latest version of every key with kept staged days is re-emitted
-    # by the sequence above (unchanged, closed, or replaced in place).
-    replaced = open_latest.select(F.col("appid").alias("r_appid"), _version(prefix="l_").alias("r_version"))
-    return versions.select(*HISTORY_COLUMNS), replaced
+    in_place = F.coalesce(is_staged & F.col("l.valid_to").isNull() & (F.col("l.valid_from") == start), F.lit(False))
+    flag = F.when(~is_staged, F.col("is_active")).when(in_place, F.col("l.is_active"))
+    untouched = ~F.col("compared") | (~is_staged & F.col("after").isNull())
+    rows = rows.withColumn("next", F.when(F.col("compared"), F.lead("valid_from").over(by_day)))
+    active = (F.when(untouched, F.col("is_active")).when(F.col("next").isNotNull(), F.lit(False))
+              .otherwise(F.coalesce(flag, F.lit(True))))
+    equal = ~is_staged | (in_place & F.struct(*TRACKED_COLUMNS).eqNullSafe(
+        F.struct(*[F.col(f"before.{c}").alias(c) for c in TRACKED_COLUMNS])))
+    altered = ~(untouched | (equal & F.col("next").isNull() & active.eqNullSafe(flag)))
+    return rows.select(*ATTRIBUTE_COLUMNS, "valid_from", F.coalesce("next", "valid_to").alias("valid_to"),
+                       active.alias("is_active"), altered.alias("altered"))
 
 
 def scd2_merge(history: DataFrame, staging: DataFrame, day: DateLike, history_is_distinct: bool = False) -> DataFrame:

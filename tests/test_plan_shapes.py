@@ -51,6 +51,11 @@ def test_close_only_merge_reads_its_tables_twice_after_finding_the_closing_rows(
     assert scans(merged, "catalog_history") == 2 and scans(merged, "catalog_staging") == 1
 
 
+def test_merge_reads_history_and_staging_once(spark, data_dir):
+    merged = history_reports.scd2_merge(spark, str(data_dir / "sf0.001"))
+    assert scans(merged, "catalog_history") == 1 and scans(merged, "catalog_staging") == 1
+
+
 def broadcast_keys(df) -> set[str]:
     """First key of every join that sends one side whole to all executors."""
     return set(re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)#", plan_text(df)))
