@@ -19,7 +19,7 @@ from ludica.functions import payload_fields as pf
 from ludica.operators import payloads as pops
 from ludica.operators import worklist as wops
 from ludica.schemas import STAGING_COLUMNS, STAGING_SCHEMA
-from ludica.session import new_work_dir
+from ludica.session import new_work_dir, written_once
 from ludica.sources import tables_store as store
 from ludica.sources import zones
 from ludica.sources.tables import read_table
@@ -155,7 +155,8 @@ def catalog_backfill(spark: SparkSession, tables: str, work_dir: str | None = No
 def daily_history_replay(spark: SparkSession, tables: str, work_dir: str | None = None) -> DataFrame:
     """Merge the staged days one at a time in date order, publishing what each changes before the next."""
     ws = _workspace(spark, "replay", work_dir)
-    staging = read_table(spark, tables, "catalog_staging")
+    # Each day then reads its own rows only.
+    staging = written_once(read_table(spark, tables, "catalog_staging"), "staged-days", "load_date")
     seed_history(spark, ws, hops.history_rows(read_table(spark, tables, "catalog_history")))
     days = [r[0] for r in staging.select("load_date").distinct().orderBy("load_date").collect()]
     for day in days:

@@ -4,7 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from ludica.plans import cleaning, history_reports, recommendations, worklists
+from ludica.plans import cleaning, history_reports, loads, recommendations, worklists
 
 
 def plan_text(df) -> str:
@@ -56,6 +56,14 @@ def test_merge_reads_history_and_staging_once(spark, data_dir):
     assert scans(merged, "catalog_history") == 1 and scans(merged, "catalog_staging") == 1
 
 
+def test_a_replayed_day_reads_only_its_own_rows(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(loads.hops, "merge_changes", lambda history, staged: plans.append(plan_text(staged)))
+    monkeypatch.setattr(loads.store, "publish_changes", lambda *args: None)
+    loads.daily_history_replay(spark, str(data_dir / "sf0.001"))
+    assert plans and all("PartitionFilters: [isnotnull(load_date" in text for text in plans)
+
+
 def broadcast_keys(df) -> set[str]:
     """First key of every join that sends one side whole to all executors."""
     return set(re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)#", plan_text(df)))
